@@ -116,8 +116,17 @@ def format_crawl_time(c: str | Column = "time") -> Column:
 
 def insertion_time(c: str | Column = "_id") -> Column:
     """Insertion instant of a document: its id's first 8 hex digits are epoch seconds."""
-    secs = F.conv(F.substring(_col(c), 1, 8), 16, 10).try_cast("bigint")
-    return F.timestamp_seconds(secs)
+    return F.timestamp_seconds(insertion_seconds(c))
+
+
+def insertion_seconds(c: str | Column = "_id") -> Column:
+    """Seconds since 1970-01-01 UTC at which a document was inserted (first 8 hex digits)."""
+    return F.conv(F.substring(_col(c), 1, 8), 16, 10).try_cast("bigint")
+
+
+def insertion_day_utc(c: str | Column = "_id") -> Column:
+    """UTC calendar day of a document's insertion, independent of the session time zone."""
+    return F.date_from_unix_date(F.floor(insertion_seconds(c) / 86400).cast("int"))
 
 
 def as_timestamp(value: str) -> Column:

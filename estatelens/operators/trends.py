@@ -72,6 +72,25 @@ def previous_non_null(
     return joined.withColumn(out, F.coalesce("_prev_in", "_carry")).drop("_prev_in", "_k", "_b", "_carry")
 
 
+def running_sum(df: DataFrame, value: str, out: str, key: str = "link", bucket: str = "_day") -> DataFrame:
+    """Add ``out``: the sum of ``value`` over this and all earlier rows of the key.
+
+    Same slicing as :func:`previous_non_null`: a running sum inside each slice
+    plus the total of all earlier slices, taken from a per-slice summary.
+    """
+    inside = Window.partitionBy(key, bucket).orderBy(*_ordered(*ORDER)).rowsBetween(Window.unboundedPreceding, 0)
+    df = df.withColumn("_sum_in", F.sum(value).over(inside))
+    summary = df.groupBy(key, bucket).agg(F.sum(value).alias("_slice_sum"))
+    across = Window.partitionBy(key).orderBy(F.col(bucket).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    carried = summary.select(
+        F.col(key).alias("_k"), F.col(bucket).alias("_b"), F.sum("_slice_sum").over(across).alias("_carry")
+    )
+    joined = df.join(carried, df[key].eqNullSafe(carried["_k"]) & df[bucket].eqNullSafe(carried["_b"]), "left")
+    return joined.withColumn(out, F.col("_sum_in") + F.coalesce("_carry", F.lit(0))).drop(
+        "_sum_in", "_k", "_b", "_carry"
+    )
+
+
 def price_points(raw: DataFrame) -> DataFrame:
     """Observations as listing price points, copies removed, with the day slice."""
     rows = raw.select(
@@ -101,13 +120,14 @@ def flag_price_changes(points: DataFrame) -> DataFrame:
     return df.withColumn("keep", keep)
 
 
+def kept_change_points(raw: DataFrame) -> DataFrame:
+    """Kept change points with every column of the observation they come from."""
+    return flag_price_changes(price_points(raw)).where("keep")
+
+
 def price_change_points(raw: DataFrame) -> DataFrame:
     """Long form of the listing trends: one row per kept change point."""
-    return (
-        flag_price_changes(price_points(raw))
-        .where("keep")
-        .select("link", "_id", "time", "price_text", "price", "prev_price")
-    )
+    return kept_change_points(raw).select("link", "_id", "time", "price_text", "price", "prev_price")
 
 
 def summarize_price_changes(flagged: DataFrame) -> DataFrame:

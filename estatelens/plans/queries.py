@@ -11,11 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from estatelens import schemas
-from estatelens.operators import cleaning, estates, snapshots, trends
+from estatelens.functions import parsing as P
+from estatelens.operators import analytics, cleaning, estates, market, quality, snapshots, trends
 from estatelens.plans import jobs
 from estatelens.session import work_location
-from estatelens.sources.storage import VersionedTable, join_path
+from estatelens.sources.storage import VersionedTable
 from estatelens.sources.tables import (
     read_detail_export,
     read_estate_detail,
@@ -132,8 +135,6 @@ def new_trend_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_estate_trends(spark: SparkSession, folder: str) -> DataFrame:
     """The day's points merged into the stored history and into an empty one."""
-    from pyspark.sql import functions as F
-
     points = estates.estate_unit_price(current(spark, folder))
     stored = estates.merge_estate_trends(estate_trend(spark, folder), points)
     empty = estates.merge_estate_trends(spark.createDataFrame([], schemas.ESTATE_TREND), points)
@@ -190,3 +191,137 @@ def full_price_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def title_changes(spark: SparkSession, folder: str) -> DataFrame:
     return trends.title_changes(house_detail(spark, folder))
+
+
+# ---------------------------------------------------------------- reports
+
+
+def city_unit_price(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.city_unit_price(current(spark, folder))
+
+
+def unit_price_by_house_type(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.unit_price_by_house_type(current(spark, folder))
+
+
+def house_type_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.house_type_mix(current(spark, folder))
+
+
+def estate_price_ranking_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.estate_price_ranking_by_city(current(spark, folder))
+
+
+def unit_price_quantiles_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.unit_price_quantiles_by_city(current(spark, folder))
+
+
+def approx_unit_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_unit_price_quantiles(cleaning.normalize_listings(house_detail(spark, folder)))
+
+
+def approx_distinct_listings(spark: SparkSession, folder: str) -> DataFrame:
+    docs = cleaning.distinct_documents(house_detail(spark, folder)).withColumn("time", P.parse_crawl_time())
+    return analytics.approx_distinct_listings(docs)
+
+
+def most_crawled_listings(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.most_crawled_listings(cleaning.distinct_documents(house_detail(spark, folder)))
+
+
+def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.price_outliers(current(spark, folder))
+
+
+def rolling_estate_unit_price(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.rolling_estate_unit_price(cleaning.typed_listings(house_detail(spark, folder)))
+
+
+def title_token_unit_price(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.title_token_unit_price(current(spark, folder))
+
+
+def estate_unit_price_by_district(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.estate_unit_price_by_district(current(spark, folder), estate_detail(spark, folder))
+
+
+def estate_crawl_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.estate_crawl_freshness(cleaning.typed_listings(house_detail(spark, folder)), AS_OF)
+
+
+def duplicate_crawls(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_crawls(house_detail(spark, folder))
+
+
+def dedupe_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the cleaned observations and read them back; the removal counts are logged."""
+    raw = house_detail(spark, folder)
+    counts = quality.dedupe_counts(raw)
+    table = VersionedTable(spark, work_location(spark, "house_detail_clean"))
+    version = table.write(quality.dedupe_observations(raw), "dedupe")
+    jobs.log.info("dedupe removed %s", counts)
+    return table.read_version(version, schemas.HOUSE_DETAIL)
+
+
+def orphan_listings(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.orphan_listings(current(spark, folder), estate_detail(spark, folder))
+
+
+def estate_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.estate_name_collisions(house_detail(spark, folder))
+
+
+def crawl_coverage_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.crawl_coverage_daily(house_detail(spark, folder))
+
+
+def reject_summary_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.reject_summary_daily(cleaning.listing_rejects(house_detail(spark, folder)))
+
+
+# ---------------------------------------------------------------- market
+
+
+def listing_market_spans(spark: SparkSession, folder: str) -> DataFrame:
+    return market.listing_market_spans(cleaning.typed_listings(house_detail(spark, folder)))
+
+
+def relisted_listings(spark: SparkSession, folder: str) -> DataFrame:
+    return market.relisted_listings(listing_market_spans(spark, folder))
+
+
+def new_listings(spark: SparkSession, folder: str) -> DataFrame:
+    return market.new_listings(cleaning.typed_listings(house_detail(spark, folder)), AS_OF)
+
+
+def delisted_listings(spark: SparkSession, folder: str) -> DataFrame:
+    return market.delisted_listings(cleaning.typed_listings(house_detail(spark, folder)), AS_OF)
+
+
+def days_on_market_by_estate(spark: SparkSession, folder: str) -> DataFrame:
+    return market.days_on_market_by_estate(cleaning.typed_listings(house_detail(spark, folder)))
+
+
+def active_inventory_daily(spark: SparkSession, folder: str) -> DataFrame:
+    listings = cleaning.typed_listings(house_detail(spark, folder))
+    return market.active_inventory_daily(market.listing_market_spans(listings), listings)
+
+
+def price_cut_listings(spark: SparkSession, folder: str) -> DataFrame:
+    raw = house_detail(spark, folder)
+    cuts = market.price_cut_listings(
+        snapshots.current_rows(raw, AS_OF), market.first_asking_prices(trends.price_points(raw))
+    )
+    return cuts.drop("city")
+
+
+def largest_price_cuts(spark: SparkSession, folder: str) -> DataFrame:
+    raw = house_detail(spark, folder)
+    cuts = market.price_cut_listings(
+        snapshots.current_rows(raw, AS_OF), market.first_asking_prices(trends.price_points(raw))
+    )
+    return market.largest_price_cuts(cuts)
+
+
+def price_change_counts_by_estate(spark: SparkSession, folder: str) -> DataFrame:
+    return market.price_change_counts_by_estate(trends.kept_change_points(house_detail(spark, folder)))
