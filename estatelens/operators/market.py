@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from estatelens.functions.aggregates import lower_quantile
 from estatelens.functions.parsing import as_timestamp
-from estatelens.operators.trends import ORDER, crawl_day, previous_non_null, running_sum, without_copies
+from estatelens.operators.trends import ORDER, crawl_day
 
 GAP_HOURS = 72
 SECONDS_PER_HOUR = 3600.0
@@ -34,27 +34,39 @@ def _hours_between(later: str, earlier: str) -> F.Column:
 def listing_market_spans(listings: DataFrame, gap_hours: int = GAP_HOURS) -> DataFrame:
     """Split each listing's valid crawls into spans separated by gaps over ``gap_hours``.
 
-    ``listings`` holds typed observations (copies allowed).  The gap test needs
-    the previous crawl of the listing and the span number is a running count
-    of span starts; both are computed per (listing, day) slice with a carried
-    summary, so a listing crawled very often never lands in one task.
+    A gap longer than a day cannot fall inside one calendar day, so only the
+    first crawl of a day can start a span.  The work is therefore done on a
+    per-(listing, day) summary: partial aggregates reduce every day's crawls
+    to one row, a window over a listing's days finds the span starts and
+    numbers them, and a second aggregate folds days into spans.  No step ever
+    holds one listing's crawls in a single task.
     """
-    pts = without_copies(listings.where(F.col("link").isNotNull()).withColumn("_day", crawl_day()))
-    pts = previous_non_null(pts, "time", "_prev_time")
-    starts = F.col("_prev_time").isNull() | (
-        F.col("time") > F.col("_prev_time") + F.make_dt_interval(hours=F.lit(gap_hours))
-    )
-    pts = running_sum(pts.withColumn("_start", starts.cast("int")), "_start", "span_no")
-    return (
-        pts.groupBy("link", F.col("span_no").cast("int").alias("span_no"))
+    if gap_hours < 24:
+        raise ValueError("gaps shorter than a day need a finer slice than the crawl day")
+    days = (
+        listings.where(F.col("link").isNotNull())
+        .groupBy("link", crawl_day().alias("_day"))
         .agg(
             F.min("time").alias("start_time"),
             F.max("time").alias("end_time"),
-            F.count(F.lit(1)).alias("crawls"),
+            F.count_distinct("_id").alias("crawls"),
             F.min_by("price", _first_key()).alias("start_price"),
             F.min_by("price", _last_key()).alias("end_price"),
         )
     )
+    w = Window.partitionBy("link").orderBy("_day")
+    gap = F.make_dt_interval(hours=F.lit(gap_hours))
+    starts = F.lag("end_time").over(w).isNull() | (F.col("start_time") > F.lag("end_time").over(w) + gap)
+    numbered = days.withColumn("_start", starts.cast("int")).withColumn(
+        "span_no", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int")
+    )
+    return numbered.groupBy("link", "span_no").agg(
+        F.min("start_time").alias("start_time"),
+        F.max("end_time").alias("end_time"),
+        F.sum("crawls").alias("crawls"),
+        F.min_by("start_price", F.col("_day")).alias("start_price"),
+        F.max_by("end_price", F.col("_day")).alias("end_price"),
+    )
 
 
 def relisted_listings(spans: DataFrame) -> DataFrame:

@@ -43,21 +43,23 @@ def without_copies(df: DataFrame, key: str = "link", bucket: str = "_day") -> Da
 
 
 def previous_non_null(
-    df: DataFrame, value: str, out: str, key: str = "link", bucket: str = "_day"
+    rows: DataFrame, value: str, out: str, key: str = "link", bucket: str = "_day"
 ) -> DataFrame:
-    """Add ``out``: the last non-null ``value`` of an earlier row of the same key.
+    """Remove copies and add ``out``: the last non-null ``value`` of an earlier row of the key.
 
     Rows are in (``bucket``, time, ``_id``) order within ``key``; ``bucket``
     must be a coarsening of time.  Inside a slice a running ``last`` does the
-    work; the first rows of a slice take the carried value of earlier slices.
+    work; the first rows of a slice take the value carried from earlier
+    slices.  The per-slice summary is a partial aggregate over ``rows``
+    themselves (copies cannot change a slice's last value), so it costs a
+    narrow scan and a shuffle of one row per slice, never a second shuffle of
+    the rows.  Adaptive execution broadcasts it when its measured size is small.
     """
     ordered = _ordered(*ORDER)
-    inside = Window.partitionBy(key, bucket).orderBy(*ordered).rowsBetween(Window.unboundedPreceding, -1)
-    df = df.withColumn("_prev_in", F.last(value, ignorenulls=True).over(inside))
     last_of_slice = F.max_by(
         F.col(value), F.when(F.col(value).isNotNull(), F.struct(*[F.col(c) for c in ORDER]))
     )
-    summary = df.groupBy(key, bucket).agg(last_of_slice.alias("_slice_last"))
+    summary = rows.groupBy(key, bucket).agg(last_of_slice.alias("_slice_last"))
     across = Window.partitionBy(key).orderBy(F.col(bucket).asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -66,34 +68,17 @@ def previous_non_null(
         F.col(bucket).alias("_b"),
         F.last("_slice_last", ignorenulls=True).over(across).alias("_carry"),
     )
-    joined = df.join(
-        carried, df[key].eqNullSafe(carried["_k"]) & df[bucket].eqNullSafe(carried["_b"]), "left"
+    inside = Window.partitionBy(key, bucket).orderBy(*ordered).rowsBetween(Window.unboundedPreceding, -1)
+    body = without_copies(rows, key, bucket).withColumn("_prev_in", F.last(value, ignorenulls=True).over(inside))
+    joined = body.join(
+        carried, body[key].eqNullSafe(carried["_k"]) & body[bucket].eqNullSafe(carried["_b"]), "left"
     )
     return joined.withColumn(out, F.coalesce("_prev_in", "_carry")).drop("_prev_in", "_k", "_b", "_carry")
 
 
-def running_sum(df: DataFrame, value: str, out: str, key: str = "link", bucket: str = "_day") -> DataFrame:
-    """Add ``out``: the sum of ``value`` over this and all earlier rows of the key.
-
-    Same slicing as :func:`previous_non_null`: a running sum inside each slice
-    plus the total of all earlier slices, taken from a per-slice summary.
-    """
-    inside = Window.partitionBy(key, bucket).orderBy(*_ordered(*ORDER)).rowsBetween(Window.unboundedPreceding, 0)
-    df = df.withColumn("_sum_in", F.sum(value).over(inside))
-    summary = df.groupBy(key, bucket).agg(F.sum(value).alias("_slice_sum"))
-    across = Window.partitionBy(key).orderBy(F.col(bucket).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
-    carried = summary.select(
-        F.col(key).alias("_k"), F.col(bucket).alias("_b"), F.sum("_slice_sum").over(across).alias("_carry")
-    )
-    joined = df.join(carried, df[key].eqNullSafe(carried["_k"]) & df[bucket].eqNullSafe(carried["_b"]), "left")
-    return joined.withColumn(out, F.col("_sum_in") + F.coalesce("_carry", F.lit(0))).drop(
-        "_sum_in", "_k", "_b", "_carry"
-    )
-
-
 def price_points(raw: DataFrame) -> DataFrame:
-    """Observations as listing price points, copies removed, with the day slice."""
-    rows = raw.select(
+    """Observations as listing price points with their day slice (copies not removed)."""
+    return raw.select(
         "_id",
         "link",
         "title",
@@ -102,11 +87,10 @@ def price_points(raw: DataFrame) -> DataFrame:
         F.col("price").alias("price_text"),
         P.parse_price("price").alias("price"),
     ).withColumn("_day", crawl_day())
-    return without_copies(rows)
 
 
 def flag_price_changes(points: DataFrame) -> DataFrame:
-    """Add ``prev_price`` and ``keep`` to de-duplicated price points.
+    """Remove copies and add ``prev_price`` and ``keep`` to price points.
 
     A priced row is kept when it is the listing's first priced row, when its
     price differs numerically from the previous priced row, or when that
@@ -168,7 +152,7 @@ def full_price_history(raw: DataFrame) -> DataFrame:
     """
     entry = F.struct("time", "_id", F.col("price_text").alias("price"), "title")
     return (
-        price_points(raw)
+        without_copies(price_points(raw))
         .groupBy("link")
         .agg(F.sort_array(F.collect_list(entry)).alias("_p"))
         .select(

@@ -124,3 +124,74 @@ def run_daily_refresh(
     """
     cur = run_current_listings(spark, raw, work_location, as_of, reuse_completed=True)
     return run_estate_trend_refresh(spark, cur.read(), history_location, as_of, reuse_completed=True)
+
+
+def run_ingest_detail_export(spark: SparkSession, lines: DataFrame, location: str, tag: str) -> DataFrame:
+    """Type the landed export lines, quarantining the ones that hold no document.
+
+    Both outputs are complete versions tagged ``tag``; together they hold
+    every input line exactly once.
+    """
+    from estatelens.sources import export
+
+    VersionedTable(spark, join_path(location, "quarantine")).write(export.quarantined_lines(lines), tag)
+    typed = VersionedTable(spark, join_path(location, "typed"))
+    return typed.read_version(typed.write(export.ingest_detail_export(lines), tag))
+
+
+def run_upsert_detail_export(
+    spark: SparkSession, stored: DataFrame, lines: DataFrame, location: str, tag: str
+) -> DataFrame:
+    """Merge the ingested export into the stored observations as a new complete version.
+
+    The export is ingested (and its bad lines quarantined) first; the latest
+    arrival of each document id then replaces the stored row.
+    """
+    from estatelens.sources import export
+
+    typed = run_ingest_detail_export(spark, lines, join_path(location, "ingest"), tag)
+    merged = export.upsert_observations(stored, export.latest_arrivals(typed))
+    table = VersionedTable(spark, join_path(location, "house_detail"))
+    return table.read_version(table.write(merged, tag), schemas.HOUSE_DETAIL)
+
+
+def merge_listing_trends(trend_table: DataFrame, stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Upsert listing trends for the listings an observation batch touches.
+
+    ``incoming`` holds one row per document id.  The touched listings are the
+    incoming rows' links plus the stored links of the documents they replace;
+    only those listings are recomputed, from the merged observations, and
+    their rows replace the old ones.  Merging the same batch again recomputes
+    the same rows, so the table does not change.
+    """
+    from pyspark.sql import functions as F
+
+    from estatelens.sources import export
+
+    merged = export.upsert_observations(stored, incoming)
+    inc_ids = incoming.select(F.col("_id").alias("_i"))
+    replaced = stored.join(inc_ids, stored["_id"] == inc_ids["_i"], "left_semi").select("link")
+    touched = incoming.select("link").unionByName(replaced).distinct().withColumnRenamed("link", "_t")
+    rows = merged.join(touched, merged["link"].eqNullSafe(touched["_t"]), "left_semi")
+    recomputed = trends.listing_price_trends(rows)
+    untouched = trend_table.join(touched, trend_table["houseLink"].eqNullSafe(touched["_t"]), "left_anti")
+    return untouched.unionByName(recomputed)
+
+
+def run_listing_trend_table_merge(
+    spark: SparkSession, stored: DataFrame, lines: DataFrame, location: str, tag: str
+) -> DataFrame:
+    """Keep one persistent trend row per listing, updated from an export batch.
+
+    The trend table is a versioned table; a missing table is first built from
+    the stored observations.  Each batch writes the next version.
+    """
+    from estatelens.sources import export
+
+    table = VersionedTable(spark, join_path(location, "listing_trends"))
+    if table.latest() is None:
+        table.write(trends.listing_price_trends(stored), "initial")
+    current = table.read_latest(schemas.LISTING_TRENDS)
+    incoming = export.latest_arrivals(export.ingest_detail_export(lines))
+    merged = merge_listing_trends(current, stored, incoming)
+    return table.read_version(table.write(merged, tag), schemas.LISTING_TRENDS)

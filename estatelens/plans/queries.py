@@ -325,3 +325,23 @@ def largest_price_cuts(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_change_counts_by_estate(spark: SparkSession, folder: str) -> DataFrame:
     return market.price_change_counts_by_estate(trends.kept_change_points(house_detail(spark, folder)))
+
+
+# ---------------------------------------------------------------- export increments
+
+
+def ingest_detail_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed export rows, written with their quarantine, read back."""
+    return jobs.run_ingest_detail_export(spark, detail_export(spark, folder), work_location(spark, "ingest"), "export")
+
+
+def upsert_detail_export(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.run_upsert_detail_export(
+        spark, house_detail(spark, folder), detail_export(spark, folder), work_location(spark, "upsert"), "export"
+    )
+
+
+def listing_trend_table_merge(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.run_listing_trend_table_merge(
+        spark, house_detail(spark, folder), detail_export(spark, folder), work_location(spark, "trend_table"), "export"
+    )
