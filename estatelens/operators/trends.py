@@ -29,21 +29,33 @@ def _ordered(*cols: str) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in cols]
 
 
-def without_copies(df: DataFrame, key: str = "link", bucket: str = "_day") -> DataFrame:
+def _keys(key: str | list[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def _null_safe_match(left: DataFrame, right: DataFrame, cols: list[str], prefix: str) -> Column:
+    cond = None
+    for c in cols:
+        term = left[c].eqNullSafe(right[prefix + c])
+        cond = term if cond is None else cond & term
+    return cond
+
+
+def without_copies(df: DataFrame, key: str | list[str] = "link", bucket: str = "_day") -> DataFrame:
     """Drop redelivered copies (same ``_id``) inside each (listing, day) slice.
 
     Copies share time and ``_id``, so they sit next to each other in the
     slice's order; comparing with the previous row removes them without a
     separate shuffle on ``_id``.
     """
-    w = Window.partitionBy(key, bucket).orderBy(*_ordered(*ORDER))
+    w = Window.partitionBy(*_keys(key), bucket).orderBy(*_ordered(*ORDER))
     return df.withColumn("_dup", F.lag("_id").over(w) == F.col("_id")).where(
         F.col("_dup").isNull() | ~F.col("_dup")
     ).drop("_dup")
 
 
 def previous_non_null(
-    rows: DataFrame, value: str, out: str, key: str = "link", bucket: str = "_day"
+    rows: DataFrame, value: str, out: str, key: str | list[str] = "link", bucket: str = "_day"
 ) -> DataFrame:
     """Remove copies and add ``out``: the last non-null ``value`` of an earlier row of the key.
 
@@ -55,25 +67,25 @@ def previous_non_null(
     narrow scan and a shuffle of one row per slice, never a second shuffle of
     the rows.  Adaptive execution broadcasts it when its measured size is small.
     """
-    ordered = _ordered(*ORDER)
+    keys = _keys(key)
     last_of_slice = F.max_by(
         F.col(value), F.when(F.col(value).isNotNull(), F.struct(*[F.col(c) for c in ORDER]))
     )
-    summary = rows.groupBy(key, bucket).agg(last_of_slice.alias("_slice_last"))
-    across = Window.partitionBy(key).orderBy(F.col(bucket).asc_nulls_first()).rowsBetween(
+    summary = rows.groupBy(*keys, bucket).agg(last_of_slice.alias("_slice_last"))
+    across = Window.partitionBy(*keys).orderBy(F.col(bucket).asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, -1
     )
     carried = summary.select(
-        F.col(key).alias("_k"),
-        F.col(bucket).alias("_b"),
+        *[F.col(k).alias("_c_" + k) for k in keys],
+        F.col(bucket).alias("_c_" + bucket),
         F.last("_slice_last", ignorenulls=True).over(across).alias("_carry"),
     )
-    inside = Window.partitionBy(key, bucket).orderBy(*ordered).rowsBetween(Window.unboundedPreceding, -1)
-    body = without_copies(rows, key, bucket).withColumn("_prev_in", F.last(value, ignorenulls=True).over(inside))
-    joined = body.join(
-        carried, body[key].eqNullSafe(carried["_k"]) & body[bucket].eqNullSafe(carried["_b"]), "left"
+    inside = Window.partitionBy(*keys, bucket).orderBy(*_ordered(*ORDER)).rowsBetween(Window.unboundedPreceding, -1)
+    body = without_copies(rows, keys, bucket).withColumn("_prev_in", F.last(value, ignorenulls=True).over(inside))
+    joined = body.join(carried, _null_safe_match(body, carried, [*keys, bucket], "_c_"), "left")
+    return joined.withColumn(out, F.coalesce("_prev_in", "_carry")).drop(
+        "_prev_in", "_carry", *["_c_" + c for c in [*keys, bucket]]
     )
-    return joined.withColumn(out, F.coalesce("_prev_in", "_carry")).drop("_prev_in", "_k", "_b", "_carry")
 
 
 def price_points(raw: DataFrame) -> DataFrame:
@@ -89,7 +101,7 @@ def price_points(raw: DataFrame) -> DataFrame:
     ).withColumn("_day", crawl_day())
 
 
-def flag_price_changes(points: DataFrame) -> DataFrame:
+def flag_price_changes(points: DataFrame, key: str | list[str] = "link") -> DataFrame:
     """Remove copies and add ``prev_price`` and ``keep`` to price points.
 
     A priced row is kept when it is the listing's first priced row, when its
@@ -97,7 +109,7 @@ def flag_price_changes(points: DataFrame) -> DataFrame:
     previous price is 0 (so repeated zeros are all kept).  Unpriced rows are
     skipped without resetting the previous price.
     """
-    df = previous_non_null(points, "price", "prev_price")
+    df = previous_non_null(points, "price", "prev_price", key)
     keep = F.col("price").isNotNull() & (
         F.col("prev_price").isNull() | (F.col("prev_price") == 0) | (F.col("price") != F.col("prev_price"))
     )
@@ -114,7 +126,7 @@ def price_change_points(raw: DataFrame) -> DataFrame:
     return kept_change_points(raw).select("link", "_id", "time", "price_text", "price", "prev_price")
 
 
-def summarize_price_changes(flagged: DataFrame) -> DataFrame:
+def summarize_price_changes(flagged: DataFrame, key: str | list[str] = "link") -> DataFrame:
     """One row per listing: earliest title and the kept points in order.
 
     Every row enters the aggregate, so a listing without a priced row still
@@ -122,13 +134,15 @@ def summarize_price_changes(flagged: DataFrame) -> DataFrame:
     partial: a listing's rows are combined per map task before the shuffle.
     """
     point = F.when(F.col("keep"), F.struct("time", "_id", "price_text"))
+    extra = [k for k in _keys(key) if k != "link"]
     return (
-        flagged.groupBy("link")
+        flagged.groupBy(*_keys(key))
         .agg(
             F.min_by("title", F.struct(*[F.col(c) for c in ORDER])).alias("title"),
             F.sort_array(F.collect_list(point)).alias("_pts"),
         )
         .select(
+            *extra,
             "title",
             F.col("link").alias("houseLink"),
             F.size("_pts").cast("int").alias("trendSize"),

@@ -195,3 +195,85 @@ def run_listing_trend_table_merge(
     incoming = export.latest_arrivals(export.ingest_detail_export(lines))
     merged = merge_listing_trends(current, stored, incoming)
     return table.read_version(table.write(merged, tag), schemas.LISTING_TRENDS)
+
+
+def run_days(first: str, last: str) -> list[str]:
+    import datetime as dt
+
+    d0, d1 = dt.date.fromisoformat(first), dt.date.fromisoformat(last)
+    return [(d0 + dt.timedelta(days=i)).isoformat() for i in range((d1 - d0).days + 1)]
+
+
+def _chunks(days: list[str], size: int) -> list[list[str]]:
+    return [days[i : i + size] for i in range(0, len(days), size)]
+
+
+def run_estate_trend_backfill(
+    spark: SparkSession,
+    raw: DataFrame,
+    history: DataFrame,
+    location: str,
+    first_run: str = "2024-03-02",
+    last_run: str = "2024-06-01",
+    chunk_days: int = 7,
+) -> DataFrame:
+    """Rebuild the estate history as if the refresh had run on every day.
+
+    The points of all daily runs are computed in one pass and written once
+    (``points``); each run day's history is the starting history merged with
+    the points of the runs up to that day.  Histories are written per day in
+    chunks of ``chunk_days`` (``history/run_date=<day>``); a restarted
+    backfill reuses the points and skips the days already written.
+    """
+    from pyspark.sql import functions as F
+
+    from estatelens.operators import backfill
+    from estatelens.sources.storage import list_children
+
+    pts_table = VersionedTable(spark, join_path(location, "points"))
+    done = pts_table.find("daily")
+    if done is None:
+        done = pts_table.write(backfill.daily_estate_points(raw, first_run, last_run), "daily")
+    points = pts_table.read_version(done)
+    start = VersionedTable(spark, join_path(location, "start"))
+    if start.find("start") is None:
+        start.write(history, "start")
+    base = start.read_version(start.find("start"), schemas.ESTATE_TREND)
+    out = join_path(location, "history")
+    written = {n.split("=", 1)[1] for n in list_children(spark, out) if n.startswith("run_date=")}
+    for chunk in _chunks([d for d in run_days(first_run, last_run) if d not in written], chunk_days):
+        days = F.array(*[F.lit(d).cast("date") for d in chunk])
+        pts = points.withColumn("run_date", F.explode(F.filter(days, lambda d: F.col("run") <= d)))
+        hist = base.withColumn("run_date", F.explode(days))
+        merged = estates.merge_point_sequences(hist, pts, keys=["run_date"])
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(out)
+    return spark.read.schema(schemas.ESTATE_TREND).parquet(join_path(out, f"run_date={last_run}"))
+
+
+def run_listing_trend_backfill(
+    spark: SparkSession,
+    raw: DataFrame,
+    location: str,
+    first_run: str = "2024-03-02",
+    last_run: str = "2024-06-01",
+    chunk_days: int = 7,
+) -> DataFrame:
+    """Write the dated listing-trend snapshot of every past run day.
+
+    Days are processed in chunks of ``chunk_days``; each chunk is one job
+    whose day folders replace only themselves, so a stopped backfill resumes
+    with the first missing day.
+    """
+    from estatelens.operators import backfill
+    from estatelens.sources.storage import list_children
+
+    written = {n.split("=", 1)[1] for n in list_children(spark, location) if n.startswith("run_date=")}
+    for chunk in _chunks([d for d in run_days(first_run, last_run) if d not in written], chunk_days):
+        snap = backfill.listing_trend_snapshots(raw, chunk)
+        snap.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(
+            location
+        )
+    from pyspark.sql import functions as F
+
+    df = spark.read.parquet(location)
+    return df.select(F.col("run_date").cast("date"), "title", "houseLink", "trendSize", "trend")

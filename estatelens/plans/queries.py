@@ -345,3 +345,16 @@ def listing_trend_table_merge(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.run_listing_trend_table_merge(
         spark, house_detail(spark, folder), detail_export(spark, folder), work_location(spark, "trend_table"), "export"
     )
+
+
+# ---------------------------------------------------------------- backfills
+
+
+def estate_trend_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.run_estate_trend_backfill(
+        spark, house_detail(spark, folder), estate_trend(spark, folder), work_location(spark, "estate_backfill")
+    )
+
+
+def listing_trend_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.run_listing_trend_backfill(spark, house_detail(spark, folder), work_location(spark, "listing_backfill"))
