@@ -98,3 +98,43 @@ def crawl_coverage_daily(raw: DataFrame) -> DataFrame:
 def reject_summary_daily(rejects: DataFrame) -> DataFrame:
     """Rejected observations per insertion day (UTC) and reason."""
     return rejects.groupBy(P.insertion_day_utc("_id").alias("day"), "reason").agg(F.count(F.lit(1)).alias("n"))
+
+
+def duplicate_homes_across_links(latest: DataFrame) -> DataFrame:
+    """Homes advertised under several listing links.
+
+    ``latest`` holds each listing's newest typed observation.  Two links are
+    the same home when estate (without surrounding spaces), house type, floor
+    and area (to 0.01 m²) agree and the area is known; links are grouped on
+    that fingerprint, so no pairs are ever formed.  Headlines are compared
+    within a group as the share of tokens common to all its headlines.
+    """
+    from estatelens.operators.analytics import title_tokens
+    from estatelens.operators.cleaning import with_area
+
+    rows = with_area(latest).where(F.col("link").isNotNull() & (F.col("area_m2") > 0))
+    key = [
+        P.strip_space("estateName").alias("estate"),
+        F.col("houseType"),
+        F.col("floor"),
+        F.col("area_m2").cast("decimal(18,2)").alias("area_m2"),
+    ]
+    groups = rows.groupBy(*key).agg(
+        F.sort_array(F.collect_set("link")).alias("links"),
+        F.collect_list(title_tokens(F.coalesce("title", F.lit("")))).alias("_tokens"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+    )
+    common = F.aggregate("_tokens", F.col("_tokens")[0], lambda acc, t: F.array_intersect(acc, t))
+    union = F.array_distinct(F.flatten("_tokens"))
+    return groups.where(F.size("links") >= 2).select(
+        "estate",
+        "houseType",
+        "floor",
+        "area_m2",
+        F.size("links").alias("n_links"),
+        "links",
+        F.when(F.size(union) > 0, F.size(common).cast("double") / F.size(union)).alias("title_similarity"),
+        "min_price",
+        "max_price",
+    )

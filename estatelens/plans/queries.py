@@ -358,3 +358,52 @@ def estate_trend_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 def listing_trend_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.run_listing_trend_backfill(spark, house_detail(spark, folder), work_location(spark, "listing_backfill"))
+
+
+# ---------------------------------------------------------------- models and matching
+
+
+def listing_price_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Asking price learned on listings' latest rows before May, predicted for current listings."""
+    from estatelens.operators import models
+
+    raw = house_detail(spark, folder)
+    latest = snapshots.latest_observation_per_listing(cleaning.typed_listings(raw))
+    train = latest.where(F.col("time") < P.as_timestamp("2024-05-01 00:00:00"))
+    model = models.fit_price_model(train)
+    cur = cleaning.with_area(snapshots.current_rows(raw, AS_OF)).where((F.col("area_m2") > 0) & (F.col("price") > 0))
+    return models.predict_prices(model, cur).select("link", "price", "predicted")
+
+
+def estate_for_untagged_listings(spark: SparkSession, folder: str) -> DataFrame:
+    from estatelens.operators import matching
+
+    return matching.estate_for_untagged_listings(house_detail(spark, folder))
+
+
+def estate_price_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    from estatelens.operators import models
+
+    return models.estate_price_forecast(estate_trend(spark, folder))
+
+
+def time_to_delist_model(spark: SparkSession, folder: str) -> DataFrame:
+    from estatelens.operators import models
+
+    raw = house_detail(spark, folder)
+    spans = market.listing_market_spans(cleaning.typed_listings(raw))
+    return models.time_to_delist(spans, snapshots.current_rows(raw, AS_OF), AS_OF)
+
+
+def duplicate_homes_across_links(spark: SparkSession, folder: str) -> DataFrame:
+    latest = snapshots.latest_observation_per_listing(cleaning.typed_listings(house_detail(spark, folder)))
+    return quality.duplicate_homes_across_links(latest)
+
+
+def price_cut_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    from estatelens.operators import models
+
+    raw = house_detail(spark, folder)
+    return models.price_cut_classifier(
+        cleaning.typed_listings(raw), trends.kept_change_points(raw), snapshots.current_rows(raw, AS_OF), AS_OF
+    )

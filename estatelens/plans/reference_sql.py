@@ -372,3 +372,50 @@ SELECT a._id, a.estateName, a.date AS last_date, a.price AS last_price, b.date A
   (a.price - b.price) / nullif(b.price, 0) * 100.0 AS change_pct
 FROM ordered a JOIN ordered b ON a._id = b._id AND a.k = 1 AND b.k = 2
 """
+
+ESTATE_FOR_UNTAGGED_LISTINGS_SQL = r"""
+WITH names AS (
+  SELECT DISTINCT regexp_replace(estateName, '^[\s\x{3000}]+|[\s\x{3000}]+$', '', 'g') AS name
+  FROM house_detail WHERE estateName IS NOT NULL
+),
+docs AS (SELECT DISTINCT _id, link, title FROM house_detail WHERE estateName IS NULL AND title IS NOT NULL),
+m AS (
+  SELECT d._id, arg_max(n.name, length(n.name)) AS matched
+  FROM docs d JOIN names n
+    ON n.name <> '' AND starts_with(regexp_replace(d.title, '^[\s\x{3000}]+', ''), n.name)
+  GROUP BY d._id
+)
+SELECT d._id, d.link, d.title, m.matched FROM docs d LEFT JOIN m ON d._id = m._id
+"""
+
+LISTING_MARKET_SPANS_SQL = rf"""
+WITH {TYPED_OBSERVATIONS},
+o AS (
+  SELECT *, CASE WHEN lag(time) OVER (PARTITION BY link ORDER BY time, _id) IS NULL
+                   OR time > lag(time) OVER (PARTITION BY link ORDER BY time, _id) + INTERVAL 72 HOUR
+              THEN 1 ELSE 0 END AS start
+  FROM valid WHERE link IS NOT NULL
+),
+s AS (SELECT *, sum(start) OVER (PARTITION BY link ORDER BY time, _id ROWS UNBOUNDED PRECEDING) AS span_no FROM o)
+SELECT link, CAST(span_no AS INTEGER) AS span_no, min(time) AS start_time, max(time) AS end_time,
+  count(*) AS crawls,
+  arg_min(price_dec, (epoch_us(time), _id)) AS start_price,
+  arg_min(price_dec, (-epoch_us(time), _id)) AS end_price
+FROM s GROUP BY link, span_no
+"""
+
+LISTING_PRICE_TRENDS_SQL = rf"""
+WITH {TYPED_OBSERVATIONS}, {CHANGE_POINTS},
+firsts AS (
+  SELECT link, title FROM (
+    SELECT link, title, row_number() OVER (PARTITION BY link ORDER BY time ASC NULLS FIRST, _id) AS rn FROM typed
+  ) WHERE rn = 1
+),
+agg AS (
+  SELECT link, list({{'date': time, 'price': price}} ORDER BY time ASC NULLS FIRST, _id) AS trend, count(*) AS n
+  FROM kept GROUP BY link
+)
+SELECT f.title, f.link AS houseLink, CAST(coalesce(a.n, 0) AS INTEGER) AS trendSize,
+  coalesce(a.trend, []) AS trend
+FROM firsts f LEFT JOIN agg a ON f.link IS NOT DISTINCT FROM a.link
+"""
