@@ -133,12 +133,13 @@ class VersionedTable:
             return empty_frame(self.spark, schema)
         try:
             latest = self.latest()
-            if latest is not None:
-                df = self.read_version(latest, schema)
-            elif self.is_versioned():
+            if latest is None and self.is_versioned():
                 return empty_frame(self.spark, schema)
-            else:
-                df = read_table(self.spark, self.location, schema, self.fmt)
+            path = join_path(self.location, latest.name) if latest is not None else self.location
+            # Reading the stored schema touches file footers only; a damaged
+            # table fails here, before any job is planned on top of it.
+            self.spark.read.format(self.fmt).load(path).schema
+            df = self.spark.read.format(self.fmt).schema(schema).load(path)
             return df.select(*[f.name for f in schema.fields])
         except Exception as exc:
             raise HistoryReadError(f"cannot read stored table at {self.location}") from exc
