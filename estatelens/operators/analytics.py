@@ -82,11 +82,11 @@ def unit_price_quantiles_by_city(current: DataFrame) -> DataFrame:
         .select(
             "city",
             F.size(s).cast("bigint").alias("n"),
-            F.element_at(s, 1).alias("min_u"),
+            F.try_element_at(s, F.lit(1)).alias("min_u"),
             lower_quantile(s, 0.25).alias("p25"),
             lower_quantile(s, 0.5).alias("p50"),
             lower_quantile(s, 0.75).alias("p75"),
-            F.element_at(s, -1).alias("max_u"),
+            F.try_element_at(s, F.lit(-1)).alias("max_u"),
         )
     )
 
@@ -168,23 +168,30 @@ def rolling_estate_unit_price(
     """Yuan per m² per estate over a trailing window of ``days`` crawl days.
 
     For day ``d`` each listing contributes its newest row of the estate with a
-    crawl day in ``[d - days + 1, d]``.  Every observation is copied to the
-    ``days`` windows it belongs to (a fixed fan-out), the newest row per
-    (estate, day, listing) is a partial aggregate, and the ratio of sums
+    crawl day in ``[d - days + 1, d]``.  Crawls are first reduced to the
+    newest row per (estate, listing, crawl day), a partial aggregate that
+    collapses a listing crawled many times a day before any shuffle.  That
+    row is the listing's contribution to every window day from its crawl day
+    until the listing's next crawl day (at most ``days`` of them), so each
+    day row fans out to a bounded set of window days and the ratio of sums
     follows per (estate, day).
     """
-    rows = with_area(listings.where(F.col("link").isNotNull()))
-    fan = rows.withColumn(
-        "day", F.explode(F.sequence(F.to_date("time"), F.date_add(F.to_date("time"), days - 1)))
-    ).where(F.col("day").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date")))
-    newest = fan.groupBy("estateName", "day", "link").agg(
-        F.min_by(F.struct("price", "area_m2", "area_ok"), F.struct((-F.unix_micros("time")).alias("t"), "_id")).alias("r")
+    rows = with_area(listings.where(F.col("link").isNotNull())).withColumn("crawl_day", F.to_date("time"))
+    newest = F.min_by(
+        F.struct("price", "area_m2", "area_ok"), F.struct((-F.unix_micros("time")).alias("t"), F.col("_id").alias("i"))
     )
-    return (
-        newest.select("estateName", "day", "link", "r.price", "r.area_m2", "r.area_ok")
-        .groupBy("estateName", "day")
-        .agg(F.count(F.lit(1)).alias("listings"), unit_price_of_sums().alias("price"))
+    nxt = F.lead("crawl_day").over(Window.partitionBy("estateName", "link").orderBy("crawl_day"))
+    per_day = rows.groupBy("estateName", "link", "crawl_day").agg(newest.alias("r")).withColumn("_next", nxt)
+    last = F.date_add("crawl_day", days - 1)
+    until = F.least(last, F.coalesce(F.date_sub("_next", 1), last))
+    lo, hi = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
+    fan = per_day.select(
+        "estateName",
+        "link",
+        "r.*",
+        F.explode(F.sequence(F.greatest("crawl_day", lo), F.least(until, hi))).alias("day"),
     )
+    return fan.groupBy("estateName", "day").agg(F.count(F.lit(1)).alias("listings"), unit_price_of_sums().alias("price"))
 
 
 def title_tokens(title: F.Column) -> F.Column:

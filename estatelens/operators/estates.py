@@ -249,10 +249,10 @@ def estate_trend_changes(history: DataFrame) -> DataFrame:
         .select(
             "_id",
             "estateName",
-            F.element_at("_s", -1)["date"].alias("last_date"),
-            F.element_at("_s", -1)["price"].alias("last_price"),
-            F.element_at("_s", -2)["date"].alias("prev_date"),
-            F.element_at("_s", -2)["price"].alias("prev_price"),
+            F.try_element_at("_s", F.lit(-1))["date"].alias("last_date"),
+            F.try_element_at("_s", F.lit(-1))["price"].alias("last_price"),
+            F.try_element_at("_s", F.lit(-2))["date"].alias("prev_date"),
+            F.try_element_at("_s", F.lit(-2))["price"].alias("prev_price"),
         )
         .withColumn(
             "change_pct",

@@ -419,3 +419,138 @@ SELECT f.title, f.link AS houseLink, CAST(coalesce(a.n, 0) AS INTEGER) AS trendS
   coalesce(a.trend, []) AS trend
 FROM firsts f LEFT JOIN agg a ON f.link IS NOT DISTINCT FROM a.link
 """
+
+CURRENT_LISTINGS_ESTATE_RELATIVE_SQL = f"""
+WITH {TYPED_OBSERVATIONS},
+titled AS (SELECT * FROM valid WHERE title IS NOT NULL),
+lasts AS (SELECT estateName, max(time) AS last FROM titled GROUP BY estateName),
+kept AS (
+  SELECT t.* FROM titled t JOIN lasts l ON t.estateName IS NOT DISTINCT FROM l.estateName
+  WHERE t.time > l.last - INTERVAL 72 HOUR AND t.time <= l.last
+),
+cur AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY link ORDER BY time DESC, _id) AS rn FROM kept) WHERE rn = 1
+)
+SELECT title, link, CAST(NULL AS VARCHAR) AS estateId, estateExtId, estateName,
+  strftime(time, '%Y-%m-%d %H:%M:%S') AS gmtCreated,
+  CAST(CAST(price_dec AS DOUBLE) AS VARCHAR) AS price, city, houseType, area, floor
+FROM cur
+"""
+
+ESTATE_UNIT_PRICE_BY_DISTRICT_SQL = f"""
+WITH {TYPED_OBSERVATIONS}, {CURRENT_ROWS},
+d AS (SELECT estateExtId, min(district) AS district FROM estate_detail GROUP BY estateExtId)
+SELECT c.city, d.district, count(*) AS listings, {UNIT_PRICE} AS price
+FROM cur c LEFT JOIN d ON c.estateExtId = d.estateExtId
+GROUP BY c.city, d.district
+"""
+
+PRICE_OUTLIERS_SQL = f"""
+WITH {TYPED_OBSERVATIONS}, {CURRENT_ROWS},
+u AS (SELECT link, estateName, CAST(price_dec AS DOUBLE) * 10000.0 / CAST(area_m2 AS DOUBLE) AS u FROM cur WHERE area_m2 > 0),
+s AS (SELECT estateName, list_sort(list(u)) AS a FROM u GROUP BY estateName HAVING count(*) >= 5),
+m AS (SELECT estateName, a, a[CAST(ceil(len(a) / 2.0) AS INTEGER)] AS med FROM s),
+mad AS (
+  SELECT estateName, med,
+    list_sort(list_transform(a, lambda x: abs(x - med)))[CAST(ceil(len(a) / 2.0) AS INTEGER)] AS mad
+  FROM m
+)
+SELECT u.link, u.estateName, u.u, mad.med AS median_u, (u.u - mad.med) / mad.mad AS score
+FROM u JOIN mad ON u.estateName IS NOT DISTINCT FROM mad.estateName
+WHERE mad.mad > 0 AND abs(u.u - mad.med) > 3 * mad.mad
+"""
+
+RELISTED_LISTINGS_SQL = f"""
+WITH spans AS ({LISTING_MARKET_SPANS_SQL}),
+g AS (
+  SELECT link, span_no,
+    CAST(epoch_us(start_time) - epoch_us(lag(end_time) OVER (PARTITION BY link ORDER BY span_no)) AS DOUBLE) / 3.6e9 AS gap
+  FROM spans
+)
+SELECT link, CAST(count(*) AS INTEGER) AS spans, max(gap) AS longest_gap_hours FROM g GROUP BY link HAVING count(*) >= 2
+"""
+
+DAYS_ON_MARKET_BY_ESTATE_SQL = f"""
+WITH {TYPED_OBSERVATIONS},
+per_link AS (
+  SELECT link,
+    arg_min_null(estateName, (-epoch_us(time), _id)) AS estateName,
+    CAST(epoch_us(max(time)) - epoch_us(min(time)) AS DOUBLE) / 86400e6 AS days
+  FROM valid WHERE link IS NOT NULL GROUP BY link
+),
+s AS (SELECT estateName, count(*) AS listings, avg(days) AS mean_days, max(days) AS max_days,
+             list_sort(list(days)) AS a FROM per_link GROUP BY estateName)
+SELECT estateName, listings, mean_days, a[CAST(ceil(len(a) / 2.0) AS INTEGER)] AS median_days, max_days FROM s
+"""
+
+ACTIVE_INVENTORY_DAILY_SQL = f"""
+WITH spans AS ({LISTING_MARKET_SPANS_SQL}),
+{TYPED_OBSERVATIONS},
+city_of AS (SELECT link, arg_min_null(city, (-epoch_us(time), _id)) AS city FROM valid WHERE link IS NOT NULL GROUP BY link),
+days AS (
+  SELECT s.link, unnest(generate_series(greatest(CAST(start_time AS DATE), DATE '2024-03-01'),
+                                        least(CAST(end_time AS DATE), DATE '2024-05-31'), INTERVAL 1 DAY)) AS day
+  FROM spans s
+)
+SELECT c.city, CAST(d.day AS DATE) AS day, count(DISTINCT d.link) AS listings
+FROM days d JOIN city_of c ON d.link = c.link
+GROUP BY 1, 2
+"""
+
+LARGEST_PRICE_CUTS_SQL = f"""
+WITH {TYPED_OBSERVATIONS}, {CURRENT_ROWS},
+first AS (
+  SELECT link, price_dec AS first_price FROM (
+    SELECT *, row_number() OVER (PARTITION BY link ORDER BY time ASC NULLS FIRST, _id ASC) AS rn
+    FROM typed WHERE price_dec IS NOT NULL
+  ) WHERE rn = 1
+),
+cuts AS (
+  SELECT c.city, c.link,
+    CAST(f.first_price - c.price_dec AS DOUBLE) / CAST(f.first_price AS DOUBLE) * 100.0 AS cut_pct
+  FROM cur c JOIN first f ON c.link = f.link WHERE c.price_dec < f.first_price
+)
+SELECT city, CAST(rank AS INTEGER) AS rank, link, cut_pct FROM (
+  SELECT *, row_number() OVER (PARTITION BY city ORDER BY cut_pct DESC, link ASC) AS rank FROM cuts
+) WHERE rank <= 10
+"""
+
+TITLE_CHANGES_SQL = f"""
+WITH {TYPED_OBSERVATIONS},
+t AS (
+  SELECT link, title, time, _id,
+    last_value(title IGNORE NULLS) OVER (
+      PARTITION BY link ORDER BY time ASC NULLS FIRST, _id ASC
+      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_title
+  FROM typed
+),
+k AS (SELECT * FROM t WHERE title IS NOT NULL AND (prev_title IS NULL OR title <> prev_title))
+SELECT link, CAST(count(*) - 1 AS INTEGER) AS changes, list(title ORDER BY time ASC NULLS FIRST, _id ASC) AS titles
+FROM k GROUP BY link HAVING count(*) >= 2
+"""
+
+TITLE_TOKEN_UNIT_PRICE_SQL = rf"""
+WITH {TYPED_OBSERVATIONS}, {CURRENT_ROWS},
+c AS (SELECT * FROM cur WHERE title IS NOT NULL),
+tok AS (
+  SELECT DISTINCT link, city, price_dec, area_m2, area_ok, t AS token
+  FROM (SELECT *, unnest(regexp_split_to_array(lower(title), '[\s\x{{3000}}]+')) AS t FROM c)
+  WHERE t <> ''
+),
+per AS (SELECT city, token, count(*) AS listings, {UNIT_PRICE} AS price FROM tok GROUP BY city, token HAVING count(*) >= 20),
+cp AS (SELECT city, {UNIT_PRICE} AS cprice FROM c GROUP BY city)
+SELECT p.city, p.token, p.listings, p.price, p.price / cp.cprice - 1 AS premium
+FROM per p LEFT JOIN cp ON p.city IS NOT DISTINCT FROM cp.city
+"""
+
+ESTATE_TREND_TOP_MOVERS_SQL = f"""
+WITH ch AS ({ESTATE_TREND_CHANGES_SQL}),
+r AS (
+  SELECT 'up' AS direction, _id, estateName, change_pct,
+    row_number() OVER (ORDER BY change_pct DESC, _id) AS rank FROM ch WHERE change_pct > 0
+  UNION ALL
+  SELECT 'down', _id, estateName, change_pct,
+    row_number() OVER (ORDER BY change_pct ASC, _id) FROM ch WHERE change_pct < 0
+)
+SELECT direction, CAST(rank AS INTEGER) AS rank, _id, estateName, change_pct FROM r WHERE rank <= 20
+"""

@@ -78,8 +78,7 @@ def test_forecast_extends_a_straight_line(spark):
     from estatelens import schemas
 
     # A made-up estate whose price rises by 70 yuan per week.
-    pts = [(f"2024-0{m}-{d:02d}", 10000.0 + 10.0 * i) for i, (m, d) in enumerate([(4, 1), (4, 8), (4, 15), (4, 22)])]
-    pts = [(d, 10000.0 + 70.0 * i) for i, (d, _) in enumerate(pts)]
+    pts = [(d, 10000.0 + 70.0 * i) for i, d in enumerate(["2024-04-01", "2024-04-08", "2024-04-15", "2024-04-22"])]
     hist = spark.createDataFrame([("x", "E", "1", pts)], schemas.ESTATE_TREND)
     got = {r["week"]: r["forecast"] for r in models.estate_price_forecast(hist).collect()}
     assert [round(got[w], 6) for w in (1, 2)] == [10000.0 + 70.0 * 4, 10000.0 + 70.0 * 5]
@@ -103,3 +102,27 @@ def test_spans_cover_each_listing_exactly_once(spark, small_dir):
     per_link = spans.groupBy("link").agg(F.sum("crawls").alias("c"))
     want = listings.where(F.col("link").isNotNull()).groupBy("link").agg(F.count_distinct("_id").alias("c"))
     assert sorted(per_link.collect()) == sorted(want.collect())
+
+
+def test_rolling_price_equals_copying_rows_to_every_window_day(spark, odd_dir):
+    from pyspark.sql import Window
+
+    from estatelens.functions.aggregates import unit_price_of_sums
+
+    listings = cleaning.typed_listings(q.house_detail(spark, odd_dir))
+    got = analytics.rolling_estate_unit_price(listings)
+    rows = cleaning.with_area(listings.where(F.col("link").isNotNull()))
+    fan = rows.withColumn("day", F.explode(F.sequence(F.to_date("time"), F.date_add(F.to_date("time"), 6)))).where(
+        F.col("day").between("2024-03-01", "2024-05-31")
+    )
+    rn = F.row_number().over(Window.partitionBy("estateName", "day", "link").orderBy(F.col("time").desc(), "_id"))
+    want = (
+        fan.withColumn("rn", rn)
+        .where("rn = 1")
+        .groupBy("estateName", "day")
+        .agg(F.count(F.lit(1)).alias("listings"), unit_price_of_sums().alias("price"))
+    )
+    def key(r):
+        return (str(r[0]), str(r[1]), r[2], "" if r[3] is None else f"{r[3]:.6f}")
+
+    assert sorted(map(key, got.collect())) == sorted(map(key, want.collect()))
