@@ -336,3 +336,28 @@ def merge_point_sequences(
         .otherwise(_as_points(F.col("p_seq")))
         .alias("trends"),
     )
+
+
+def estate_history_coverage(current: DataFrame, history: DataFrame, run_day: str) -> DataFrame:
+    """How far each estate's stored history lags behind the run day.
+
+    One row per estate name with current listings: its number of current
+    listings, the newest valid stored date (null when the estate has no
+    document or no valid point), the number of documents for the name and
+    ``days_behind`` = run day minus that date.  Estates without any stored
+    point are the ones a refresh would create; large lags show estates the
+    refresh keeps missing.
+    """
+    listed = current.groupBy("estateName").agg(F.count(F.lit(1)).alias("listings"))
+    newest = F.array_max(F.transform(_clean_series(F.col("trends")), lambda p: p["date"]))
+    docs = history.groupBy("estateName").agg(
+        F.max(newest).alias("last_date"), F.count(F.lit(1)).alias("documents")
+    ).withColumnRenamed("estateName", "_h")
+    joined = listed.join(docs, listed["estateName"].eqNullSafe(docs["_h"]), "left")
+    return joined.select(
+        "estateName",
+        "listings",
+        "last_date",
+        F.coalesce("documents", F.lit(0)).alias("documents"),
+        F.datediff(F.lit(run_day).cast("date"), F.to_date("last_date")).alias("days_behind"),
+    )

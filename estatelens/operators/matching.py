@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatelens.functions.parsing import strip_space
@@ -45,3 +45,67 @@ def estate_for_untagged_listings(raw: DataFrame) -> DataFrame:
         .agg(F.max_by("name", F.length("name")).alias("matched"))
     )
     return docs.join(hits, docs["_id"] == hits["_hit_id"], "left").select("_id", "link", "title", "matched")
+
+
+# Floor bands as the crawler writes them: low, middle and high floor.
+FLOOR_BAND = r"^(低楼层|中楼层|高楼层)"
+AREA_BIN_M2 = 10
+
+
+def listing_fingerprint(listings: DataFrame) -> F.Column:
+    """The feature tokens a listing is compared on: headline tokens plus its attributes.
+
+    Estate, house type, floor band, 10 m² area bin and city enter as tagged
+    tokens, so two listings are similar when they share many of them.
+    """
+    from estatelens.operators.analytics import title_tokens
+
+    attrs = F.array(
+        F.concat(F.lit("estate:"), F.coalesce(strip_space("estateName"), F.lit(""))),
+        F.concat(F.lit("type:"), F.coalesce(F.col("houseType"), F.lit(""))),
+        F.concat(F.lit("floor:"), F.coalesce(F.regexp_extract(F.col("floor"), FLOOR_BAND, 1), F.lit(""))),
+        F.concat(F.lit("area:"), F.coalesce(F.floor(F.col("area_m2") / AREA_BIN_M2).cast("string"), F.lit(""))),
+        F.concat(F.lit("city:"), F.coalesce(F.col("city"), F.lit(""))),
+    )
+    return F.array_sort(F.array_distinct(F.concat(title_tokens(F.coalesce("title", F.lit(""))), attrs)))
+
+
+def similar_listings(
+    current: DataFrame, k: int = 5, max_distance: float = 0.6, hash_tables: int = 6, seed: int = 7
+) -> DataFrame:
+    """For each current listing, the most similar other listings, found approximately.
+
+    Listings with identical fingerprints are one item (their count is
+    reported as ``same_fingerprint``), so copies of one home never form
+    pairs.  Distinct fingerprints are hashed with MinHash LSH and joined on
+    shared buckets (``approxSimilarityJoin``); pairs within Jaccard distance
+    ``max_distance`` are ranked and the ``k`` nearest fingerprints kept, each
+    shown by its lowest link.  Everything runs in the JVM (Spark ML).
+    """
+    from pyspark.ml.feature import HashingTF, MinHashLSH
+
+    from estatelens.operators.cleaning import with_area
+
+    rows = with_area(current.where(F.col("link").isNotNull())).withColumn("tokens", listing_fingerprint(current))
+    prints = rows.groupBy("tokens").agg(F.min("link").alias("rep"), F.count(F.lit(1)).alias("same_fingerprint"))
+    tf = HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 18, binary=True)
+    vectors = tf.transform(prints)
+    model = MinHashLSH(inputCol="features", outputCol="hashes", numHashTables=hash_tables, seed=seed).fit(vectors)
+    pairs = model.approxSimilarityJoin(vectors, vectors, max_distance, distCol="distance").select(
+        F.col("datasetA.rep").alias("rep"),
+        F.col("datasetB.rep").alias("similar_link"),
+        F.col("datasetB.same_fingerprint").alias("similar_count"),
+        "distance",
+    ).where(F.col("rep") != F.col("similar_link"))
+    rank = F.row_number().over(Window.partitionBy("rep").orderBy("distance", "similar_link"))
+    top = pairs.withColumn("rank", rank).where(F.col("rank") <= k)
+    listing = rows.join(prints.select(F.col("tokens").alias("_t"), F.col("rep").alias("_rep"), "same_fingerprint"),
+                        rows["tokens"] == F.col("_t"))
+    return listing.join(top, listing["_rep"] == top["rep"]).select(
+        "link",
+        F.col("rank").cast("int").alias("rank"),
+        "similar_link",
+        (F.lit(1.0) - F.col("distance")).alias("similarity"),
+        "similar_count",
+        "same_fingerprint",
+    )

@@ -407,3 +407,14 @@ def price_cut_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return models.price_cut_classifier(
         cleaning.typed_listings(raw), trends.kept_change_points(raw), snapshots.current_rows(raw, AS_OF), AS_OF
     )
+
+
+def similar_listings(spark: SparkSession, folder: str) -> DataFrame:
+    from estatelens.operators import matching
+
+    return matching.similar_listings(snapshots.current_rows(house_detail(spark, folder), AS_OF))
+
+
+def estate_history_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Lag of the stored estate history behind the run day, per listed estate."""
+    return estates.estate_history_coverage(current(spark, folder), estate_trend(spark, folder), AS_OF[:10])

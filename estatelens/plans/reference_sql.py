@@ -554,3 +554,20 @@ r AS (
 )
 SELECT direction, CAST(rank AS INTEGER) AS rank, _id, estateName, change_pct FROM r WHERE rank <= 20
 """
+
+ESTATE_HISTORY_COVERAGE_SQL = rf"""
+WITH {TYPED_OBSERVATIONS}, {CURRENT_ROWS},
+listed AS (SELECT estateName, count(*) AS listings FROM cur GROUP BY estateName),
+pts AS (
+  SELECT _id, estateName, p.date AS date FROM (SELECT _id, estateName, unnest(trends) AS p FROM estate_trend)
+  WHERE p.price IS NOT NULL AND regexp_full_match(p.date, '\d{{4}}-\d{{2}}-\d{{2}}')
+    AND try_strptime(p.date, '%Y-%m-%d') IS NOT NULL
+),
+held AS (
+  SELECT e.estateName, max(p.date) AS last_date, count(DISTINCT e._id) AS documents
+  FROM estate_trend e LEFT JOIN pts p ON e._id = p._id GROUP BY e.estateName
+)
+SELECT l.estateName, l.listings, d.last_date, coalesce(d.documents, 0) AS documents,
+  CAST(DATE '2024-06-01' - CAST(d.last_date AS DATE) AS INTEGER) AS days_behind
+FROM listed l LEFT JOIN held d ON l.estateName IS NOT DISTINCT FROM d.estateName
+"""

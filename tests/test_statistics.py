@@ -126,3 +126,34 @@ def test_rolling_price_equals_copying_rows_to_every_window_day(spark, odd_dir):
         return (str(r[0]), str(r[1]), r[2], "" if r[3] is None else f"{r[3]:.6f}")
 
     assert sorted(map(key, got.collect())) == sorted(map(key, want.collect()))
+
+
+def test_similar_listings_against_exact_neighbours(spark, odd_dir):
+    from estatelens.operators import matching
+
+    current = snapshots.current_rows(q.house_detail(spark, odd_dir))
+    got = matching.similar_listings(current).collect()
+    rows = cleaning.with_area(current.where(F.col("link").isNotNull())).select(
+        "link", matching.listing_fingerprint(current).alias("t")
+    ).collect()
+    tokens = {r["link"]: set(r["t"]) for r in rows}
+    by_print = {}
+    for link, t in tokens.items():
+        by_print.setdefault(frozenset(t), []).append(link)
+    reps = {min(v): k for k, v in by_print.items()}
+
+    def sim(a, b):
+        return len(a & b) / len(a | b)
+
+    # Every reported similarity is exact.
+    for r in got:
+        assert abs(sim(tokens[r["link"]], tokens[r["similar_link"]]) - r["similarity"]) < 1e-9
+    # Most listings find their exact nearest other fingerprint (when it is within range).
+    found = {(r["link"], r["rank"]): r["similarity"] for r in got}
+    hits = total = 0
+    for link, t in tokens.items():
+        best = max((sim(t, p) for rep, p in reps.items() if p != frozenset(t)), default=0.0)
+        if best >= 0.4:
+            total += 1
+            hits += abs(found.get((link, 1), -1.0) - best) < 1e-9
+    assert total and hits / total >= 0.9
