@@ -13,21 +13,25 @@ def table_location(folder: str, name: str) -> str:
     return join_path(folder, f"{name}.parquet")
 
 
-def read_house_detail(spark: SparkSession, location: str, fmt: str = "parquet", **options) -> DataFrame:
-    """Crawl observations, every field as text."""
-    return read_table(spark, location, schemas.HOUSE_DETAIL, fmt, **options)
+def read_house_detail(
+    spark: SparkSession, location: str, fmt: str = "parquet", spread: bool = True, **options
+) -> DataFrame:
+    """Crawl observations, every field as text (``spread=False`` keeps stored order)."""
+    return read_table(spark, location, schemas.HOUSE_DETAIL, fmt, spread, **options)
 
 
 def read_estate_detail(spark: SparkSession, location: str, fmt: str = "parquet", **options) -> DataFrame:
     """The estate directory."""
-    return read_table(spark, location, schemas.ESTATE_DETAIL, fmt, **options)
+    return read_table(spark, location, schemas.ESTATE_DETAIL, fmt, False, **options)
 
 
 def read_estate_trend(spark: SparkSession, location: str, fmt: str = "parquet", **options) -> DataFrame:
     """The stored estate price history, one document per estate."""
-    return read_table(spark, location, schemas.ESTATE_TREND, fmt, **options)
+    return read_table(spark, location, schemas.ESTATE_TREND, fmt, False, **options)
 
 
-def read_detail_export(spark: SparkSession, location: str, fmt: str = "parquet", **options) -> DataFrame:
-    """Landed JSON-lines crawl increment, one row per text line."""
-    return read_table(spark, location, schemas.DETAIL_EXPORT, fmt, **options)
+def read_detail_export(
+    spark: SparkSession, location: str, fmt: str = "parquet", spread: bool = True, **options
+) -> DataFrame:
+    """Landed JSON-lines crawl increment, one row per text line (``spread=False`` keeps stored order)."""
+    return read_table(spark, location, schemas.DETAIL_EXPORT, fmt, spread, **options)
