@@ -25,10 +25,3 @@ def unit_price_of_sums(
         sum_area != 0,
         sum_price.cast("double") * F.lit(float(PRICE_UNIT_YUAN)) / sum_area.cast("double"),
     )
-
-
-def lower_quantile(values: Column, q: float) -> Column:
-    """Element of a sorted array at position ``ceil(q * n)`` (1-based), no interpolation."""
-    n = F.size(values)
-    pos = F.greatest(F.lit(1), F.ceil(F.lit(q) * n).cast("int"))
-    return F.try_element_at(values, pos)

@@ -2,11 +2,11 @@
 
 Ratios are always ratios of sums (see
 :func:`~estatelens.functions.aggregates.unit_price_of_sums`).  Exact medians
-and quartiles are taken from a sorted array per group; the groups are current
-listings of one city or estate, which are bounded by the number of listings,
-not by the number of crawls.  Approximate statistics use Spark's mergeable
-sketches (``percentile_approx``, ``approx_count_distinct``), which combine
-map-side and hold a fixed amount of state per group.
+and quartiles are distributed order statistics
+(:mod:`estatelens.functions.quantiles`) that never gather a group in one
+task.  Approximate statistics use Spark's mergeable sketches
+(``percentile_approx``, ``approx_count_distinct``), which combine map-side
+and hold a fixed amount of state per group.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from estatelens.functions.aggregates import lower_quantile, unit_price_of_sums
+from estatelens.functions.aggregates import unit_price_of_sums
+from estatelens.functions.quantiles import exact_lower_quantiles
 from estatelens.functions.parsing import PRICE_UNIT_YUAN, as_timestamp
 from estatelens.operators.cleaning import with_area
 
@@ -73,22 +74,15 @@ def estate_price_ranking_by_city(current: DataFrame, k: int = 10) -> DataFrame:
 
 
 def unit_price_quantiles_by_city(current: DataFrame) -> DataFrame:
-    """Exact quartiles and extremes of per-listing yuan per m² in each city."""
+    """Exact quartiles and extremes of per-listing yuan per m² in each city.
+
+    Computed with :func:`~estatelens.functions.quantiles.exact_lower_quantiles`,
+    so a city holding most listings is split by value range, never sorted in
+    one task.
+    """
     u = with_area(current).where(F.col("area_m2") > 0).withColumn("u", listing_unit_price())
-    s = F.col("_u")
-    return (
-        u.groupBy("city")
-        .agg(F.sort_array(F.collect_list("u")).alias("_u"))
-        .select(
-            "city",
-            F.size(s).cast("bigint").alias("n"),
-            F.try_element_at(s, F.lit(1)).alias("min_u"),
-            lower_quantile(s, 0.25).alias("p25"),
-            lower_quantile(s, 0.5).alias("p50"),
-            lower_quantile(s, 0.75).alias("p75"),
-            F.try_element_at(s, F.lit(-1)).alias("max_u"),
-        )
-    )
+    qs = {"min_u": 0.0, "p25": 0.25, "p50": 0.5, "p75": 0.75, "max_u": 1.0}
+    return exact_lower_quantiles(u, ["city"], "u", qs).select("city", "n", *qs)
 
 
 def approx_unit_price_quantiles(listings: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -142,22 +136,20 @@ def price_outliers(current: DataFrame, min_listings: int = 5, threshold: float =
     Per estate with at least ``min_listings`` priced listings: ``m`` is the
     lower median of the listings' unit prices and ``mad`` the lower median of
     the absolute deviations from ``m``; a listing is an outlier when
-    ``|u - m| > threshold * mad``.  The statistics are one row per estate,
-    joined back to the listings.
+    ``|u - m| > threshold * mad``.  Both medians are exact distributed order
+    statistics; the per-estate results are one row per estate, joined back.
     """
     u = with_area(current).where(F.col("area_m2") > 0).withColumn("u", listing_unit_price())
-    s = F.col("_u")
-    stats = (
-        u.groupBy("estateName")
-        .agg(F.sort_array(F.collect_list("u")).alias("_u"))
-        .where(F.size(s) >= min_listings)
-        .withColumn("median_u", lower_quantile(s, 0.5))
-        .withColumn("mad", lower_quantile(F.sort_array(F.transform(s, lambda x: F.abs(x - F.col("median_u")))), 0.5))
-        .select(F.col("estateName").alias("_e"), "median_u", "mad")
+    med = (
+        exact_lower_quantiles(u, ["estateName"], "u", {"median_u": 0.5})
+        .where(F.col("n") >= min_listings)
+        .select(F.col("estateName").alias("_e"), "median_u")
     )
+    dev = u.join(med, u["estateName"].eqNullSafe(med["_e"])).withColumn("_dev", F.abs(F.col("u") - F.col("median_u")))
+    mad = exact_lower_quantiles(dev, ["estateName"], "_dev", {"mad": 0.5}).select(F.col("estateName").alias("_m"), "mad")
     return (
-        u.join(stats, u["estateName"].eqNullSafe(stats["_e"]))
-        .where((F.col("mad") > 0) & (F.abs(F.col("u") - F.col("median_u")) > F.lit(threshold) * F.col("mad")))
+        dev.join(mad, dev["estateName"].eqNullSafe(mad["_m"]))
+        .where((F.col("mad") > 0) & (F.col("_dev") > F.lit(threshold) * F.col("mad")))
         .select("link", "estateName", "u", "median_u", ((F.col("u") - F.col("median_u")) / F.col("mad")).alias("score"))
     )
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from estatelens.functions.aggregates import lower_quantile
+from estatelens.functions.quantiles import exact_lower_quantiles
 from estatelens.functions.parsing import as_timestamp
 from estatelens.operators.trends import ORDER, crawl_day
 
@@ -123,23 +123,22 @@ def delisted_listings(listings: DataFrame, as_of: str, hours: int = GAP_HOURS) -
 def days_on_market_by_estate(listings: DataFrame) -> DataFrame:
     """Per estate: listings and the mean, lower median and maximum days on the market.
 
-    A listing belongs to the estate of its newest row.  The per-estate arrays
-    hold one number per listing of the estate.
+    A listing belongs to the estate of its newest row.  The median is an
+    exact distributed order statistic, so a large estate is never sorted in
+    one task.
     """
     per_link = listing_lifetimes(listings).select(
         F.col("_last.estateName").alias("estateName"),
         (_hours_between("last_seen", "first_seen") / F.lit(24.0)).alias("days"),
     )
-    s = F.col("_d")
-    return (
-        per_link.groupBy("estateName")
-        .agg(
-            F.count(F.lit(1)).alias("listings"),
-            F.avg("days").alias("mean_days"),
-            F.max("days").alias("max_days"),
-            F.sort_array(F.collect_list("days")).alias("_d"),
-        )
-        .select("estateName", "listings", "mean_days", lower_quantile(s, 0.5).alias("median_days"), "max_days")
+    stats = per_link.groupBy("estateName").agg(
+        F.count(F.lit(1)).alias("listings"), F.avg("days").alias("mean_days"), F.max("days").alias("max_days")
+    )
+    med = exact_lower_quantiles(per_link, ["estateName"], "days", {"median_days": 0.5}).select(
+        F.col("estateName").alias("_e"), "median_days"
+    )
+    return stats.join(med, stats["estateName"].eqNullSafe(med["_e"]), "left").select(
+        "estateName", "listings", "mean_days", "median_days", "max_days"
     )
 
 

@@ -140,42 +140,66 @@ def time_to_delist(spans: DataFrame, current: DataFrame, as_of: str, min_spans:
     """Expected remaining days on the market for each current listing.
 
     Completed spans (ended 72 hours or more before ``as_of``) of past
-    listings give the distribution of on-market durations per estate, with
-    the city's distribution where an estate has fewer than ``min_spans``.
-    For a listing already on the market for ``age`` days, the estimate is the
-    lower median of the durations longer than ``age`` (a conditional median),
-    minus ``age``.  Duration arrays hold one number per past span of an estate.
+    listings give a histogram of on-market durations in whole days, per
+    estate and per city (a partial aggregate with at most one row per day of
+    history per group).  For a listing already on the market for ``age``
+    days, the estimate is the median duration among past spans that lasted
+    at least as long (a conditional median at day resolution, taken at the
+    middle of its day), minus ``age``; the estate's histogram is used when it
+    holds at least ``min_spans`` such spans, else the city's.
     """
-    from estatelens.functions.aggregates import lower_quantile
     from estatelens.functions.parsing import as_timestamp
 
     t0 = as_timestamp(as_of)
     done = spans.where(F.col("end_time") <= t0 - F.make_dt_interval(hours=F.lit(72)))
-    dur = ((F.unix_micros("end_time") - F.unix_micros("start_time")).cast("double") / F.lit(86400e6)).alias("days")
-    link_place = current.select(F.col("link").alias("_l"), "estateName", "city")
-    past = done.join(link_place, done["link"] == link_place["_l"], "left").select("estateName", "city", dur)
-    by_estate = past.groupBy("estateName").agg(F.sort_array(F.collect_list("days")).alias("e_days"))
-    by_city = past.groupBy("city").agg(F.sort_array(F.collect_list("days")).alias("c_days"))
+    days = (F.unix_micros("end_time") - F.unix_micros("start_time")).cast("double") / F.lit(86400e6)
+    place = current.select(F.col("link").alias("_l"), "estateName", "city")
+    past = done.join(place, done["link"] == place["_l"], "left").select(
+        "estateName", "city", F.floor(days).cast("int").alias("bin")
+    )
     open_spans = spans.groupBy("link").agg(F.max_by("start_time", "span_no").alias("span_start"))
     cur = current.join(open_spans.withColumnRenamed("link", "_s"), F.col("link") == F.col("_s"), "left")
-    cur = cur.withColumn(
-        "age", (F.unix_micros(t0) - F.unix_micros(F.coalesce("span_start", "time"))).cast("double") / F.lit(86400e6)
+    cur = cur.select(
+        "link",
+        "estateName",
+        "city",
+        ((F.unix_micros(t0) - F.unix_micros(F.coalesce("span_start", "time"))).cast("double") / F.lit(86400e6)).alias(
+            "days_on_market"
+        ),
     )
-    joined = (
-        cur.join(by_estate.withColumnRenamed("estateName", "_e"), F.col("estateName").eqNullSafe(F.col("_e")), "left")
-        .join(by_city.withColumnRenamed("city", "_c"), F.col("city").eqNullSafe(F.col("_c")), "left")
+
+    def conditional_median(level: str) -> DataFrame:
+        hist = past.groupBy(level, "bin").agg(F.count(F.lit(1)).alias("_k")).withColumnRenamed(level, "_g")
+        pairs = cur.select("link", level, "days_on_market").join(
+            hist, F.col(level).eqNullSafe(F.col("_g")) & (F.col("bin") >= F.floor("days_on_market"))
+        )
+        w = Window.partitionBy("link").orderBy("bin")
+        ranked = pairs.withColumn("_cum", F.sum("_k").over(w.rowsBetween(Window.unboundedPreceding, 0))).withColumn(
+            "_tot", F.sum("_k").over(Window.partitionBy("link"))
+        )
+        return (
+            ranked.where(F.col("_cum") >= F.ceil(F.col("_tot") / 2))
+            .groupBy("link")
+            .agg(F.min("bin").alias(f"{level}_bin"), F.first("_tot").alias(f"{level}_n"))
+            .withColumnRenamed("link", f"_{level}_link")
+        )
+
+    by_estate, by_city = conditional_median("estateName"), conditional_median("city")
+    joined = cur.join(by_estate, F.col("link") == F.col("_estateName_link"), "left").join(
+        by_city, F.col("link") == F.col("_city_link"), "left"
     )
-    pool = F.when(F.size(F.coalesce("e_days", F.array())) >= min_spans, F.col("e_days")).otherwise(F.col("c_days"))
-    longer = F.filter(F.coalesce(pool, F.array().cast("array<double>")), lambda d: d > F.col("age"))
-    total = lower_quantile(longer, 0.5)
+    use_estate = F.coalesce(F.col("estateName_n"), F.lit(0)) >= min_spans
+    total = F.when(use_estate, F.col("estateName_bin")).otherwise(F.col("city_bin")).cast("double") + F.lit(0.5)
     return joined.select(
         "link",
         "estateName",
         "city",
-        F.col("age").alias("days_on_market"),
+        "days_on_market",
         total.alias("expected_total_days"),
-        F.greatest(total - F.col("age"), F.lit(0.0)).alias("expected_remaining_days"),
-        F.size(longer).alias("comparable_spans"),
+        F.greatest(total - F.col("days_on_market"), F.lit(0.0)).alias("expected_remaining_days"),
+        F.when(use_estate, F.col("estateName_n")).otherwise(F.coalesce(F.col("city_n"), F.lit(0))).alias(
+            "comparable_spans"
+        ),
     )
 
 

@@ -157,3 +157,30 @@ def test_similar_listings_against_exact_neighbours(spark, odd_dir):
             total += 1
             hits += abs(found.get((link, 1), -1.0) - best) < 1e-9
     assert total and hits / total >= 0.9
+
+
+def test_exact_quantiles_with_a_dominant_group_and_repeated_values(spark):
+    import random
+
+    from estatelens.functions.quantiles import exact_lower_quantiles
+
+    rng = random.Random(1)
+    rows = []
+    # Made-up groups: a tiny group, a null group, and one group holding most
+    # rows with only four distinct values.
+    for g, n in [("a", 1), ("b", 2), ("c", 7), ("d", 1000), (None, 50), ("e", 5000)]:
+        for _ in range(n):
+            rows.append((g, rng.choice([1.0, 2.0, 2.0, 3.5]) if g == "e" else rng.random() * 100))
+    rows.append(("b", None))
+    df = spark.createDataFrame(rows, "g string, v double")
+    qs = {"lo": 0.0, "p25": 0.25, "p50": 0.5, "p90": 0.9, "hi": 1.0}
+    got = {r["g"]: r for r in exact_lower_quantiles(df, ["g"], "v", qs, buckets=8).collect()}
+    groups = {}
+    for g, v in rows:
+        if v is not None:
+            groups.setdefault(g, []).append(v)
+    for g, vs in groups.items():
+        s = sorted(vs)
+        assert got[g]["n"] == len(s)
+        for name, q_ in qs.items():
+            assert got[g][name] == s[max(1, math.ceil(q_ * len(s))) - 1], (g, name)
