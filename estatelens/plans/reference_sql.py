@@ -571,3 +571,222 @@ SELECT l.estateName, l.listings, d.last_date, coalesce(d.documents, 0) AS docume
   CAST(DATE '2024-06-01' - CAST(d.last_date AS DATE) AS INTEGER) AS days_behind
 FROM listed l LEFT JOIN held d ON l.estateName IS NOT DISTINCT FROM d.estateName
 """
+
+LOAD_TREND_HISTORY_SQL = """
+SELECT _id, estateName, estateExtId, trends FROM estate_trend
+"""
+
+NEST_ESTATE_TRENDS_SQL = """
+SELECT _id, estateName, estateExtId, coalesce(trends, []) AS trends FROM estate_trend
+"""
+
+NEW_TREND_POINTS_SQL = f"""
+WITH pts AS ({ESTATE_UNIT_PRICE_SQL})
+SELECT p.* FROM pts p
+WHERE NOT EXISTS (
+  SELECT 1 FROM estate_trend h
+  WHERE h.estateName IS NOT DISTINCT FROM p.estateName AND list_contains(list_transform(h.trends, lambda x: x.date), p.date)
+)
+"""
+
+# The stored history with the day's points merged: the lowest _id of a name
+# takes its point unless that document already holds the date.
+_MERGED_HISTORY = f"""
+pts AS ({ESTATE_UNIT_PRICE_SQL}),
+h AS (
+  SELECT *, row_number() OVER (PARTITION BY estateName ORDER BY _id) AS k FROM estate_trend
+),
+merged AS (
+  SELECT h._id, h.estateName, h.estateExtId,
+    CASE WHEN h.k = 1 AND p.date IS NOT NULL
+              AND NOT list_contains(list_transform(coalesce(h.trends, []), lambda x: x.date), p.date)
+         THEN list_append(coalesce(h.trends, []), {{'date': p.date, 'price': p.price}})
+         ELSE coalesce(h.trends, []) END AS trends
+  FROM h LEFT JOIN pts p ON h.k = 1 AND h.estateName IS NOT DISTINCT FROM p.estateName
+  UNION ALL
+  SELECT NULL, p.estateName, p.estateExtId, [{{'date': p.date, 'price': p.price}}]
+  FROM pts p WHERE NOT EXISTS (SELECT 1 FROM estate_trend h WHERE h.estateName IS NOT DISTINCT FROM p.estateName)
+)
+"""
+
+ESTATE_TREND_REFRESH_SQL = f"""
+WITH {_MERGED_HISTORY}
+SELECT _id, estateName, estateExtId, trends FROM merged
+"""
+
+DAILY_REFRESH_SQL = ESTATE_TREND_REFRESH_SQL
+
+MERGE_ESTATE_TRENDS_SQL = f"""
+WITH {_MERGED_HISTORY}
+SELECT 'stored' AS history, _id, estateName, estateExtId, trends FROM merged
+UNION ALL
+SELECT 'empty', NULL, estateName, estateExtId, [{{'date': date, 'price': price}}] FROM pts
+"""
+
+FULL_PRICE_HISTORY_SQL = f"""
+WITH {TYPED_OBSERVATIONS}
+SELECT link,
+  arg_min_null(title, (time IS NOT NULL, coalesce(time, TIMESTAMP '1970-01-01'), _id)) AS title,
+  CAST(count(*) AS INTEGER) AS n,
+  list({{'time': time, '_id': _id, 'price': price}} ORDER BY time ASC NULLS FIRST, _id) AS points
+FROM typed GROUP BY link
+"""
+
+TREND_HISTORY_AUDIT_SQL = r"""
+WITH p AS (
+  SELECT _id, estateName, i, t.date AS date, t.price AS price,
+    lag(t.date) OVER (PARTITION BY _id ORDER BY i) AS prev_date
+  FROM (SELECT _id, estateName, unnest(trends) AS t, generate_subscripts(trends, 1) AS i FROM estate_trend)
+),
+d AS (SELECT _id, date, count(*) AS c FROM p WHERE date IS NOT NULL GROUP BY _id, date),
+per AS (
+  SELECT e._id, e.estateName,
+    (SELECT count(*) FROM p WHERE p._id = e._id AND p.price IS NULL) AS null_price,
+    (SELECT count(*) FROM p WHERE p._id = e._id AND p.date IS NULL) AS null_date,
+    (SELECT count(*) FROM p WHERE p._id = e._id AND p.date IS NOT NULL
+       AND NOT (regexp_full_match(p.date, '\d{4}-\d{2}-\d{2}') AND try_strptime(p.date, '%Y-%m-%d') IS NOT NULL)) AS bad_date,
+    (SELECT coalesce(sum(c), 0) FROM d WHERE d._id = e._id AND c > 1) AS repeated_date,
+    (SELECT count(*) FROM p WHERE p._id = e._id AND p.date < p.prev_date) AS out_of_order,
+    (SELECT count(*) FROM estate_trend o WHERE o.estateName = e.estateName) AS sharing,
+    e.trends IS NULL AS null_trends,
+    e.trends IS NOT NULL AND len(e.trends) = 0 AS empty_trends,
+    e.estateExtId IS NULL AS missing_ext
+  FROM estate_trend e
+)
+SELECT _id, estateName, 'null_trends' AS problem, CAST(NULL AS INTEGER) AS detail FROM per WHERE null_trends
+UNION ALL SELECT _id, estateName, 'empty_trends', NULL FROM per WHERE empty_trends
+UNION ALL SELECT _id, estateName, 'null_price', null_price FROM per WHERE null_price > 0
+UNION ALL SELECT _id, estateName, 'null_date', null_date FROM per WHERE null_date > 0
+UNION ALL SELECT _id, estateName, 'bad_date', bad_date FROM per WHERE bad_date > 0
+UNION ALL SELECT _id, estateName, 'repeated_date', repeated_date FROM per WHERE repeated_date > 0
+UNION ALL SELECT _id, estateName, 'out_of_order', out_of_order FROM per WHERE out_of_order > 0
+UNION ALL SELECT _id, estateName, 'shared_name', sharing FROM per WHERE sharing > 1
+UNION ALL SELECT _id, estateName, 'missing_ext_id', NULL FROM per WHERE missing_ext
+"""
+
+# Export lines typed with DuckDB's JSON functions: a string field as is, a
+# numeric price as its text, the three crawl time encodings unwrapped.
+INGEST_DETAIL_EXPORT_SQL = """
+WITH l AS (SELECT *, CASE WHEN json_valid(value) THEN value END AS j FROM detail_export),
+d AS (SELECT * FROM l WHERE json_type(j) = 'OBJECT' AND json_type(j, '$._id."$oid"') = 'VARCHAR')
+SELECT json_extract_string(j, '$._id."$oid"') AS _id,
+  CASE WHEN json_type(j, '$.title') = 'VARCHAR' THEN json_extract_string(j, '$.title') END AS title,
+  CASE WHEN json_type(j, '$.link') = 'VARCHAR' THEN json_extract_string(j, '$.link') END AS link,
+  CASE WHEN json_type(j, '$.estateExtId') = 'VARCHAR' THEN json_extract_string(j, '$.estateExtId') END AS estateExtId,
+  CASE WHEN json_type(j, '$.estateName') = 'VARCHAR' THEN json_extract_string(j, '$.estateName') END AS estateName,
+  CASE WHEN json_type(j, '$.gmtCreated') = 'VARCHAR' THEN json_extract_string(j, '$.gmtCreated')
+       WHEN json_type(j, '$.gmtCreated."$date"') = 'VARCHAR' THEN json_extract_string(j, '$.gmtCreated."$date"')
+       WHEN json_type(j, '$.gmtCreated."$date"."$numberLong"') = 'VARCHAR'
+         THEN strftime(make_timestamp(CAST(json_extract_string(j, '$.gmtCreated."$date"."$numberLong"') AS BIGINT) * 1000),
+                       '%Y-%m-%d %H:%M:%S')
+  END AS gmtCreated,
+  CASE WHEN json_type(j, '$.price') = 'VARCHAR' THEN json_extract_string(j, '$.price')
+       WHEN json_type(j, '$.price') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(j, '$.price') AS VARCHAR)
+  END AS price,
+  CASE WHEN json_type(j, '$.city') = 'VARCHAR' THEN json_extract_string(j, '$.city') END AS city,
+  CASE WHEN json_type(j, '$.houseType') = 'VARCHAR' THEN json_extract_string(j, '$.houseType') END AS houseType,
+  CASE WHEN json_type(j, '$.area') = 'VARCHAR' THEN json_extract_string(j, '$.area') END AS area,
+  CASE WHEN json_type(j, '$.floor') = 'VARCHAR' THEN json_extract_string(j, '$.floor') END AS floor,
+  fileName, lineNo, receivedAt
+FROM d
+"""
+
+DETAIL_EXPORT_STREAM_SQL = f"""
+WITH i AS ({INGEST_DETAIL_EXPORT_SQL})
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY _id ORDER BY receivedAt DESC, fileName DESC, lineNo DESC) AS rn FROM i
+) WHERE rn = 1
+"""
+
+UPSERT_DETAIL_EXPORT_SQL = f"""
+WITH inc AS ({DETAIL_EXPORT_STREAM_SQL}),
+stored AS (SELECT DISTINCT * FROM house_detail)
+SELECT _id, title, link, estateExtId, estateName, gmtCreated, price, city, houseType, area, floor FROM inc
+UNION ALL
+SELECT * FROM stored s WHERE NOT EXISTS (SELECT 1 FROM inc WHERE inc._id = s._id)
+"""
+
+CRAWL_VOLUME_STREAM_SQL = rf"""
+WITH i AS ({INGEST_DETAIL_EXPORT_SQL}),
+f AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY _id ORDER BY receivedAt, fileName, lineNo) AS rn FROM i
+  ) WHERE rn = 1
+),
+t AS (
+  SELECT *, CASE WHEN regexp_full_match(gmtCreated, '\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}}')
+                 THEN try_strptime(gmtCreated, '%Y-%m-%d %H:%M:%S')
+                 WHEN regexp_full_match(gmtCreated, '\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}(\.\d{{1,9}})?Z')
+                 THEN try_cast(replace(replace(gmtCreated, 'T', ' '), 'Z', '') AS TIMESTAMP) END AS time
+  FROM f
+)
+SELECT city, date_trunc('hour', time) AS hour, count(*) AS n, count(DISTINCT link) AS listings
+FROM t WHERE time IS NOT NULL GROUP BY 1, 2
+"""
+
+PRICE_DROP_ALERTS_STREAM_SQL = f"""
+WITH {TYPED_OBSERVATIONS}, {CHANGE_POINTS}
+SELECT link, time, prev_price AS old_price, price_dec AS new_price,
+  CAST(prev_price - price_dec AS DOUBLE) / CAST(prev_price AS DOUBLE) * 100.0 AS drop_pct
+FROM kept WHERE price_dec < prev_price
+"""
+
+CURRENT_LISTINGS_STREAM_SQL = CURRENT_LISTINGS_SQL
+LISTING_TRENDS_STREAM_SQL = LISTING_PRICE_TRENDS_SQL
+ESTATE_UNIT_PRICE_STREAM_SQL = ESTATE_UNIT_PRICE_SQL
+DELISTING_STREAM_SQL = DELISTED_LISTINGS_SQL
+
+ROLLING_ESTATE_UNIT_PRICE_SQL = f"""
+WITH {TYPED_OBSERVATIONS},
+fan AS (
+  SELECT v.*, CAST(g.d AS DATE) AS day
+  FROM valid v JOIN generate_series(DATE '2024-03-01', DATE '2024-05-31', INTERVAL 1 DAY) g(d)
+    ON CAST(v.time AS DATE) BETWEEN CAST(g.d AS DATE) - 6 AND CAST(g.d AS DATE)
+  WHERE v.link IS NOT NULL
+),
+newest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY estateName, day, link ORDER BY time DESC, _id) AS rn FROM fan
+  ) WHERE rn = 1
+)
+SELECT estateName, day, count(*) AS listings, {UNIT_PRICE} AS price FROM newest GROUP BY estateName, day
+"""
+
+LISTING_TREND_TABLE_MERGE_SQL = (
+    f"WITH merged_obs AS ({UPSERT_DETAIL_EXPORT_SQL}), "
+    + LISTING_PRICE_TRENDS_SQL.replace("WITH ", "", 1).replace(
+        "docs AS (SELECT DISTINCT * FROM house_detail)", "docs AS (SELECT DISTINCT * FROM merged_obs)"
+    )
+)
+
+LISTING_TREND_BACKFILL_SQL = f"""
+WITH {TYPED_OBSERVATIONS},
+vis AS (
+  SELECT t.*, CAST(g.d AS DATE) AS run_date
+  FROM typed t JOIN generate_series(DATE '2024-03-02', DATE '2024-06-01', INTERVAL 1 DAY) g(d)
+    ON ('0x' || substr(t._id, 1, 8))::BIGINT < epoch(CAST(g.d AS DATE))
+),
+pts AS (
+  SELECT *,
+    last_value(price_dec IGNORE NULLS) OVER (
+      PARTITION BY run_date, link ORDER BY time ASC NULLS FIRST, _id ASC
+      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_price
+  FROM vis
+),
+kept AS (
+  SELECT * FROM pts WHERE price_dec IS NOT NULL AND (prev_price IS NULL OR prev_price = 0 OR price_dec <> prev_price)
+),
+firsts AS (
+  SELECT run_date, link, title FROM (
+    SELECT run_date, link, title,
+      row_number() OVER (PARTITION BY run_date, link ORDER BY time ASC NULLS FIRST, _id) AS rn FROM vis
+  ) WHERE rn = 1
+),
+agg AS (
+  SELECT run_date, link, list({{'date': time, 'price': price}} ORDER BY time ASC NULLS FIRST, _id) AS trend, count(*) AS n
+  FROM kept GROUP BY run_date, link
+)
+SELECT f.run_date, f.title, f.link AS houseLink, CAST(coalesce(a.n, 0) AS INTEGER) AS trendSize,
+  coalesce(a.trend, []) AS trend
+FROM firsts f LEFT JOIN agg a ON f.run_date = a.run_date AND f.link IS NOT DISTINCT FROM a.link
+"""
