@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 from estatelens.functions import parsing as P
 from estatelens.functions.aggregates import unit_price_of_sums
 from estatelens.operators.cleaning import typed_listings, with_area
+from estatelens.operators.estates import estate_snapshot_label
 from estatelens.operators.snapshots import RECENT_HOURS
 from estatelens.operators.trends import flag_price_changes, price_points, summarize_price_changes
 
-DAY_FORMAT = "yyyy-MM-dd"
-
 
 def first_visible_run(_id: str = "_id") -> F.Column:
     """The first run day whose run time (midnight) is after the document's insertion."""
@@ -55,14 +54,10 @@ def daily_estate_points(raw: DataFrame, first_run: str, last_run: str, hours: in
         F.struct((-F.unix_micros("time")).alias("t"), F.col("_id").alias("i")),
     )
     current = fan.groupBy("run", "link").agg(newest.alias("r")).select("run", "r.*")
-    listing_key = F.struct((-F.unix_micros("time")).alias("t"), F.col("link").alias("l"))
     return (
         with_area(current)
         .groupBy("run", "estateName")
-        .agg(
-            F.min_by(F.struct("estateExtId", F.date_format("time", DAY_FORMAT).alias("date")), listing_key).alias("_n"),
-            unit_price_of_sums().alias("price"),
-        )
+        .agg(estate_snapshot_label().alias("_n"), unit_price_of_sums().alias("price"))
         .select("run", "estateName", "_n.estateExtId", "_n.date", "price")
     )
 

@@ -27,6 +27,18 @@ def _newest_listing_key() -> Column:
     return F.struct((-F.unix_micros("time")).alias("t"), F.col("link").alias("l"))
 
 
+def estate_snapshot_label() -> Column:
+    """Aggregate giving an estate's id and point date from its newest current listing.
+
+    The date is that listing's crawl day, not the run day; the lowest link
+    wins a tie on crawl time.
+    """
+    return F.min_by(
+        F.struct("estateExtId", F.date_format("time", DAY_FORMAT).alias("date")),
+        _newest_listing_key(),
+    )
+
+
 def estate_unit_price(current: DataFrame, key: str = "estateName") -> DataFrame:
     """Each estate's yuan per m² over its current listings, as a ratio of sums.
 
@@ -36,29 +48,21 @@ def estate_unit_price(current: DataFrame, key: str = "estateName") -> DataFrame:
     All aggregates combine map-side, so a very large estate is reduced before
     the shuffle.
     """
-    newest = F.min_by(
-        F.struct("estateExtId", F.date_format("time", DAY_FORMAT).alias("date")),
-        _newest_listing_key(),
-    )
     return (
         with_area(current)
         .groupBy(key)
-        .agg(newest.alias("_newest"), unit_price_of_sums().alias("price"))
+        .agg(estate_snapshot_label().alias("_newest"), unit_price_of_sums().alias("price"))
         .select(key, "_newest.estateExtId", "_newest.date", "price")
     )
 
 
 def estate_daily_summary(current: DataFrame) -> DataFrame:
     """Estate points with the number of homes behind them and a price rounded to 1 yuan."""
-    newest = F.min_by(
-        F.struct("estateExtId", F.date_format("time", DAY_FORMAT).alias("date")),
-        _newest_listing_key(),
-    )
     return (
         with_area(current)
         .groupBy("estateName")
         .agg(
-            newest.alias("_newest"),
+            estate_snapshot_label().alias("_newest"),
             unit_price_of_sums().alias("price"),
             F.count(F.lit(1)).alias("homes"),
             F.count(F.when(F.col("area_ok"), F.lit(1))).alias("area_homes"),
@@ -133,20 +137,14 @@ def new_trend_points(points: DataFrame, history: DataFrame) -> DataFrame:
     return points.join(h, cond, "left_anti").select(*POINT_COLUMNS)
 
 
-def merge_estate_trends(history: DataFrame, points: DataFrame) -> DataFrame:
-    """Append each estate's new point to its stored history, first write winning.
+def align_estate_history(history: DataFrame, points: DataFrame) -> DataFrame:
+    """Pair each estate's new point with the stored document that takes it.
 
-    * Names match exactly and null-safely.  Where a name has several
-      documents, the one with the lowest ``_id`` takes the point and the
-      others pass through unchanged.
-    * The point goes at the end of the series unless that document already
-      holds the date (the stored point wins, even with a null price); late
-      points are appended, not sorted in.
-    * A null ``trends`` counts as, and is written as, an empty array.
-    * An estate without a document gets a new one with a null ``_id``.
-
-    Merging the same points again changes nothing, and merging into an empty
-    history returns exactly the points, so the first run needs no special case.
+    A full outer join on the estate name (exact text, null-safe), so estates
+    with only a document or only a point pass through.  Where a name has
+    several documents only the lowest ``_id`` is paired; the others come
+    through unpaired.  History columns are prefixed ``h_``, point columns
+    ``p_``; ``h_trends`` is never null.
     """
     first_doc = F.row_number().over(Window.partitionBy("estateName").orderBy(F.col("_id").asc_nulls_last()))
     h = history.select(
@@ -161,7 +159,25 @@ def merge_estate_trends(history: DataFrame, points: DataFrame) -> DataFrame:
         F.col("estateExtId").alias("p_ext"),
         F.struct(F.col("date"), F.col("price").cast("double").alias("price")).alias("p_point"),
     )
-    joined = h.join(p, h["h_name"].eqNullSafe(p["p_name"]) & h["h_target"], "full_outer")
+    return h.join(p, h["h_name"].eqNullSafe(p["p_name"]) & h["h_target"], "full_outer")
+
+
+def merge_estate_trends(history: DataFrame, points: DataFrame) -> DataFrame:
+    """Append each estate's new point to its stored history, first write winning.
+
+    * Names match exactly and null-safely.  Where a name has several
+      documents, the one with the lowest ``_id`` takes the point and the
+      others pass through unchanged.
+    * The point goes at the end of the series unless that document already
+      holds the date (the stored point wins, even with a null price); late
+      points are appended, not sorted in.
+    * A null ``trends`` counts as, and is written as, an empty array.
+    * An estate without a document gets a new one with a null ``_id``.
+
+    Merging the same points again changes nothing, and merging into an empty
+    history returns exactly the points, so the first run needs no special case.
+    """
+    joined = align_estate_history(history, points)
     has_doc = F.col("h_target").isNotNull()
     has_point = F.col("p_point").isNotNull()
     appended = F.when(

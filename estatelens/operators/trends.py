@@ -101,6 +101,11 @@ def price_points(raw: DataFrame) -> DataFrame:
     ).withColumn("_day", crawl_day())
 
 
+def filter_priced(points: DataFrame) -> DataFrame:
+    """Price points whose price parsed; inside the change rule this is a flag, not a filter."""
+    return points.where(F.col("price").isNotNull())
+
+
 def flag_price_changes(points: DataFrame, key: str | list[str] = "link") -> DataFrame:
     """Remove copies and add ``prev_price`` and ``keep`` to price points.
 
