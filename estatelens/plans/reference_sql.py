@@ -790,3 +790,48 @@ SELECT f.run_date, f.title, f.link AS houseLink, CAST(coalesce(a.n, 0) AS INTEGE
   coalesce(a.trend, []) AS trend
 FROM firsts f LEFT JOIN agg a ON f.run_date = a.run_date AND f.link IS NOT DISTINCT FROM a.link
 """
+
+ESTATE_TREND_BACKFILL_SQL = f"""
+WITH {TYPED_OBSERVATIONS},
+runs AS (SELECT CAST(d AS DATE) AS run FROM generate_series(DATE '2024-03-02', DATE '2024-06-01', INTERVAL 1 DAY) g(d)),
+cand AS (
+  SELECT v.*, r.run FROM valid v JOIN runs r
+    ON v.title IS NOT NULL
+   AND ('0x' || substr(v._id, 1, 8))::BIGINT < epoch(r.run)
+   AND v.time > CAST(r.run AS TIMESTAMP) - INTERVAL 72 HOUR
+   AND v.time < CAST(r.run AS TIMESTAMP) + INTERVAL 72 HOUR
+),
+cur AS (
+  SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY run, link ORDER BY time DESC, _id) AS rn FROM cand)
+  WHERE rn = 1
+),
+newest AS (
+  SELECT run, estateName, estateExtId, strftime(time, '%Y-%m-%d') AS date FROM (
+    SELECT *, row_number() OVER (PARTITION BY run, estateName ORDER BY time DESC, link ASC NULLS FIRST) AS rn FROM cur
+  ) WHERE rn = 1
+),
+agg AS (SELECT run, estateName, {UNIT_PRICE} AS price FROM cur GROUP BY run, estateName),
+points AS (
+  SELECT a.run, a.estateName, n.estateExtId, n.date, a.price
+  FROM agg a JOIN newest n ON a.run = n.run AND a.estateName IS NOT DISTINCT FROM n.estateName
+),
+first_per_date AS (
+  SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY estateName, date ORDER BY run) AS rn FROM points)
+  WHERE rn = 1
+),
+h AS (SELECT *, row_number() OVER (PARTITION BY estateName ORDER BY _id) AS k FROM estate_trend),
+fresh AS (
+  SELECT f.* FROM first_per_date f LEFT JOIN h t ON t.k = 1 AND f.estateName IS NOT DISTINCT FROM t.estateName
+  WHERE t._id IS NULL OR NOT list_contains(list_transform(coalesce(t.trends, []), lambda x: x.date), f.date)
+),
+seq AS (
+  SELECT estateName, list({{'date': date, 'price': price}} ORDER BY run) AS pts, arg_min_null(estateExtId, run) AS ext
+  FROM fresh GROUP BY estateName
+)
+SELECT h._id, h.estateName, h.estateExtId,
+  CASE WHEN h.k = 1 THEN list_concat(coalesce(h.trends, []), coalesce(s.pts, [])) ELSE coalesce(h.trends, []) END AS trends
+FROM h LEFT JOIN seq s ON h.k = 1 AND h.estateName IS NOT DISTINCT FROM s.estateName
+UNION ALL
+SELECT NULL, s.estateName, s.ext, s.pts FROM seq s
+WHERE NOT EXISTS (SELECT 1 FROM estate_trend e WHERE e.estateName IS NOT DISTINCT FROM s.estateName)
+"""
