@@ -39,10 +39,14 @@ def dedupe_observations(raw: DataFrame) -> DataFrame:
     return kept.select("_k._id", *CRAWL_IDENTITY, *[F.col("_k")[c].alias(c) for c in others]).select(*raw.columns)
 
 
-def dedupe_counts(raw: DataFrame) -> dict[str, int]:
-    """How many rows each de-duplication rule removed, for the job's report."""
+def dedupe_counts(raw: DataFrame, cleaned: DataFrame) -> dict[str, int]:
+    """How many rows each de-duplication rule removed, for the job's report.
+
+    ``cleaned`` is the written result, so its count comes from the stored
+    table rather than from running the de-duplication again.
+    """
     totals = raw.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("_id").alias("ids")).first()
-    kept = dedupe_observations(raw).count()
+    kept = cleaned.count()
     return {
         "redelivered_copies": totals["rows"] - totals["ids"],
         "duplicate_crawls": totals["ids"] - kept,

@@ -256,11 +256,11 @@ def duplicate_crawls(spark: SparkSession, folder: str) -> DataFrame:
 def dedupe_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Write the cleaned observations and read them back; the removal counts are logged."""
     raw = house_detail(spark, folder)
-    counts = quality.dedupe_counts(raw)
     table = VersionedTable(spark, work_location(spark, "house_detail_clean"))
     version = table.write(quality.dedupe_observations(raw), "dedupe")
-    jobs.log.info("dedupe removed %s", counts)
-    return table.read_version(version, schemas.HOUSE_DETAIL)
+    cleaned = table.read_version(version, schemas.HOUSE_DETAIL)
+    jobs.log.info("dedupe removed %s", quality.dedupe_counts(raw, cleaned))
+    return cleaned
 
 
 def orphan_listings(spark: SparkSession, folder: str) -> DataFrame:
