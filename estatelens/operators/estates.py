@@ -18,7 +18,6 @@ from estatelens.operators.cleaning import with_area
 
 DAY_FORMAT = "yyyy-MM-dd"
 DAY_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
-HISTORY_COLUMNS = ["_id", "estateName", "estateExtId", "trends"]
 POINT_COLUMNS = ["estateName", "estateExtId", "date", "price"]
 
 

@@ -8,16 +8,6 @@ from pyspark.sql import SparkSession
 
 from estatelens.sources.storage import join_path, unique_name
 
-# Settings every job relies on: ANSI typing with try_* parsers, UTC crawl
-# times, adaptive execution for skewed listings and estates.
-RECOMMENDED_CONF = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-}
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
