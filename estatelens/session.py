@@ -1,4 +1,4 @@
-"""Session settings and the shared folder where jobs keep their tables."""
+"""The shared folder where jobs keep the tables they write."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from estatelens.sources.storage import join_path, unique_name
 
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
