@@ -707,21 +707,31 @@ SELECT * FROM stored s WHERE NOT EXISTS (SELECT 1 FROM inc WHERE inc._id = s._id
 """
 
 CRAWL_VOLUME_STREAM_SQL = rf"""
-WITH i AS ({INGEST_DETAIL_EXPORT_SQL}),
+WITH l AS (SELECT *, CASE WHEN json_valid(value) THEN value END AS j FROM detail_export),
+d AS (
+  SELECT json_extract_string(j, '$._id."$oid"') AS _id,
+    CASE WHEN json_type(j, '$.city') = 'VARCHAR' THEN json_extract_string(j, '$.city') END AS city,
+    CASE WHEN json_type(j, '$.link') = 'VARCHAR' THEN json_extract_string(j, '$.link') END AS link,
+    CASE WHEN json_type(j, '$.gmtCreated') = 'VARCHAR'
+              AND regexp_full_match(json_extract_string(j, '$.gmtCreated'), '\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}}')
+         THEN try_strptime(json_extract_string(j, '$.gmtCreated'), '%Y-%m-%d %H:%M:%S')
+         WHEN json_type(j, '$.gmtCreated."$date"') = 'VARCHAR'
+              AND regexp_full_match(json_extract_string(j, '$.gmtCreated."$date"'),
+                                    '\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}(\.\d{{1,9}})?Z')
+         THEN try_cast(replace(replace(json_extract_string(j, '$.gmtCreated."$date"'), 'T', ' '), 'Z', '') AS TIMESTAMP)
+         WHEN json_type(j, '$.gmtCreated."$date"."$numberLong"') = 'VARCHAR'
+         THEN make_timestamp(CAST(json_extract_string(j, '$.gmtCreated."$date"."$numberLong"') AS BIGINT) * 1000)
+    END AS time,
+    fileName, lineNo, receivedAt
+  FROM l WHERE json_type(j) = 'OBJECT' AND json_type(j, '$._id."$oid"') = 'VARCHAR'
+),
 f AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY _id ORDER BY receivedAt, fileName, lineNo) AS rn FROM i
+    SELECT *, row_number() OVER (PARTITION BY _id ORDER BY receivedAt, fileName, lineNo) AS rn FROM d WHERE time IS NOT NULL
   ) WHERE rn = 1
-),
-t AS (
-  SELECT *, CASE WHEN regexp_full_match(gmtCreated, '\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}}')
-                 THEN try_strptime(gmtCreated, '%Y-%m-%d %H:%M:%S')
-                 WHEN regexp_full_match(gmtCreated, '\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}(\.\d{{1,9}})?Z')
-                 THEN try_cast(replace(replace(gmtCreated, 'T', ' '), 'Z', '') AS TIMESTAMP) END AS time
-  FROM f
 )
 SELECT city, date_trunc('hour', time) AS hour, count(*) AS n, count(DISTINCT link) AS listings
-FROM t WHERE time IS NOT NULL GROUP BY 1, 2
+FROM f GROUP BY 1, 2
 """
 
 PRICE_DROP_ALERTS_STREAM_SQL = f"""
