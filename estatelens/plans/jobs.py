@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from estatelens import schemas
 from estatelens.operators import estates, snapshots, trends
 from estatelens.operators.cleaning import listing_rejects
-from estatelens.sources.storage import VersionedTable, join_path, write_snapshot
+from estatelens.sources.storage import VersionedParts, VersionedTable, join_path, write_snapshot
 
 log = logging.getLogger(__name__)
 
@@ -221,14 +221,14 @@ def run_estate_trend_backfill(
 
     The points of all daily runs are computed in one pass and written once
     (``points``); each run day's history is the starting history merged with
-    the points of the runs up to that day.  Histories are written per day in
-    chunks of ``chunk_days`` (``history/run_date=<day>``); a restarted
-    backfill reuses the points and skips the days already written.
+    the points of the runs up to that day.  Histories of ``chunk_days``
+    days are written as one complete part (``history/chunk=<first>_<last>``,
+    partitioned by ``run_date``); a restarted backfill reuses the points and
+    skips the days already written.
     """
     from pyspark.sql import functions as F
 
     from estatelens.operators import backfill
-    from estatelens.sources.storage import list_children
 
     pts_table = VersionedTable(spark, join_path(location, "points"))
     done = pts_table.find("daily")
@@ -239,15 +239,29 @@ def run_estate_trend_backfill(
     if start.find("start") is None:
         start.write(history, "start")
     base = start.read_version(start.find("start"), schemas.ESTATE_TREND)
-    out = join_path(location, "history")
-    written = {n.split("=", 1)[1] for n in list_children(spark, out) if n.startswith("run_date=")}
+    out = VersionedParts(spark, join_path(location, "history"), "chunk")
+    written = _days_done(out)
     for chunk in _chunks([d for d in run_days(first_run, last_run) if d not in written], chunk_days):
         days = F.array(*[F.lit(d).cast("date") for d in chunk])
         pts = points.withColumn("run_date", F.explode(F.filter(days, lambda d: F.col("run") <= d)))
         hist = base.withColumn("run_date", F.explode(days))
         merged = estates.merge_point_sequences(hist, pts, keys=["run_date"])
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(out)
-    return spark.read.schema(schemas.ESTATE_TREND).parquet(join_path(out, f"run_date={last_run}"))
+        out.write(merged, _chunk_key(chunk), partition_by=["run_date"])
+    last = out.read().where(F.col("run_date") == F.lit(last_run).cast("date"))
+    return last.select(*[f.name for f in schemas.ESTATE_TREND.fields])
+
+
+def _chunk_key(days: list[str]) -> str:
+    return f"{days[0]}_{days[-1]}"
+
+
+def _days_done(parts: VersionedParts) -> set[str]:
+    """Run days covered by the complete chunks of a backfill."""
+    done = set()
+    for key in parts.complete():
+        first, last = key.split("_")
+        done.update(run_days(first, last))
+    return done
 
 
 def run_listing_trend_backfill(
@@ -261,19 +275,16 @@ def run_listing_trend_backfill(
     """Write the dated listing-trend snapshot of every past run day.
 
     Days are processed in chunks of ``chunk_days``; each chunk is one job
-    whose day folders replace only themselves, so a stopped backfill resumes
-    with the first missing day.
+    that writes one complete part holding its days, so a stopped backfill
+    resumes with the first missing day and nothing is ever deleted.
     """
+    from pyspark.sql import functions as F
+
     from estatelens.operators import backfill
-    from estatelens.sources.storage import list_children
 
-    written = {n.split("=", 1)[1] for n in list_children(spark, location) if n.startswith("run_date=")}
+    parts = VersionedParts(spark, location, "chunk")
+    written = _days_done(parts)
     for chunk in _chunks([d for d in run_days(first_run, last_run) if d not in written], chunk_days):
-        snap = backfill.listing_trend_snapshots(raw, chunk)
-        snap.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(
-            location
-        )
-    from pyspark.sql import functions as F
-
-    df = spark.read.parquet(location)
+        parts.write(backfill.listing_trend_snapshots(raw, chunk), _chunk_key(chunk), partition_by=["run_date"])
+    df = parts.read()
     return df.select(F.col("run_date").cast("date"), "title", "houseLink", "trendSize", "trend")

@@ -163,7 +163,7 @@ class VersionedTable:
         except Exception as exc:
             raise HistoryReadError(f"cannot read stored table at {self.location}") from exc
 
-    def write(self, df: DataFrame, tag: str | None = None) -> Version:
+    def write(self, df: DataFrame, tag: str | None = None, partition_by: list[str] | None = None) -> Version:
         """Write ``df`` as the next version and return it once committed."""
         latest = self.latest()
         existing = [
@@ -173,20 +173,91 @@ class VersionedTable:
         ]
         number = max(existing + ([latest.number] if latest else []) + [0]) + 1
         name = f"version={number:08d}" + (f"-{tag}" if tag else "")
-        df.write.mode("errorifexists").format(self.fmt).save(join_path(self.location, name))
+        writer = df.write.mode("errorifexists").format(self.fmt)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.save(join_path(self.location, name))
         return Version(number, tag, name)
 
+    def path_of(self, version: Version) -> str:
+        return join_path(self.location, version.name)
+
+
+class VersionedParts:
+    """A table made of named parts (one per day, per batch, ...), each versioned.
+
+    ``location/<key>=<value>/version=<n>/`` holds the versions of one part.
+    Rewriting a part adds a version; nothing is ever deleted, and readers
+    take the newest complete version of every part, so a part is replaced as
+    a whole (also by an empty result) without touching the others.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, key: str, fmt: str = "parquet"):
+        self.spark = spark
+        self.location = location.rstrip("/")
+        self.key = key
+        self.fmt = fmt
+
+    def part(self, value: str) -> VersionedTable:
+        return VersionedTable(self.spark, join_path(self.location, f"{self.key}={value}"), self.fmt)
+
+    def complete(self) -> dict[str, str]:
+        """Part value -> path of its newest complete version."""
+        out = {}
+        prefix = f"{self.key}="
+        for name in list_children(self.spark, self.location):
+            if name.startswith(prefix):
+                table = VersionedTable(self.spark, join_path(self.location, name), self.fmt)
+                latest = table.latest()
+                if latest is not None:
+                    out[name[len(prefix):]] = table.path_of(latest)
+        return out
+
+    def write(self, df: DataFrame, value: str, tag: str | None = None, partition_by: list[str] | None = None) -> str:
+        """Write one part as its next version; returns the version's path."""
+        table = self.part(value)
+        return table.path_of(table.write(df, tag, partition_by))
+
+    def write_once(self, df: DataFrame, value: str, partition_by: list[str] | None = None) -> None:
+        """Write a part unless a complete version of it exists (idempotent replays)."""
+        if self.part(value).latest() is None:
+            self.write(df, value, partition_by=partition_by)
+
+    def read(self, schema: T.StructType | None = None) -> DataFrame:
+        """All parts' newest complete versions, with the part value as column ``key``.
+
+        The versions are read with the table folder as base path, so the part
+        value and any partition folders inside a version (``partition_by``)
+        are discovered as columns.  With no complete part the result is empty
+        (``schema`` needed).
+        """
+        from pyspark.sql import functions as F
+
+        done = self.complete()
+        if not done:
+            if schema is None:
+                raise FileNotFoundError(f"no complete part under {self.location}")
+            return empty_frame(self.spark, schema).withColumn(self.key, F.lit(None).cast("string"))
+        df = self.spark.read.format(self.fmt).option("basePath", self.location).load(list(done.values()))
+        return df.drop("version").withColumn(self.key, F.col(self.key).cast("string"))
+
 
 def write_snapshot(df: DataFrame, location: str, run_date: str, fmt: str = "parquet") -> str:
     """Replace the ``run_date`` snapshot of a dated table, leaving other days alone.
 
-    The day's folder is overwritten directly, so an empty result also replaces
-    what an earlier run wrote for that day.  Readers load ``location`` and get
-    ``run_date`` back through partition discovery.
+    The day gets a new complete version, so an empty result also replaces
+    what an earlier run wrote for that day; nothing is deleted.  Returns the
+    path of the written version.
     """
-    target = join_path(location, f"run_date={run_date}")
-    df.write.mode("overwrite").format(fmt).save(target)
-    return target
+    return VersionedParts(df.sparkSession, location, "run_date", fmt).write(df, run_date)
+
+
+def read_snapshots(spark: SparkSession, location: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+    """Every day's current snapshot, with ``run_date`` as a date column."""
+    from pyspark.sql import functions as F
+
+    df = VersionedParts(spark, location, "run_date", fmt).read(schema)
+    return df.withColumn("run_date", F.col("run_date").cast("date"))
 
 
 def append_rows(df: DataFrame, location: str, fmt: str = "parquet") -> None:

@@ -13,7 +13,7 @@ from estatelens.functions import parsing as P
 from estatelens.operators import backfill, estates, snapshots, trends
 from estatelens.plans import jobs
 from estatelens.plans import queries as q
-from estatelens.sources.storage import HistoryReadError, VersionedTable, join_path, write_snapshot
+from estatelens.sources.storage import HistoryReadError, VersionedTable, join_path, read_snapshots, write_snapshot
 from tests.conftest import rows_of_spark
 
 
@@ -50,7 +50,8 @@ def test_snapshot_rerun_replaces_only_its_day(spark, small_dir):
     write_snapshot(df, loc, "2024-05-31")
     write_snapshot(df, loc, "2024-06-01")
     write_snapshot(df.limit(0), loc, "2024-06-01")
-    counts = {r["run_date"].isoformat(): r["count"] for r in spark.read.parquet(loc).groupBy("run_date").count().collect()}
+    stored = read_snapshots(spark, loc, schemas.LISTING_TRENDS)
+    counts = {r["run_date"].isoformat(): r["count"] for r in stored.groupBy("run_date").count().collect()}
     assert counts == {"2024-05-31": df.count()}
 
 
