@@ -18,15 +18,12 @@ from estatelens.functions.aggregates import unit_price_of_sums
 from estatelens.functions.quantiles import exact_lower_quantiles
 from estatelens.functions.parsing import PRICE_UNIT_YUAN, as_timestamp
 from estatelens.operators.cleaning import with_area
+from estatelens.operators.estates import newest_listing_order
 
 # Headline tokens are separated by runs of ASCII white space or the full-width space.
 TOKEN_SPLIT = r"[\s\u3000]+"
 
 
-def _newest_listing_key():
-    return F.struct((-F.unix_micros("time")).alias("t"), F.col("link").alias("l"))
-
-
 def listing_unit_price() -> F.Column:
     """Yuan per m² of one listing; only meaningful where ``area_m2 > 0``."""
     return F.col("price").cast("double") * F.lit(float(PRICE_UNIT_YUAN)) / F.col("area_m2").cast("double")
@@ -66,7 +63,7 @@ def estate_price_ranking_by_city(current: DataFrame, k: int = 10) -> DataFrame:
     per_estate = (
         with_area(current)
         .groupBy("estateName")
-        .agg(F.min_by("city", _newest_listing_key()).alias("city"), unit_price_of_sums().alias("price"))
+        .agg(F.min_by("city", newest_listing_order()).alias("city"), unit_price_of_sums().alias("price"))
         .where(F.col("price").isNotNull())
     )
     rank = F.row_number().over(Window.partitionBy("city").orderBy(F.col("price").desc(), F.col("estateName").asc()))

@@ -21,7 +21,7 @@ DAY_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 POINT_COLUMNS = ["estateName", "estateExtId", "date", "price"]
 
 
-def _newest_listing_key() -> Column:
+def newest_listing_order() -> Column:
     """Orders listings newest first, the lowest link winning a tie."""
     return F.struct((-F.unix_micros("time")).alias("t"), F.col("link").alias("l"))
 
@@ -34,7 +34,7 @@ def estate_snapshot_label() -> Column:
     """
     return F.min_by(
         F.struct("estateExtId", F.date_format("time", DAY_FORMAT).alias("date")),
-        _newest_listing_key(),
+        newest_listing_order(),
     )
 
 
