@@ -19,6 +19,7 @@ from estatelens.functions.quantiles import exact_lower_quantiles
 from estatelens.functions.parsing import PRICE_UNIT_YUAN, as_timestamp
 from estatelens.operators.cleaning import with_area
 from estatelens.operators.estates import newest_listing_order
+from estatelens.session import cut_lineage
 
 # Headline tokens are separated by runs of ASCII white space or the full-width space.
 TOKEN_SPLIT = r"[\s\u3000]+"
@@ -136,13 +137,17 @@ def price_outliers(current: DataFrame, min_listings: int = 5, threshold: float =
     ``|u - m| > threshold * mad``.  Both medians are exact distributed order
     statistics; the per-estate results are one row per estate, joined back.
     """
-    u = with_area(current).where(F.col("area_m2") > 0).withColumn("u", listing_unit_price())
+    u = cut_lineage(
+        with_area(current).where(F.col("area_m2") > 0).select("link", "estateName", listing_unit_price().alias("u"))
+    )
     med = (
         exact_lower_quantiles(u, ["estateName"], "u", {"median_u": 0.5})
         .where(F.col("n") >= min_listings)
         .select(F.col("estateName").alias("_e"), "median_u")
     )
-    dev = u.join(med, u["estateName"].eqNullSafe(med["_e"])).withColumn("_dev", F.abs(F.col("u") - F.col("median_u")))
+    dev = cut_lineage(
+        u.join(med, u["estateName"].eqNullSafe(med["_e"])).withColumn("_dev", F.abs(F.col("u") - F.col("median_u")))
+    )
     mad = exact_lower_quantiles(dev, ["estateName"], "_dev", {"mad": 0.5}).select(F.col("estateName").alias("_m"), "mad")
     return (
         dev.join(mad, dev["estateName"].eqNullSafe(mad["_m"]))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatelens.functions.quantiles import exact_lower_quantiles
+from estatelens.session import cut_lineage
 from estatelens.functions.parsing import as_timestamp
 from estatelens.operators.trends import ORDER, crawl_day
 
@@ -127,9 +128,11 @@ def days_on_market_by_estate(listings: DataFrame) -> DataFrame:
     exact distributed order statistic, so a large estate is never sorted in
     one task.
     """
-    per_link = listing_lifetimes(listings).select(
-        F.col("_last.estateName").alias("estateName"),
-        (_hours_between("last_seen", "first_seen") / F.lit(24.0)).alias("days"),
+    per_link = cut_lineage(
+        listing_lifetimes(listings).select(
+            F.col("_last.estateName").alias("estateName"),
+            (_hours_between("last_seen", "first_seen") / F.lit(24.0)).alias("days"),
+        )
     )
     stats = per_link.groupBy("estateName").agg(
         F.count(F.lit(1)).alias("listings"), F.avg("days").alias("mean_days"), F.max("days").alias("max_days")

@@ -17,7 +17,7 @@ from estatelens import schemas
 from estatelens.functions import parsing as P
 from estatelens.operators import analytics, cleaning, estates, market, quality, snapshots, trends
 from estatelens.plans import jobs
-from estatelens.session import work_location
+from estatelens.session import cut_lineage, work_location
 from estatelens.sources.storage import VersionedTable
 from estatelens.sources.tables import (
     read_detail_export,
@@ -135,7 +135,7 @@ def new_trend_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_estate_trends(spark: SparkSession, folder: str) -> DataFrame:
     """The day's points merged into the stored history and into an empty one."""
-    points = estates.estate_unit_price(current(spark, folder))
+    points = cut_lineage(estates.estate_unit_price(current(spark, folder)))
     stored = estates.merge_estate_trends(estate_trend(spark, folder), points)
     empty = estates.merge_estate_trends(spark.createDataFrame([], schemas.ESTATE_TREND), points)
     return stored.select(F.lit("stored").alias("history"), "*").unionByName(
@@ -391,8 +391,8 @@ def time_to_delist_model(spark: SparkSession, folder: str) -> DataFrame:
     from estatelens.operators import models
 
     raw = house_detail(spark, folder)
-    spans = market.listing_market_spans(cleaning.typed_listings(raw))
-    return models.time_to_delist(spans, snapshots.current_rows(raw, AS_OF), AS_OF)
+    spans = cut_lineage(market.listing_market_spans(cleaning.typed_listings(raw)))
+    return models.time_to_delist(spans, cut_lineage(snapshots.current_rows(raw, AS_OF)), AS_OF)
 
 
 def duplicate_homes_across_links(spark: SparkSession, folder: str) -> DataFrame:

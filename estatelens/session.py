@@ -33,3 +33,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_location(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder for one run's tables."""
     return join_path(checkpoint_root(spark), "estatelens", unique_name(name))
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and continue from there.
+
+    Used where one intermediate result feeds several later steps: without it
+    Spark would plan (and run) the whole upstream pipeline once per use.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
