@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from estatelens.functions.parsing import strip_space
 from estatelens.operators.cleaning import distinct_documents
+from estatelens.session import cut_lineage
 
 LEADING_SPACE = r"(?U)^\s+"
 
@@ -30,10 +31,12 @@ def estate_for_untagged_listings(raw: DataFrame) -> DataFrame:
     per estate name.  The longest match wins; titles without a match keep a
     null.  The comparison is exact and case-sensitive.
     """
-    names = known_estate_names(raw)
+    names = cut_lineage(known_estate_names(raw))
     longest = names.agg(F.max(F.length("name")).alias("m")).first()["m"] or 0
-    docs = distinct_documents(
-        raw.where(F.col("estateName").isNull() & F.col("title").isNotNull()).select("_id", "link", "title")
+    docs = cut_lineage(
+        distinct_documents(
+            raw.where(F.col("estateName").isNull() & F.col("title").isNotNull()).select("_id", "link", "title")
+        )
     )
     text = F.regexp_replace(F.col("title"), LEADING_SPACE, "")
     prefixes = docs.select(
@@ -86,10 +89,12 @@ def similar_listings(
 
     from estatelens.operators.cleaning import with_area
 
-    rows = with_area(current.where(F.col("link").isNotNull())).withColumn("tokens", listing_fingerprint(current))
+    rows = cut_lineage(
+        with_area(current.where(F.col("link").isNotNull())).select("link", listing_fingerprint(current).alias("tokens"))
+    )
     prints = rows.groupBy("tokens").agg(F.min("link").alias("rep"), F.count(F.lit(1)).alias("same_fingerprint"))
     tf = HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 18, binary=True)
-    vectors = tf.transform(prints)
+    vectors = cut_lineage(tf.transform(prints))
     model = MinHashLSH(inputCol="features", outputCol="hashes", numHashTables=hash_tables, seed=seed).fit(vectors)
     pairs = model.approxSimilarityJoin(vectors, vectors, max_distance, distCol="distance").select(
         F.col("datasetA.rep").alias("rep"),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from estatelens.functions.parsing import PRICE_UNIT_YUAN
 from estatelens.operators.cleaning import with_area
+from estatelens.session import cut_lineage
 
 # Pseudo-count of listings that pulls a sparse group's estimate towards its parent.
 SHRINKAGE = 0.5
@@ -45,6 +46,8 @@ def fit_price_model(train: DataFrame) -> dict:
         (F.col("price").cast("double") * F.lit(float(PRICE_UNIT_YUAN))).alias("price_yuan"),
         F.col("area_m2").cast("double").alias("area_m2"),
     )
+    # One row per training listing, read by four aggregates below.
+    rows = cut_lineage(rows)
     return {
         "all": _overall(rows),
         "city": _level(rows, ["city"], "city"),
@@ -154,8 +157,10 @@ def time_to_delist(spans: DataFrame, current: DataFrame, as_of: str, min_spans:
     done = spans.where(F.col("end_time") <= t0 - F.make_dt_interval(hours=F.lit(72)))
     days = (F.unix_micros("end_time") - F.unix_micros("start_time")).cast("double") / F.lit(86400e6)
     place = current.select(F.col("link").alias("_l"), "estateName", "city")
-    past = done.join(place, done["link"] == place["_l"], "left").select(
-        "estateName", "city", F.floor(days).cast("int").alias("bin")
+    past = cut_lineage(
+        done.join(place, done["link"] == place["_l"], "left").select(
+            "estateName", "city", F.floor(days).cast("int").alias("bin")
+        )
     )
     open_spans = spans.groupBy("link").agg(F.max_by("start_time", "span_no").alias("span_start"))
     cur = current.join(open_spans.withColumnRenamed("link", "_s"), F.col("link") == F.col("_s"), "left")
@@ -257,6 +262,7 @@ def price_cut_classifier(
         F.sum("cuts").over(w.rangeBetween(Window.unboundedPreceding, 0)).alias("_prior"),
         F.min("day").over(w.rangeBetween(Window.unboundedPreceding, 0)).alias("_first"),
     )
+    feats = cut_lineage(feats)
     last_labelled = F.date_sub(F.to_date(t0), horizon_days + 1)
     train = feats.where(F.col("crawled") & (F.col("day") <= last_labelled)).select(
         "estateName",
@@ -264,6 +270,7 @@ def price_cut_classifier(
         (F.col("_prior") > 0).alias("cut_before"),
         (F.coalesce("_future", F.lit(0)) > 0).cast("double").alias("label"),
     )
+    train = cut_lineage(train)
     base = train.agg(F.avg("label")).first()[0] or 0.0
     k = F.lit(PRIOR_PSEUDO_COUNT)
     level1 = train.groupBy("age", "cut_before").agg(F.sum("label").alias("p1"), F.count(F.lit(1)).alias("n1"))
