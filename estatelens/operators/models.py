@@ -139,12 +139,15 @@ def estate_price_forecast(history: DataFrame, weeks: int = 4, min_points: int =
 # ---------------------------------------------------------------- time to delisting
 
 
-def time_to_delist(spans: DataFrame, current: DataFrame, as_of: str, min_spans: int = 5) -> DataFrame:
+def time_to_delist(
+    spans: DataFrame, current: DataFrame, places: DataFrame, as_of: str, min_spans: int = 5
+) -> DataFrame:
     """Expected remaining days on the market for each current listing.
 
     Completed spans (ended 72 hours or more before ``as_of``) of past
     listings give a histogram of on-market durations in whole days, per
-    estate and per city (a partial aggregate with at most one row per day of
+    estate and per city (``places`` gives each link's estate and city, from
+    its newest valid row) (a partial aggregate with at most one row per day of
     history per group).  For a listing already on the market for ``age``
     days, the estimate is the median duration among past spans that lasted
     at least as long (a conditional median at day resolution, taken at the
@@ -156,7 +159,7 @@ def time_to_delist(spans: DataFrame, current: DataFrame, as_of: str, min_spans:
     t0 = as_timestamp(as_of)
     done = spans.where(F.col("end_time") <= t0 - F.make_dt_interval(hours=F.lit(72)))
     days = (F.unix_micros("end_time") - F.unix_micros("start_time")).cast("double") / F.lit(86400e6)
-    place = current.select(F.col("link").alias("_l"), "estateName", "city")
+    place = places.select(F.col("link").alias("_l"), "estateName", "city")
     past = cut_lineage(
         done.join(place, done["link"] == place["_l"], "left").select(
             "estateName", "city", F.floor(days).cast("int").alias("bin")

@@ -391,8 +391,10 @@ def time_to_delist_model(spark: SparkSession, folder: str) -> DataFrame:
     from estatelens.operators import models
 
     raw = house_detail(spark, folder)
-    spans = cut_lineage(market.listing_market_spans(cleaning.typed_listings(raw)))
-    return models.time_to_delist(spans, cut_lineage(snapshots.current_rows(raw, AS_OF)), AS_OF)
+    typed = cleaning.typed_listings(raw)
+    spans = cut_lineage(market.listing_market_spans(typed))
+    places = market.listing_lifetimes(typed).select("link", "_last.estateName", "_last.city")
+    return models.time_to_delist(spans, cut_lineage(snapshots.current_rows(raw, AS_OF)), places, AS_OF)
 
 
 def duplicate_homes_across_links(spark: SparkSession, folder: str) -> DataFrame:

@@ -184,3 +184,45 @@ def test_exact_quantiles_with_a_dominant_group_and_repeated_values(spark):
         assert got[g]["n"] == len(s)
         for name, q_ in qs.items():
             assert got[g][name] == s[max(1, math.ceil(q_ * len(s))) - 1], (g, name)
+
+
+def test_time_to_delist_matches_a_direct_computation(spark, odd_dir):
+    import datetime as dt
+
+    raw = q.house_detail(spark, odd_dir)
+    as_of = snapshots.DEFAULT_AS_OF
+    typed = cleaning.typed_listings(raw)
+    spans = market.listing_market_spans(typed)
+    current = snapshots.current_rows(raw, as_of)
+    places = market.listing_lifetimes(typed).select("link", "_last.estateName", "_last.city")
+    got = {r["link"]: r for r in models.time_to_delist(spans, current, places, as_of).collect()}
+
+    t0 = dt.datetime(2024, 6, 1)
+    cur = {r["link"]: r for r in current.collect()}
+    # Each link's place: estate and city of its newest valid row (lowest _id on a tie).
+    newest = {}
+    for r in typed.where(F.col("link").isNotNull()).collect():
+        k = (-r["time"].timestamp(), r["_id"])
+        if r["link"] not in newest or k < newest[r["link"]][0]:
+            newest[r["link"]] = (k, r["estateName"], r["city"])
+    span_rows = spans.collect()
+    hist = {}
+    for s in span_rows:
+        if s["end_time"] <= t0 - dt.timedelta(hours=72):
+            key = newest[s["link"]][1:]
+            days = int((s["end_time"] - s["start_time"]).total_seconds() // 86400)
+            hist.setdefault(("e", key[0]), []).append(days)
+            hist.setdefault(("c", key[1]), []).append(days)
+    starts = {}
+    for s in span_rows:
+        if s["link"] not in starts or s["span_no"] > starts[s["link"]][0]:
+            starts[s["link"]] = (s["span_no"], s["start_time"])
+    for link, r in cur.items():
+        if link is None:
+            continue
+        age = (t0 - (starts.get(link, (0, r["time"]))[1])).total_seconds() / 86400
+        pools = [sorted(d for d in hist.get(("e", r["estateName"]), []) if d >= math.floor(age)),
+                 sorted(d for d in hist.get(("c", r["city"]), []) if d >= math.floor(age))]
+        pool = pools[0] if len(pools[0]) >= 5 else pools[1]
+        want = pool[math.ceil(len(pool) / 2) - 1] + 0.5 if pool else None
+        assert got[link]["expected_total_days"] == want, link
