@@ -845,3 +845,28 @@ UNION ALL
 SELECT NULL, s.estateName, s.ext, s.pts FROM seq s
 WHERE NOT EXISTS (SELECT 1 FROM estate_trend e WHERE e.estateName IS NOT DISTINCT FROM s.estateName)
 """
+
+DUPLICATE_HOMES_ACROSS_LINKS_SQL = rf"""
+WITH {TYPED_OBSERVATIONS},
+latest AS (
+  SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY link ORDER BY time DESC, _id) AS rn FROM valid)
+  WHERE rn = 1
+),
+r AS (
+  SELECT regexp_replace(estateName, '^[\s\x{{3000}}]+|[\s\x{{3000}}]+$', '', 'g') AS estate, houseType, floor,
+    CAST(area_m2 AS DECIMAL(18,2)) AS area_m2, link, price_dec,
+    list_distinct(list_filter(regexp_split_to_array(lower(coalesce(title, '')), '[\s\x{{3000}}]+'), lambda t: t <> '')) AS tokens
+  FROM latest WHERE link IS NOT NULL AND area_m2 > 0
+),
+g AS (
+  SELECT estate, houseType, floor, area_m2, list_sort(list(DISTINCT link)) AS links,
+    list_reduce(list(tokens), lambda a, b: list_intersect(a, b)) AS common,
+    list_distinct(flatten(list(tokens))) AS all_tokens,
+    min(price_dec) AS min_price, max(price_dec) AS max_price
+  FROM r GROUP BY estate, houseType, floor, area_m2
+)
+SELECT estate, houseType, floor, area_m2, len(links) AS n_links, links,
+  CASE WHEN len(all_tokens) > 0 THEN CAST(len(list_distinct(common)) AS DOUBLE) / len(all_tokens) END AS title_similarity,
+  min_price, max_price
+FROM g WHERE len(links) >= 2
+"""
