@@ -242,7 +242,7 @@ def trend_history_audit(history: DataFrame) -> DataFrame:
     )
 
 
-def _clean_series(trends: Column) -> Column:
+def valid_points_by_day(trends: Column) -> Column:
     """Priced points with a valid day, first stored point per day, sorted by day."""
     indexed = F.transform(
         F.coalesce(trends, F.array().cast(schemas.ESTATE_TREND["trends"].dataType)),
@@ -257,7 +257,7 @@ def _clean_series(trends: Column) -> Column:
 
 def estate_trend_changes(history: DataFrame) -> DataFrame:
     """Each estate's latest stored price against the one before it."""
-    s = _clean_series(F.col("trends"))
+    s = valid_points_by_day(F.col("trends"))
     return (
         history.select("_id", "estateName", s.alias("_s"))
         .where(F.size("_s") >= 2)
@@ -364,7 +364,7 @@ def estate_history_coverage(current: DataFrame, history: DataFrame, run_day: str
     refresh keeps missing.
     """
     listed = current.groupBy("estateName").agg(F.count(F.lit(1)).alias("listings"))
-    newest = F.array_max(F.transform(_clean_series(F.col("trends")), lambda p: p["date"]))
+    newest = F.array_max(F.transform(valid_points_by_day(F.col("trends")), lambda p: p["date"]))
     docs = history.groupBy("estateName").agg(
         F.max(newest).alias("last_date"), F.count(F.lit(1)).alias("documents")
     ).withColumnRenamed("estateName", "_h")

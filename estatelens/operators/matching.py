@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import HashingTF, MinHashLSH
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatelens.functions.parsing import strip_space
-from estatelens.operators.cleaning import distinct_documents
+from estatelens.operators.analytics import title_tokens
+from estatelens.operators.cleaning import distinct_documents, with_area
 from estatelens.session import cut_lineage
 
 LEADING_SPACE = r"(?U)^\s+"
@@ -61,8 +63,6 @@ def listing_fingerprint(listings: DataFrame) -> F.Column:
     Estate, house type, floor band, 10 m² area bin and city enter as tagged
     tokens, so two listings are similar when they share many of them.
     """
-    from estatelens.operators.analytics import title_tokens
-
     attrs = F.array(
         F.concat(F.lit("estate:"), F.coalesce(strip_space("estateName"), F.lit(""))),
         F.concat(F.lit("type:"), F.coalesce(F.col("houseType"), F.lit(""))),
@@ -85,10 +85,6 @@ def similar_listings(
     ``max_distance`` are ranked and the ``k`` nearest fingerprints kept, each
     shown by its lowest link.  Everything runs in the JVM (Spark ML).
     """
-    from pyspark.ml.feature import HashingTF, MinHashLSH
-
-    from estatelens.operators.cleaning import with_area
-
     rows = cut_lineage(
         with_area(current.where(F.col("link").isNotNull())).select("link", listing_fingerprint(current).alias("tokens"))
     )

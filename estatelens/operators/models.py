@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatelens.functions.parsing import PRICE_UNIT_YUAN
+from estatelens.functions.parsing import as_timestamp
 from estatelens.operators.cleaning import with_area
+from estatelens.operators.estates import valid_points_by_day
 from estatelens.session import cut_lineage
 
 # Pseudo-count of listings that pulls a sparse group's estimate towards its parent.
@@ -107,9 +109,7 @@ def estate_price_forecast(history: DataFrame, weeks: int = 4, min_points: int =
     With fewer than ``min_points`` points the forecast stays at the last
     price.  One row per (document, week ahead).
     """
-    from estatelens.operators.estates import _clean_series
-
-    pts = history.select("_id", "estateName", F.explode(_clean_series(F.col("trends"))).alias("p")).select(
+    pts = history.select("_id", "estateName", F.explode(valid_points_by_day(F.col("trends"))).alias("p")).select(
         "_id", "estateName", F.col("p.date").alias("date"), F.col("p.price").alias("price")
     )
     pts = pts.withColumn("x", F.datediff(F.to_date("date"), F.lit("1970-01-01").cast("date")).cast("double"))
@@ -154,8 +154,6 @@ def time_to_delist(
     middle of its day), minus ``age``; the estate's histogram is used when it
     holds at least ``min_spans`` such spans, else the city's.
     """
-    from estatelens.functions.parsing import as_timestamp
-
     t0 = as_timestamp(as_of)
     done = spans.where(F.col("end_time") <= t0 - F.make_dt_interval(hours=F.lit(72)))
     days = (F.unix_micros("end_time") - F.unix_micros("start_time")).cast("double") / F.lit(86400e6)
@@ -242,8 +240,6 @@ def price_cut_classifier(
     rates towards those, by ``PRIOR_PSEUDO_COUNT`` examples.  Everything is
     aggregates over one row per listing-day and small joins.
     """
-    from estatelens.functions.parsing import as_timestamp
-
     t0 = as_timestamp(as_of)
     days = listings.where(F.col("link").isNotNull()).groupBy("link", F.to_date("time").alias("day")).agg(
         F.max_by("estateName", "time").alias("estateName")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatelens.functions import parsing as P
-from estatelens.operators.cleaning import distinct_documents
+from estatelens.operators.analytics import title_tokens
+from estatelens.operators.cleaning import distinct_documents, with_area
 
 # Two crawls are the same when these fields are all equal (nulls equal too).
 CRAWL_IDENTITY = ["link", "gmtCreated", "price", "title", "area", "estateName"]
@@ -113,9 +114,6 @@ def duplicate_homes_across_links(latest: DataFrame) -> DataFrame:
     that fingerprint, so no pairs are ever formed.  Headlines are compared
     within a group as the share of tokens common to all its headlines.
     """
-    from estatelens.operators.analytics import title_tokens
-    from estatelens.operators.cleaning import with_area
-
     rows = with_area(latest).where(F.col("link").isNotNull() & (F.col("area_m2") > 0))
     key = [
         P.strip_space("estateName").alias("estate"),

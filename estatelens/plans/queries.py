@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from estatelens import schemas
 from estatelens.functions import parsing as P
-from estatelens.operators import analytics, cleaning, estates, market, quality, snapshots, trends
+from estatelens.operators import analytics, cleaning, estates, market, matching, models, quality, snapshots, trends
 from estatelens.plans import jobs
 from estatelens.session import cut_lineage, work_location
 from estatelens.sources.storage import VersionedTable
@@ -365,8 +365,6 @@ def listing_trend_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 def listing_price_model(spark: SparkSession, folder: str) -> DataFrame:
     """Asking price learned on listings' latest rows before May, predicted for current listings."""
-    from estatelens.operators import models
-
     raw = house_detail(spark, folder)
     latest = snapshots.latest_observation_per_listing(cleaning.typed_listings(raw))
     train = latest.where(F.col("time") < P.as_timestamp("2024-05-01 00:00:00"))
@@ -376,20 +374,14 @@ def listing_price_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def estate_for_untagged_listings(spark: SparkSession, folder: str) -> DataFrame:
-    from estatelens.operators import matching
-
     return matching.estate_for_untagged_listings(house_detail(spark, folder))
 
 
 def estate_price_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    from estatelens.operators import models
-
     return models.estate_price_forecast(estate_trend(spark, folder))
 
 
 def time_to_delist_model(spark: SparkSession, folder: str) -> DataFrame:
-    from estatelens.operators import models
-
     raw = house_detail(spark, folder)
     typed = cleaning.typed_listings(raw)
     spans = cut_lineage(market.listing_market_spans(typed))
@@ -403,8 +395,6 @@ def duplicate_homes_across_links(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def price_cut_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    from estatelens.operators import models
-
     raw = house_detail(spark, folder)
     return models.price_cut_classifier(
         cleaning.typed_listings(raw), trends.kept_change_points(raw), snapshots.current_rows(raw, AS_OF), AS_OF
@@ -412,8 +402,6 @@ def price_cut_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def similar_listings(spark: SparkSession, folder: str) -> DataFrame:
-    from estatelens.operators import matching
-
     return matching.similar_listings(snapshots.current_rows(house_detail(spark, folder), AS_OF))
 
 
