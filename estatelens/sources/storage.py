@@ -7,7 +7,10 @@ A *versioned table* is a folder of ``version=<n>[-<tag>]`` sub-folders.  A
 version counts once Spark's job commit has left its ``_SUCCESS`` marker, so a
 reader that picks the newest complete version never sees a half-written one,
 and a writer never overwrites the version it reads.  Tags let a restarted job
-find the version it already completed for the same run.
+find the version it already completed for the same run.  *Versioned parts*
+apply the same scheme per day, per backfill chunk or per stream batch, so a
+part can be replaced as a whole while the others stay untouched.  Nothing
+here ever deletes a file.
 """
 
 from __future__ import annotations
