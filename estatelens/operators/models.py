@@ -211,7 +211,7 @@ def time_to_delist(
 
 # ---------------------------------------------------------------- price cut classifier
 
-AGE_EDGES = [7, 30, 60]
+AGE_EDGES = [1, 2, 3, 5, 7, 10, 14, 21, 30, 45, 60]
 PRIOR_PSEUDO_COUNT = 20.0
 
 
