@@ -27,6 +27,8 @@ from estatelens.llm.tables import read_corpus
 #: Split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+#: Tokens that are put together at a time.
+_SLICE = 500_000
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -75,43 +77,67 @@ def _positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _id_type(ranks: dict[bytes, int]) -> np.dtype:
+    return np.dtype("<u2" if max(ranks.values(), default=0) < 1 << 16 else "<u4")
+
+
 def _encode_words(ranks: dict[bytes, int], pattern: str):
+    """The packed ids of every row's word; rows come sorted, so equal words are encoded once."""
+    kind = _id_type(ranks)
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         last_word, last_ids = None, None
         for batch in batches:
             if encoder is None:
                 encoder = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-            # The rows are sorted by word: equal words are neighbours, also across batches.
             ids = []
             for word in batch.column("word").to_pylist():
                 if word != last_word:
-                    last_word, last_ids = word, encoder.encode_ordinary(word)
+                    last_word, last_ids = word, np.array(encoder.encode_ordinary(word), kind).tobytes()
                 ids.append(last_ids)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("block"), batch.column("slot"), pa.array(ids, pa.list_(pa.int32()))],
-                names=["block", "slot", "ids"],
+                [batch.column("block"), batch.column("slot"), pa.array(ids, pa.binary())], names=["block", "slot", "ids"]
             )
 
     return encode
 
 
-def _assemble(positions: pa.Table, words: pa.Table) -> pa.Table:
+def _slices(lengths: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """Runs of rows with about ``most`` elements together."""
+    part = np.cumsum(lengths, dtype=np.int64) // most
+    cuts = [0, *(np.nonzero(part[1:] != part[:-1])[0] + 1).tolist(), len(lengths)]
+    return zip(cuts, cuts[1:], strict=False)
+
+
+def _assemble(kind: np.dtype):
     """Put the ids of one block's words back at their positions."""
-    if positions.num_rows != 1 or positions.column("n_slots")[0].as_py() != words.num_rows:
-        raise ValueError("the documents changed between two reads of their table; write them to a table first")
-    row = {c: positions.column(c)[0] for c in positions.column_names}
-    planes = np.frombuffer(row["planes"].as_buffer(), np.uint8)
-    lengths = row["lengths"].values.to_numpy(zero_copy_only=False)
-    n = int(lengths.sum(dtype=np.int64))
-    planes = np.frombuffer(pa.decompress(planes.tobytes(), 4 * n, codec="zstd"), np.uint8) if n else np.empty(0, np.uint8)
-    slots = np.ascontiguousarray(planes.reshape(4, n).T).view("<u4").ravel()
-    by_slot = words.take(pc.sort_indices(words, sort_keys=[("slot", "ascending")])).column("ids").combine_chunks()
-    found = by_slot.take(pa.array(slots.astype(np.int64)))
-    sizes = np.concatenate([[0], np.cumsum(pc.list_value_length(found).to_numpy(zero_copy_only=False), dtype=np.int64)])
-    ends = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-    offsets = pa.array(sizes[ends].astype(np.int32))
-    return pa.table({"doc_id": row["doc_ids"].values, "ids": pa.ListArray.from_arrays(offsets, found.flatten())})
+
+    def run(positions: pa.Table, words: pa.Table) -> pa.Table:
+        if positions.num_rows != 1 or positions.column("n_slots")[0].as_py() != words.num_rows:
+            raise ValueError("the documents changed between two reads of their table; write them to a table first")
+        row = {c: positions.column(c)[0] for c in positions.column_names}
+        lengths = row["lengths"].values.to_numpy(zero_copy_only=False)
+        ends = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+        n = int(ends[-1])
+        planes = pa.decompress(row["planes"].as_buffer(), 4 * n, codec="zstd") if n else b""
+        planes = np.frombuffer(planes, np.uint8).reshape(4, n)
+        packed = words.column("ids").combine_chunks()
+        if isinstance(packed, pa.ChunkedArray):
+            packed = pa.concat_arrays(packed.chunks)
+        by_slot = packed.take(pa.array(np.argsort(words.column("slot").to_numpy())))
+        out = []
+        for low, high in _slices(lengths, _SLICE):
+            slots = np.ascontiguousarray(planes[:, ends[low] : ends[high]].T).view("<u4").ravel()
+            found = by_slot.take(pa.array(slots))
+            starts = np.concatenate([[0], np.cumsum(pc.binary_length(found).to_numpy(zero_copy_only=False), dtype=np.int64)])
+            data = found.buffers()[2]
+            ids = np.frombuffer(data, kind, int(starts[-1]) // kind.itemsize) if starts[-1] else np.empty(0, kind)
+            offsets = starts[ends[low : high + 1] - ends[low]] // kind.itemsize
+            out.append(pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids.astype(np.int32))))
+        return pa.table({"doc_id": row["doc_ids"].values, "ids": pa.chunked_array(out, pa.list_(pa.int32()))})
+
+    return run
 
 
 def encode(
@@ -129,12 +155,13 @@ def encode(
     is raised as an error.  The rank
     file is read here and travels with the tasks.
     """
+    ranks = load_ranks(ranks_path)
     split = _pre_tokens(docs, doc_id, text, pattern)
     words = split.mapInArrow(_dictionaries, "block long, slot int, word string")
     ids = (
         words.repartition("word")
         .sortWithinPartitions("word")
-        .mapInArrow(_encode_words(load_ranks(ranks_path), pattern), "block long, slot int, ids array<int>")
+        .mapInArrow(_encode_words(ranks, pattern), "block long, slot int, ids binary")
     )
     positions = split.mapInArrow(
         _positions, "block long, doc_ids array<long>, lengths array<int>, n_slots int, planes binary"
@@ -142,7 +169,7 @@ def encode(
     return (
         positions.groupBy("block")
         .cogroup(ids.groupBy("block"))
-        .applyInArrow(_assemble, "doc_id long, ids array<int>")
+        .applyInArrow(_assemble(_id_type(ranks)), "doc_id long, ids array<int>")
     )
 
 
@@ -153,22 +180,24 @@ def decode(encoded: DataFrame, ranks_path: str, ids: str = "ids", decoded: str =
     the tasks.  An id outside the vocabulary raises an error.
     """
     schema = encoded.withColumn(decoded, F.lit(b"")).schema
-    ranks = load_ranks(ranks_path)
+    ranks, names = load_ranks(ranks_path), schema.names
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_id = [b""] * (max(ranks.values(), default=-1) + 1)
         for token, rank in ranks.items():
             by_id[rank] = token
         table = pa.array(by_id, pa.binary())
-        for batch in batches:
-            lists = batch.column(ids)
-            ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))])
-            tokens = table.take(lists.flatten())
-            sizes = np.concatenate([[0], np.cumsum(pc.binary_length(tokens).to_numpy(zero_copy_only=False), dtype=np.int64)])
-            data = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(tokens)], pa.int32()), tokens), b"")
-            offsets = pa.array(sizes[ends].astype(np.int32))
-            joined = pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, offsets.buffers()[1], data.buffers()[2]])
-            yield pa.RecordBatch.from_arrays([*batch.columns, joined], names=schema.names)
+        for whole in batches:
+            lengths = pc.fill_null(pc.list_value_length(whole.column(ids)), 0).to_numpy(zero_copy_only=False)
+            for low, high in _slices(lengths, _SLICE):
+                batch = whole.slice(low, high - low)
+                ends = np.concatenate([[0], np.cumsum(lengths[low:high], dtype=np.int64)])
+                tokens = table.take(batch.column(ids).flatten())
+                sizes = np.concatenate([[0], np.cumsum(pc.binary_length(tokens).to_numpy(zero_copy_only=False), dtype=np.int64)])
+                # The tokens' bytes already lie one after the other.
+                offsets = pa.py_buffer(sizes[ends].astype(np.int32))
+                joined = pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, offsets, tokens.buffers()[2]])
+                yield pa.RecordBatch.from_arrays([*batch.columns, joined], names=names)
 
     return encoded.mapInArrow(look_up, schema)
 
