@@ -109,6 +109,11 @@ def price_as_text(c: str | Column = "price") -> Column:
     return _col(c).cast("double").cast("string")
 
 
+def stored_price(c: str | Column = "price") -> Column:
+    """The price behind :func:`price_as_text`, whose large and small values carry an exponent."""
+    return _col(c).try_cast("double").try_cast(PRICE_TYPE)
+
+
 def format_crawl_time(c: str | Column = "time") -> Column:
     """A timestamp rendered as ``yyyy-MM-dd HH:mm:ss`` in the session time zone."""
     return F.date_format(_col(c), CRAWL_TIME_FORMAT)

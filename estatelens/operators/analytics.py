@@ -98,16 +98,17 @@ def approx_unit_price_quantiles(listings: DataFrame, accuracy: int = 10000) -> D
     )
 
 
-def approx_distinct_listings(crawls: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_listings(crawls: DataFrame, log_buckets: int = 13) -> DataFrame:
     """Exact crawls and approximate distinct listings per estate and crawl day.
 
     ``crawls`` holds one row per distinct observation with a parsed ``time``.
-    The distinct count is a HyperLogLog++ sketch with relative error ``rsd``.
+    The distinct count is a HyperLogLog sketch with two to the ``log_buckets``
+    buckets (an error of about 1% at 13), which stays small for small groups.
     """
     return (
         crawls.where(F.col("link").isNotNull() & F.col("time").isNotNull())
         .groupBy("estateName", F.to_date("time").alias("day"))
-        .agg(F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("link", rsd).alias("listings"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.hll_sketch_estimate(F.hll_sketch_agg("link", log_buckets)).alias("listings"))
     )
 
 
@@ -179,12 +180,10 @@ def rolling_estate_unit_price(
     last = F.date_add("crawl_day", days - 1)
     until = F.least(last, F.coalesce(F.date_sub("_next", 1), last))
     lo, hi = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
-    fan = per_day.select(
-        "estateName",
-        "link",
-        "r.*",
-        F.explode(F.sequence(F.greatest("crawl_day", lo), F.least(until, hi))).alias("day"),
-    )
+    start, end = F.greatest("crawl_day", lo), F.least(until, hi)
+    # A sequence whose end comes first would run backwards: no day of the period applies then.
+    window_days = F.when(start <= end, F.sequence(start, end))
+    fan = per_day.select("estateName", "link", "r.*", F.explode(window_days).alias("day"))
     return fan.groupBy("estateName", "day").agg(F.count(F.lit(1)).alias("listings"), unit_price_of_sums().alias("price"))
 
 

@@ -71,7 +71,7 @@ def estate_daily_summary(current: DataFrame) -> DataFrame:
             "_newest.estateExtId",
             "_newest.date",
             "price",
-            F.round(F.col("price").cast("decimal(38,6)"), 0).cast("bigint").alias("price_yuan"),
+            F.round("price", 0).cast("bigint").alias("price_yuan"),
             "homes",
             "area_homes",
         )
@@ -198,6 +198,11 @@ def _valid_day(d: Column) -> Column:
     return d.rlike(DAY_PATTERN) & F.try_to_timestamp(d, F.lit(DAY_FORMAT)).isNotNull()
 
 
+def shared_name_count(history: DataFrame) -> int:
+    """Number of estate names that several history documents use."""
+    return history.groupBy("estateName").count().where("count > 1").count()
+
+
 def trend_history_audit(history: DataFrame) -> DataFrame:
     """Every (document, problem) pair that breaks the history's rules.
 

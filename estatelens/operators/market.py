@@ -156,10 +156,9 @@ def active_inventory_daily(
     """
     city = listing_lifetimes(listings).select(F.col("link").alias("_l"), F.col("_last.city").alias("city"))
     lo, hi = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
-    days = spans.select(
-        "link",
-        F.explode(F.sequence(F.greatest(F.to_date("start_time"), lo), F.least(F.to_date("end_time"), hi))).alias("day"),
-    ).where(F.col("day").between(lo, hi))
+    start, end = F.greatest(F.to_date("start_time"), lo), F.least(F.to_date("end_time"), hi)
+    # Spans outside of the period have no day in it (a reversed sequence would run backwards).
+    days = spans.select("link", F.explode(F.when(start <= end, F.sequence(start, end))).alias("day"))
     return (
         days.join(city, days["link"] == city["_l"])
         .groupBy("city", "day")

@@ -86,7 +86,7 @@ def typed_current(current: DataFrame) -> DataFrame:
         "estateExtId",
         "estateName",
         P.parse_crawl_time("gmtCreated").alias("time"),
-        P.parse_price("price").alias("price"),
+        P.stored_price("price").alias("price"),
         "city",
         "houseType",
         "area",

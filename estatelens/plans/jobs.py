@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,6 +94,8 @@ def run_estate_trend_refresh(
     if reuse_completed and (done := store.find(tag)) is not None:
         return store.read_version(done, schemas.ESTATE_TREND)
     history = store.read_latest(schemas.ESTATE_TREND)
+    if shared := estates.shared_name_count(history):
+        log.warning("%d estate names are shared by several history documents; points go to the first of each", shared)
     points = estates.estate_unit_price(snapshots.typed_current(current))
     merged = estates.merge_estate_trends(history, points)
     version = store.write(merged, tag)
@@ -179,14 +182,28 @@ def run_listing_trend_table_merge(
     """Keep one persistent trend row per listing, updated from an export batch.
 
     The trend table is a versioned table; a missing table is first built from
-    the stored observations.  Each batch writes the next version.
+    the stored observations.  Each batch is kept beside it and the next
+    version is written, so ``stored`` may stay the table that the first batch
+    started from: later batches see the observations of the earlier ones.  A
+    batch repeated under its tag changes nothing.
     """
     table = VersionedTable(spark, join_path(location, "listing_trends"))
     if table.latest() is None:
         table.write(trends.listing_price_trends(stored), "initial")
     current = table.read_latest(schemas.LISTING_TRENDS)
-    incoming = export.latest_arrivals(export.ingest_detail_export(lines))
-    merged = merge_listing_trends(current, stored, incoming)
+    batches = VersionedParts(spark, join_path(location, "batches"), "batch")
+    earlier = {name: path for name, path in sorted(batches.complete().items()) if name.partition("-")[2] != tag}
+    own = next((name for name in batches.complete() if name.partition("-")[2] == tag), f"{len(earlier):08d}-{tag}")
+    path = batches.write(export.latest_arrivals(export.ingest_detail_export(lines)), own)
+    observations = stored
+    if before := [p for name, p in earlier.items() if name < own]:
+        # Later batches win: their number comes first in the order of arrivals.
+        numbered = [spark.read.parquet(p).withColumn("batch", F.lit(i)) for i, p in enumerate(before)]
+        arrived = reduce(DataFrame.unionByName, numbered)
+        others = [c for c in arrived.columns if c != "_id"]
+        newest = arrived.groupBy("_id").agg(F.max_by(F.struct(*others), "batch").alias("r")).select("_id", "r.*")
+        observations = export.upsert_observations(stored, newest)
+    merged = merge_listing_trends(current, observations, spark.read.parquet(path))
     return table.read_version(table.write(merged, tag), schemas.LISTING_TRENDS)
 
 
@@ -214,14 +231,17 @@ def run_estate_trend_backfill(
     (``points``); each run day's history is the starting history merged with
     the points of the runs up to that day.  Histories of ``chunk_days``
     days are written as one complete part (``history/chunk=<first>_<last>``,
-    partitioned by ``run_date``); a restarted backfill reuses the points and
-    skips the days already written.
+    partitioned by ``run_date``); a restarted or extended backfill computes
+    the points of the days it lacks and skips the days already written.  It
+    can be extended forwards only, as earlier runs would change later days.
     """
-    pts_table = VersionedTable(spark, join_path(location, "points"))
-    done = pts_table.find("daily")
-    if done is None:
-        done = pts_table.write(backfill.daily_estate_points(raw, first_run, last_run), "daily")
-    points = pts_table.read_version(done)
+    pts = VersionedParts(spark, join_path(location, "points"), "days")
+    covered = _days_done(pts)
+    if covered and first_run < min(covered):
+        raise ValueError(f"this backfill starts on {min(covered)}; use another location for an earlier start")
+    if missing := [d for d in run_days(first_run, last_run) if d not in covered]:
+        pts.write(backfill.daily_estate_points(raw, missing[0], missing[-1]), _chunk_key(missing))
+    points = pts.read().drop("days")
     start = VersionedTable(spark, join_path(location, "start"))
     if start.find("start") is None:
         start.write(history, "start")
@@ -230,9 +250,9 @@ def run_estate_trend_backfill(
     written = _days_done(out)
     for chunk in _chunks([d for d in run_days(first_run, last_run) if d not in written], chunk_days):
         days = F.array(*[F.lit(d).cast("date") for d in chunk])
-        pts = points.withColumn("run_date", F.explode(F.filter(days, lambda d: F.col("run") <= d)))
+        due = points.withColumn("run_date", F.explode(F.filter(days, lambda d: F.col("run") <= d)))
         hist = base.withColumn("run_date", F.explode(days))
-        merged = estates.merge_point_sequences(hist, pts, keys=["run_date"])
+        merged = estates.merge_point_sequences(hist, due, keys=["run_date"])
         out.write(merged, _chunk_key(chunk), partition_by=["run_date"])
     last = out.read().where(F.col("run_date") == F.lit(last_run).cast("date"))
     return last.select(*[f.name for f in schemas.ESTATE_TREND.fields])

@@ -60,36 +60,16 @@ def read_table(
     location: str,
     schema: T.StructType,
     fmt: str = "parquet",
-    spread: bool = True,
     **options: str,
 ) -> DataFrame:
     """Read a stored collection with a declared schema.
 
     ``fmt`` and ``options`` pass straight to ``spark.read``, so a document
     database connector can stand in for files.  Columns come back in the order
-    of ``schema``; fields the source lacks read as null.  With ``spread`` a
-    source that yields fewer input partitions than the session's parallelism
-    is spread over it (see :func:`spread_small_input`); ``spread=False`` keeps
-    the stored row order.
+    of ``schema``; fields the source lacks read as null.
     """
     reader = spark.read.format(fmt).options(**options).schema(schema)
-    df = (reader.load(location) if location else reader.load()).select(*[f.name for f in schema.fields])
-    return spread_small_input(df) if spread else df
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer partitions than there are cores.
-
-    A small export stored as one Parquet row group is read by one task, which
-    would then parse every row alone.  Such an input is redistributed round
-    robin over the session's default parallelism.  Large inputs arrive split
-    into at least that many partitions and are returned unchanged, so they
-    never pay for an extra shuffle.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    return (reader.load(location) if location else reader.load()).select(*[f.name for f in schema.fields])
 
 
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
