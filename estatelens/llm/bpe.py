@@ -28,7 +28,7 @@ from estatelens.llm.tables import read_corpus
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Tokens that are put together at a time.
-_SLICE = 500_000
+_SLICE = 200_000
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -48,6 +48,8 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordB
     task = TaskContext.get().partitionId()
     for k, batch in enumerate(batches):
         yield (task << 32) | k, batch, batch.column("words").flatten().dictionary_encode()
+    # Workers are reused: give back what Arrow holds on to.
+    pa.default_memory_pool().release_unused()
 
 
 def _dictionaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

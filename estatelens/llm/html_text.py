@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from estatelens.llm.tables import free_name, read_corpus
+from estatelens.llm.tables import free_name, in_pieces, read_corpus
 
 SMOOTHING = 1.0
 
@@ -174,7 +174,7 @@ def extract_main_text(pages: DataFrame, html: str = "html", sigma: float = SMOOT
     schema = T.StructType([pages.schema[c] for c in keep] + [T.StructField(name, T.StringType())])
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_pieces(batches):
             texts = pa.array([main_text(page.as_py(), sigma) for page in batch.column(html)], pa.string())
             yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in keep], texts], names=schema.names)
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from estatelens.llm.tables import bounded_sample, free_name, read_corpus, stored
+from estatelens.llm.tables import bounded_sample, free_name, in_pieces, read_corpus, stored
 
 #: Documents with a declared language that the trigram model is fitted on, about.
 TRAINING_ROWS = 20_000
@@ -34,7 +34,7 @@ PRIOR_STRENGTH = 20.0
 OTHER_PRIOR = 0.01
 MIN_PROBABILITY = 0.5
 
-_CHUNK = 4 << 20
+_CHUNK = 1 << 19
 _FOLD = np.arange(256, dtype=np.uint32)
 _FOLD[65:91] += 32
 _FOLD[[b for b in range(128) if not chr(b).isalpha()]] = 32
@@ -173,7 +173,7 @@ def identify_languages(
     )
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_pieces(batches):
             found = _text_scores(batch.column(text), scores)
             lists = pa.FixedSizeListArray.from_arrays(pa.array(found.ravel()), len(languages)).cast(pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in facts_kept], lists], names=schema.names)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelens.llm.tables import bounded_sample, read_corpus, stored
+from estatelens.llm.tables import bounded_sample, in_pieces, read_corpus, stored
 
 #: Labelled documents that the model is fitted on, about.
 TRAINING_ROWS = 20_000
@@ -205,7 +205,7 @@ def score_quality(docs: DataFrame, model: QualityModel, doc_id: str = "doc_id",
     """``(doc_id, score)`` for every row; null and empty texts get the score of a text without words."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_pieces(batches):
             x = np.array([model.pool(t.as_py()) for t in batch.column("text")]).reshape(-1, DIMENSIONS)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(model.score(x))], names=["doc_id", "score"])
 

@@ -21,15 +21,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelens.llm.tables import read_corpus, stored
+from estatelens.llm.tables import in_pieces, read_corpus, stored
 
 LENGTH = 100
 #: Bytes of a suffix that decide whether it is sampled.
 SAMPLED_BYTES = 36
-_CHUNK = 1 << 20
+_CHUNK = 1 << 18
+#: Documents whose units are compared with each other before they meet the rest.
+_UNIT_ROWS = 2000
 _BASE = 0x9E3779B97F4A7C15
 _LAST = (1 << 63) - 1
 
@@ -89,21 +92,49 @@ def _bytes(text: str | None) -> np.ndarray:
 
 
 def _emit_units(length: int):
+    """Units of the documents of a batch, with those already known to have an earlier copy in it.
+
+    Of equal units only the first of a batch is compared with the rest of
+    the corpus.  The others are ``later`` ones, joined to runs, so a unit that
+    fills whole documents or many of them is not a burden to any task.
+    """
+
     def run(batches: Batches) -> Batches:
-        for batch in batches:
+        for batch in in_pieces(batches, _UNIT_ROWS):
             columns = [[], [], [], [], [], []]
             for doc, key, text in zip(*(batch.column(c) for c in ("doc", "key", "text")), strict=True):
                 for sample, unit, start, n in _units(_bytes(text.as_py()), length):
                     own = (sample, unit, np.full(len(n), doc.as_py()), np.full(len(n), key.as_py()), start, n)
                     for column, values in zip(columns, own, strict=True):
                         column.append(values)
-            arrays = [pa.array(np.concatenate(c).astype(np.int64) if c else [], pa.int64()) for c in columns]
-            arrays[5] = arrays[5].cast(pa.int32())
-            yield pa.RecordBatch.from_arrays(arrays, names=["sample", "unit", "doc", "key", "start", "n"])
+            sample, unit, doc, key, start, n = (np.concatenate([np.empty(0, np.int64), *c]) for c in columns)
+            order = np.lexsort((start, key, doc, unit, sample))
+            table = np.stack([sample, unit, doc, key, start])[:, order]
+            same = np.concatenate([np.zeros((5, min(1, len(n))), bool), table[:, 1:] == table[:, :-1]], axis=1)
+            # The same place twice comes from a document stored twice.
+            later, twice = np.zeros(len(n), bool), np.zeros(len(n), bool)
+            later[order], twice[order] = same[:2].all(axis=0), same.all(axis=0)
+            first = ~later
+            yield _units_batch(sample[first], unit[first], doc[first], key[first], start[first], n[first], False)
+            at = np.nonzero(later & ~twice)[0]
+            if len(at):
+                follows = (np.diff(at) == 1) & (key[at][1:] == key[at][:-1]) & (start[at][1:] == (start + n)[at][:-1])
+                heads = np.concatenate([[0], np.nonzero(~follows)[0] + 1])
+                total, at = np.add.reduceat(n[at], heads), at[heads]
+                yield _units_batch(key[at], key[at], doc[at], key[at], start[at], total, True)
 
     return run
 
 
+def _units_batch(*columns: np.ndarray | bool) -> pa.RecordBatch:
+    *numbers, later = columns
+    flags = pa.array(np.full(len(numbers[0]), later))
+    return pa.RecordBatch.from_arrays([*[pa.array(c, pa.int64()) for c in numbers], flags], names=_UNITS.names)
+
+
+_UNITS = pa.schema([*[(c, pa.int64()) for c in ("sample", "unit", "doc", "key", "start", "n")], ("later", pa.bool_())])
+
+
 def _settle_units(batches: Batches) -> Batches:
     """Walk units in sorted order: later copies of a unit are repeats, differing units of a sample stay open.
 
@@ -112,6 +143,11 @@ def _settle_units(batches: Batches) -> Batches:
     names = ["sample", "doc", "key", "start", "n", "open"]
     before, waiting = None, None
     for batch in batches:
+        known = batch.filter(batch.column("later"))
+        if known.num_rows:
+            settled = [known.column(c) for c in names[:-1]]
+            yield pa.RecordBatch.from_arrays([*settled, pa.array(np.zeros(known.num_rows, bool))], names=names)
+        batch = batch.filter(pc.invert(batch.column("later")))
         if not batch.num_rows:
             continue
         sample, unit, doc, key, start, n = (batch.column(i).to_numpy() for i in range(6))
@@ -140,7 +176,7 @@ def _settle_units(batches: Batches) -> Batches:
 
 
 _SETTLED = pa.schema(
-    [("sample", pa.int64()), ("doc", pa.int64()), ("key", pa.int64()), ("start", pa.int64()), ("n", pa.int32()), ("open", pa.bool_())]
+    [("sample", pa.int64()), ("doc", pa.int64()), ("key", pa.int64()), ("start", pa.int64()), ("n", pa.int64()), ("open", pa.bool_())]
 )
 
 
@@ -148,7 +184,7 @@ def _emit_strings(length: int):
     """The hashes of the strings at every position of the open units of a document."""
 
     def run(batches: Batches) -> Batches:
-        for batch in batches:
+        for batch in in_pieces(batches):
             rows = {"sample": [], "doc": [], "key": [], "start": [], "strings": []}
             for row in range(batch.num_rows):
                 text = _bytes(batch.column("text")[row].as_py())
@@ -206,7 +242,7 @@ def _settle_strings(batches: Batches) -> Batches:
                 pa.array(batch.column("doc").to_numpy()[at]),
                 pa.array(batch.column("key").to_numpy()[at]),
                 pa.array(batch.column("start").to_numpy()[at] + place[begins]),
-                pa.array((place[ends] - place[begins] + 1).astype(np.int32)),
+                pa.array(place[ends] - place[begins] + 1),
             ],
             names=["doc", "key", "start", "n"],
         )
@@ -227,19 +263,26 @@ def _cut(text: np.ndarray, spans: list[dict] | None, length: int) -> tuple[bytes
 def _keyed(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     # The key tells apart documents that share an id, the same way on every read of the table.
     return docs.withColumns(
-        {"doc": F.coalesce(F.col(doc_id).cast("long"), F.lit(_LAST)), "key": F.xxhash64(doc_id, text), "text": F.coalesce(F.col(text), F.lit(""))}
+        {
+            "doc": F.coalesce(F.col(doc_id).cast("long"), F.lit(_LAST)),
+            "key": F.xxhash64(doc_id, text),
+            "text": F.coalesce(F.col(text), F.lit("")),
+        }
     )
 
 
-def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
-    """``(doc, key, spans)``: start positions, in runs ``(start, n)``, of strings that start earlier elsewhere."""
-    rows = _keyed(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "doc_id", "text").select("doc", "key", "text")
-    order = ["sample", "unit", "doc", "key", "start"]
+def _repeated_spans(rows: DataFrame, length: int) -> DataFrame:
+    """``(doc, key, spans)``: start positions, in runs ``(start, n)``, of strings that start earlier elsewhere.
+
+    ``rows`` are keyed documents; all their columns go into both joins, so that
+    Spark shuffles the texts once for this join and the caller's.
+    """
     units = (
-        rows.mapInArrow(_emit_units(length), "sample long, unit long, doc long, key long, start long, n int")
+        rows.select("doc", "key", "text")
+        .mapInArrow(_emit_units(length), "sample long, unit long, doc long, key long, start long, n long, later boolean")
         .repartition("sample")
-        .sortWithinPartitions(*order)
-        .mapInArrow(_settle_units, "sample long, doc long, key long, start long, n int, open boolean")
+        .sortWithinPartitions("sample", "unit", "doc", "key", "start")
+        .mapInArrow(_settle_units, "sample long, doc long, key long, start long, n long, open boolean")
     )
     settled = stored(units, "units")
     opened = settled.where("open").groupBy("doc", "key").agg(F.collect_list(F.struct("sample", "start", "n")).alias("units"))
@@ -248,7 +291,7 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         .mapInArrow(_emit_strings(length), "sample long, doc long, key long, start long, strings binary")
         .repartition("sample")
         .sortWithinPartitions("sample", "doc", "key", "start")
-        .mapInArrow(_settle_strings, "doc long, key long, start long, n int")
+        .mapInArrow(_settle_strings, "doc long, key long, start long, n long")
     )
     found = settled.where("not open").select("doc", "key", "start", "n").unionByName(strings)
     return found.groupBy("doc", "key").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
@@ -262,16 +305,16 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     repeat both id and text are one document, cut alike.  Other columns are
     carried along, but for those named like a column added here.
     """
-    added = ("doc", "key", "spans", "kept", "n_bytes", "n_removed", "n_spans")
+    added = ("doc", "key", "units", "spans", "kept", "n_bytes", "n_removed", "n_spans")
     carried = [c for c in docs.columns if c.lower() not in added and c != text]
     rows = _keyed(docs.select(*carried, F.col(text).alias("text")), doc_id, "text")
-    joined = rows.join(repeated_spans(docs, doc_id, text, length), ["doc", "key"], "left").select(*carried, "text", "spans")
+    joined = rows.join(_repeated_spans(rows, length), ["doc", "key"], "left").select(*carried, "text", "spans")
     schema = joined.select(
         *carried, F.lit(b"").alias("kept"), *[F.lit(0).cast("long").alias(c) for c in ("n_bytes", "n_removed", "n_spans")]
     ).schema
 
     def cut(batches: Batches) -> Batches:
-        for batch in batches:
+        for batch in in_pieces(batches):
             out = []
             for body, spans in zip(batch.column("text"), batch.column("spans"), strict=True):
                 data = _bytes(body.as_py())
@@ -286,15 +329,18 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
     """``docs`` with repeated strings cut out of their texts; characters that lost some bytes go as a whole."""
 
+    others = [c for c in docs.columns if c != text]
+    schema = docs.select(F.struct(*others).alias("row"), F.col(text).alias("text")).schema
+
     def decode(batches: Batches) -> Batches:
-        for batch in batches:
+        for batch in in_pieces(batches):
             texts = pa.array([k.as_py().decode("utf-8", "ignore") for k in batch.column("kept")], pa.string())
-            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in others], texts], names=[*others, text])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), texts], names=["row", "text"])
 
-    others = [c for c in docs.columns if c != text]
-    return without_repeats(docs, doc_id, text, length).select(*others, "kept").mapInArrow(
-        decode, docs.select(*others, text).schema
-    ).select(*docs.columns)
+    # The other columns travel as one, so that none can clash with a column added on the way.
+    packed = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.struct(*others).alias("row"))
+    cut = without_repeats(packed, length=length).select("row", "kept").mapInArrow(decode, schema)
+    return cut.select(*[F.col("text").alias(text) if c == text else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

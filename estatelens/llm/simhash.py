@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from estatelens.llm.components import connected_components
-from estatelens.llm.tables import free_name, read_corpus, stored
+from estatelens.llm.tables import free_name, in_pieces, read_corpus, stored
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -58,7 +58,7 @@ def with_fingerprints(docs: DataFrame, text: str = "text", shingle_words: int =
     out = T.StructType([docs.schema[c] for c in keep] + [T.StructField("fingerprint", T.LongType())])
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_pieces(batches):
             prints = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column(text)], dtype=np.uint64)
             columns = [batch.column(c) for c in keep] + [pa.array(prints.view(np.int64))]
             yield pa.RecordBatch.from_arrays(columns, names=[*keep, "fingerprint"])

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,3 +45,14 @@ def bounded_sample(df: DataFrame, keys: list[str], rows: int) -> DataFrame:
     """
     share = max(1, -(-df.count() // rows))
     return df.where(F.pmod(F.xxhash64(*keys), F.lit(share)) == 0) if share > 1 else df
+
+
+def in_pieces(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """Arrow batches in pieces of a few hundred rows, so that what is made from each stays small.
+
+    Memory that Arrow holds on to is given back at the end, as workers are reused.
+    """
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+    pa.default_memory_pool().release_unused()

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelens.llm.tables import read_corpus, stored
+from estatelens.llm.tables import in_pieces, read_corpus, stored
 from estatelens.session import work_location
 
 #: Shorter payloads are stored again rather than referred to.
@@ -63,7 +63,7 @@ def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     The last byte is the highest of the record's length; where it is not zero
     (16 MB and more), an empty member follows, which every reader skips.
     """
-    for batch in batches:
+    for batch in in_pieces(batches):
         out = []
         for row in batch.to_pylist():
             packer = zlib.compressobj(6, wbits=31)
