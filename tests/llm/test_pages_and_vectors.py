@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
 
@@ -51,9 +52,8 @@ def test_archives_give_back_every_page(spark, tmp_path):
 
 def test_damaged_archives_are_noticed():
     record = warc._record(1, "u", "text", hashlib.sha256(b"text").hexdigest(), None)
-    import gzip
-
     assert next(warc.read_records(gzip.compress(record)))["payload"] == b"text"
+    # Deliberately damaged copies.
     for damaged in (record.replace(b"text\r", b"test\r"), record[:-1], b"nothing"):
         with pytest.raises(ValueError):
             list(warc.read_records(gzip.compress(damaged)))

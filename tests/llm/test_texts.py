@@ -6,11 +6,13 @@ import hashlib
 import re
 from collections import Counter
 
+import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
 from estatelens.llm import bpe, language, mixing, quality_model, quality_rules, repeats, simhash
 from estatelens.llm.components import connected_components
+from tests.llm.conftest import prose
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -43,8 +45,8 @@ def test_mix_reaches_targets_and_repeats_no_document_more_than_twice(docs, nothi
 def test_targets_stop_at_the_cap_and_share_the_excess_by_weight(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 100), ("c", 100), (None, 100)], "source string, size long")
     got = {r["source"]: r["target"] for r in mixing.source_targets(sizes).collect()}
-    # 465 words by weights 3, 1, 2, 3: a stops at 20 and the others share 445.
-    assert got["a"] == 20 and abs(got["b"] - 445 / 6) < 1e-6 and abs(got["c"] - 445 / 3) < 1e-6 and got[None] == 200 or sum(got.values()) == 465
+    # 465 words by weights 3, 1, 2, 3: "a" and the last source stop at twice their size, b and c share 245.
+    assert got == {"a": 20, "b": pytest.approx(245 / 3), "c": pytest.approx(490 / 3), None: 200}
 
 
 def test_measures_of_quality_rules(docs, nothing):
@@ -126,9 +128,8 @@ def test_languages_follow_text_and_declaration(spark, docs, nothing):
 
 
 def test_quality_scores_tell_held_out_noise_from_prose(spark, docs):
-    from tests.llm.conftest import prose
-
     def noise(i):
+        # Made-up prose with symbols behind every word.
         return " ".join(w + "###" for w in prose(i, 40).split())
 
     rows = [(prose(i, 40), 1) for i in range(60)] + [(noise(i), 0) for i in range(60)]
