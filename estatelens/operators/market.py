@@ -11,19 +11,21 @@ from pyspark.sql import functions as F
 
 from estatelens.functions.quantiles import exact_lower_quantiles
 from estatelens.session import cut_lineage
-from estatelens.functions.parsing import as_timestamp
+from estatelens.functions.parsing import PRICE_UNIT_YUAN, as_timestamp
+from estatelens.operators.cleaning import with_area
+from estatelens.operators.estates import valid_points_by_day
 from estatelens.operators.trends import ORDER, crawl_day
 
 GAP_HOURS = 72
 SECONDS_PER_HOUR = 3600.0
 
 
-def _first_key():
+def oldest_crawl() -> F.Column:
     """Orders rows oldest first, the lowest ``_id`` winning a tie."""
     return F.struct(F.unix_micros("time").alias("t"), F.col("_id").alias("i"))
 
 
-def _last_key():
+def newest_crawl() -> F.Column:
     """Orders rows newest first, the lowest ``_id`` winning a tie."""
     return F.struct((-F.unix_micros("time")).alias("t"), F.col("_id").alias("i"))
 
@@ -51,8 +53,8 @@ def listing_market_spans(listings: DataFrame, gap_hours: int = GAP_HOURS) -> Dat
             F.min("time").alias("start_time"),
             F.max("time").alias("end_time"),
             F.count_distinct("_id").alias("crawls"),
-            F.min_by("price", _first_key()).alias("start_price"),
-            F.min_by("price", _last_key()).alias("end_price"),
+            F.min_by("price", oldest_crawl()).alias("start_price"),
+            F.min_by("price", newest_crawl()).alias("end_price"),
         )
     )
     w = Window.partitionBy("link").orderBy("_day")
@@ -94,8 +96,8 @@ def listing_lifetimes(listings: DataFrame) -> DataFrame:
         .agg(
             F.min("time").alias("first_seen"),
             F.max("time").alias("last_seen"),
-            F.min_by(F.struct("price", "estateName", "city"), _first_key()).alias("_first"),
-            F.min_by(F.struct("price", "estateName", "city"), _last_key()).alias("_last"),
+            F.min_by(F.struct("price", "estateName", "city"), oldest_crawl()).alias("_first"),
+            F.min_by(F.struct("price", "estateName", "city"), newest_crawl()).alias("_last"),
         )
     )
 
@@ -212,3 +214,78 @@ def price_change_counts_by_estate(change_points: DataFrame) -> DataFrame:
         )
         .where((F.col("cuts") + F.col("raises")) > 0)
     )
+
+
+def time_on_market_curve(listings: DataFrame, as_of: str, hours: int = GAP_HOURS) -> DataFrame:
+    """Share of each city's listings still on the market after so many days (Kaplan-Meier).
+
+    Listings crawled within ``hours`` of ``as_of`` have not left: they count
+    as at risk up to the days they have been seen and then drop out.  The
+    windows run over one row per city and day.
+    """
+    left = F.col("last_seen") <= as_timestamp(as_of) - F.make_dt_interval(hours=F.lit(hours))
+    days = F.floor(_hours_between("last_seen", "first_seen") / 24.0).cast("int")
+    per_day = (
+        listing_lifetimes(listings)
+        .groupBy("_last.city", days.alias("day"))
+        .agg(F.count(F.lit(1)).alias("seen"), F.count_if(left).alias("departed"))
+    )
+    longest_first = Window.partitionBy("city").orderBy(F.col("day").desc())
+    stayed = 1 - F.col("departed") / F.col("at_risk")
+    return (
+        per_day.withColumn("at_risk", F.sum("seen").over(longest_first))
+        .where(F.col("departed") > 0)
+        .withColumn("still_listed", F.product(stayed).over(Window.partitionBy("city").orderBy("day")))
+        .select("city", "day", "at_risk", "departed", "still_listed")
+    )
+
+
+def estate_price_levels(history: DataFrame) -> DataFrame:
+    """``(estateName, levels)``: each name's valid stored points, one per date, oldest first.
+
+    Where documents of one name hold the same date, the lowest ``_id`` wins.
+    A name's array grows with the days of history, not with its listings.
+    """
+    points = history.where(F.col("estateName").isNotNull()).select(
+        "estateName", "_id", F.inline(valid_points_by_day(F.col("trends")))
+    )
+    return (
+        points.groupBy("estateName", "date")
+        .agg(F.min_by("price", "_id").alias("price"))
+        .groupBy("estateName")
+        .agg(F.sort_array(F.collect_list(F.struct("date", "price"))).alias("levels"))
+    )
+
+
+def first_price_vs_estate_history(listings: DataFrame, history: DataFrame) -> DataFrame:
+    """Each listing's first price per m² against its estate's stored level of that day.
+
+    The level is the estate's latest stored point on or before the day; later
+    points never count.  Listings without one keep their row.
+    """
+    first = (
+        listings.where(F.col("link").isNotNull())
+        .groupBy("link")
+        .agg(F.min_by(F.struct("estateName", "time", "price", "area"), oldest_crawl()).alias("r"))
+        .select("link", "r.*")
+    )
+    day = F.date_format("time", "yyyy-MM-dd")
+    known = F.filter("levels", lambda p: p["date"] <= day)
+    unit_price = F.when(
+        F.col("area_m2") != 0,
+        F.col("price").cast("double") * F.lit(float(PRICE_UNIT_YUAN)) / F.col("area_m2").cast("double"),
+    )
+    return (
+        with_area(first)
+        .join(estate_price_levels(history), "estateName", "left")
+        .withColumn("level_point", F.try_element_at(known, F.lit(-1)))
+        .select(
+            "link",
+            "estateName",
+            F.col("time").alias("first_seen"),
+            unit_price.alias("unit_price"),
+            F.col("level_point.date").cast("date").alias("level_date"),
+            F.col("level_point.price").alias("level"),
+        )
+        .withColumn("premium_pct", (F.try_divide("unit_price", "level") - 1) * 100)
+    )

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import HashingTF, MinHashLSH
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,40 +72,83 @@ def listing_fingerprint(listings: DataFrame) -> F.Column:
     return F.array_sort(F.array_distinct(F.concat(title_tokens(F.coalesce("title", F.lit(""))), attrs)))
 
 
+def _neighbours_in_order(prints: DataFrame, tables: int, hashes: int, reach: int) -> DataFrame:
+    """Candidate pairs ``(a, b)`` of fingerprints that stand close together in some sorted order.
+
+    Each of the ``tables`` orders sorts the fingerprints by ``hashes`` MinHash
+    values, so those sharing many tokens share a long prefix and stand side by
+    side.  An order is cut into ranges of like size, whatever its values, and
+    every fingerprint meets the ``reach`` next ones: the number of pairs grows
+    with the number of fingerprints, however many share a token.
+    """
+    # City, type, floor band and a missing estate are too common to sort by.
+    rare = F.filter("tokens", lambda t: ~t.rlike("^(type|floor|city):|^estate:$"))
+
+    def minhash(table: int, i: int) -> F.Column:
+        return F.array_min(F.transform(rare, lambda t: F.xxhash64(t, F.lit(table * hashes + i))))
+
+    keys = F.array(*[F.array(*[minhash(t, i) for i in range(hashes)]) for t in range(tables)])
+    order = ["table", "key", "rep"]
+    spread = (
+        prints.select("rep", "tokens", F.posexplode(keys).alias("table", "key"))
+        .repartitionByRange(*order)
+        .withColumn("range", F.spark_partition_id())
+    )
+    following = Window.partitionBy("range", "table").orderBy("key", "rep").rowsBetween(1, reach)
+    met = spread.withColumn("met", F.collect_list(F.struct("rep", "tokens")).over(following))
+    pairs = met.select(F.struct("rep", "tokens").alias("a"), F.explode("met").alias("b"))
+    return pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+
+
 def similar_listings(
-    current: DataFrame, k: int = 5, max_distance: float = 0.6, hash_tables: int = 6, seed: int = 7
+    current: DataFrame, k: int = 5, tables: int = 16, hashes: int = 4, reach: int = 5
 ) -> DataFrame:
-    """For each current listing, the most similar other listings, found approximately.
-
-    Listings with identical fingerprints are one item (their count is
-    reported as ``same_fingerprint``), so copies of one home never form
-    pairs.  Distinct fingerprints are hashed with MinHash LSH and joined on
-    shared buckets (``approxSimilarityJoin``); pairs within Jaccard distance
-    ``max_distance`` are ranked and the ``k`` nearest fingerprints kept, each
-    shown by its lowest link.  Everything runs in the JVM (Spark ML).
+    """For each current listing, the ``k`` most similar other fingerprints, found approximately.
+
+    Listings with identical fingerprints are one item, shown by one link and
+    their number (``similar_count``), so copies of one home never form pairs.
+    A listing's own copies come first, then the fingerprints with the highest
+    Jaccard similarity among those that stand close to it in some MinHash
+    order.  Every listing with a link has a row; where it is the only one, the
+    similar link is null.
     """
     rows = cut_lineage(
         with_area(current.where(F.col("link").isNotNull())).select("link", listing_fingerprint(current).alias("tokens"))
     )
-    prints = rows.groupBy("tokens").agg(F.min("link").alias("rep"), F.count(F.lit(1)).alias("same_fingerprint"))
-    tf = HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 18, binary=True)
-    vectors = cut_lineage(tf.transform(prints))
-    model = MinHashLSH(inputCol="features", outputCol="hashes", numHashTables=hash_tables, seed=seed).fit(vectors)
-    pairs = model.approxSimilarityJoin(vectors, vectors, max_distance, distCol="distance").select(
-        F.col("datasetA.rep").alias("rep"),
-        F.col("datasetB.rep").alias("similar_link"),
-        F.col("datasetB.same_fingerprint").alias("similar_count"),
-        "distance",
-    ).where(F.col("rep") != F.col("similar_link"))
-    rank = F.row_number().over(Window.partitionBy("rep").orderBy("distance", "similar_link"))
-    top = pairs.withColumn("rank", rank).where(F.col("rank") <= k)
-    listing = rows.join(prints.select(F.col("tokens").alias("_t"), F.col("rep").alias("_rep"), "same_fingerprint"),
-                        rows["tokens"] == F.col("_t"))
-    return listing.join(top, listing["_rep"] == top["rep"]).select(
-        "link",
-        F.col("rank").cast("int").alias("rank"),
-        "similar_link",
-        (F.lit(1.0) - F.col("distance")).alias("similarity"),
-        "similar_count",
-        "same_fingerprint",
+    prints = cut_lineage(
+        rows.groupBy("tokens").agg(
+            F.min("link").alias("rep"), F.max("link").alias("other"), F.count(F.lit(1)).alias("copies")
+        )
+    )
+    shared = F.size(F.array_intersect("a.tokens", "b.tokens"))
+    similarity = shared / (F.size("a.tokens") + F.size("b.tokens") - shared)
+    scored = (
+        _neighbours_in_order(prints, tables, hashes, reach)
+        .groupBy(F.col("a.rep").alias("own"), F.col("b.rep").alias("rep"))
+        .agg(F.first(similarity).alias("similarity"))
+    )
+    rank = F.row_number().over(Window.partitionBy("own").orderBy(F.col("similarity").desc(), "rep"))
+    best = scored.withColumn("place", rank).where(F.col("place") <= k).join(prints.select("rep", "copies"), "rep")
+    found = best.groupBy("own").agg(
+        F.sort_array(F.collect_list(F.struct("place", F.col("rep").alias("link"), "similarity", "copies"))).alias("found")
+    )
+    item = "struct<place:int,link:string,similarity:double,copies:bigint>"
+    copy = F.struct(
+        F.lit(0), F.when(F.col("link") == F.col("rep"), F.col("other")).otherwise(F.col("rep")), F.lit(1.0), F.col("copies") - 1
+    ).cast(item)
+    ranked = F.concat(
+        F.when(F.col("copies") > 1, F.array(copy)).otherwise(F.array().cast(f"array<{item}>")),
+        F.coalesce("found", F.array().cast(f"array<{item}>")),
+    )
+    return (
+        rows.join(prints, "tokens")
+        .join(found, F.col("rep") == F.col("own"), "left")
+        .select("link", F.posexplode_outer(F.slice(ranked, 1, k)).alias("place", "s"))
+        .select(
+            "link",
+            (F.coalesce("place", F.lit(0)) + 1).alias("rank"),
+            F.col("s.link").alias("similar_link"),
+            "s.similarity",
+            F.col("s.copies").alias("similar_count"),
+        )
     )

@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens import schemas
-from estatelens.operators import backfill, estates, snapshots, trends
-from estatelens.operators.cleaning import listing_rejects
+from estatelens.operators import backfill, estates, snapshots, trends, weekly
+from estatelens.operators.cleaning import listing_rejects, typed_listings
 from estatelens.sources import export
-from estatelens.sources.storage import VersionedParts, VersionedTable, join_path, write_snapshot
+from estatelens.sources.storage import VersionedParts, VersionedTable, append_rows, join_path, path_exists, write_snapshot
 
 log = logging.getLogger(__name__)
 
@@ -207,6 +207,28 @@ def run_listing_trend_table_merge(
     return table.read_version(table.write(merged, tag), schemas.LISTING_TRENDS)
 
 
+def run_weekly_report(
+    spark: SparkSession,
+    raw: DataFrame,
+    location: str,
+    first_week: str = weekly.FIRST_WEEK,
+    last_week: str = weekly.LAST_WEEK,
+) -> DataFrame:
+    """Append the weeks that the stored market report lacks and return the whole report.
+
+    Weeks already stored stay as they are, so a repeated run adds nothing.  A
+    report has one row per week and city; each run appends its rows as one
+    file, which is there as a whole or not at all.
+    """
+    listings = typed_listings(raw)
+    report = weekly.weekly_market_report(listings, trends.price_change_points(raw), first_week, last_week)
+    if path_exists(spark, location):
+        stored = spark.read.schema(report.schema).parquet(location).select("week").distinct()
+        report = report.join(stored, "week", "left_anti")
+    append_rows(report.repartition(1), location)
+    return spark.read.schema(report.schema).parquet(location)
+
+
 def run_days(first: str, last: str) -> list[str]:
     d0, d1 = dt.date.fromisoformat(first), dt.date.fromisoformat(last)
     return [(d0 + dt.timedelta(days=i)).isoformat() for i in range((d1 - d0).days + 1)]

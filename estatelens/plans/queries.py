@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from estatelens import schemas
 from estatelens.functions import parsing as P
-from estatelens.operators import analytics, cleaning, estates, market, matching, models, quality, snapshots, trends
+from estatelens.operators import analytics, cleaning, estates, market, matching, models, quality, snapshots, trends, weekly
 from estatelens.plans import jobs
 from estatelens.session import cut_lineage, work_location
 from estatelens.sources.storage import VersionedTable
@@ -327,6 +327,24 @@ def price_change_counts_by_estate(spark: SparkSession, folder: str) -> DataFrame
     return market.price_change_counts_by_estate(trends.kept_change_points(house_detail(spark, folder)))
 
 
+def time_on_market_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return market.time_on_market_curve(cleaning.typed_listings(house_detail(spark, folder)), AS_OF)
+
+
+def first_price_vs_estate_history(spark: SparkSession, folder: str) -> DataFrame:
+    listings = cleaning.typed_listings(house_detail(spark, folder))
+    return market.first_price_vs_estate_history(listings, estate_trend(spark, folder))
+
+
+def matched_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    return weekly.matched_price_index(cleaning.typed_listings(house_detail(spark, folder)))
+
+
+def weekly_market_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The weekly report, appended to a new stored report and read back."""
+    return jobs.run_weekly_report(spark, house_detail(spark, folder), work_location(spark, "weekly_report"))
+
+
 # ---------------------------------------------------------------- export increments
 
 

@@ -870,3 +870,81 @@ SELECT estate, houseType, floor, area_m2, len(links) AS n_links, links,
   min_price, max_price
 FROM g WHERE len(links) >= 2
 """
+
+TIME_ON_MARKET_CURVE_SQL = f"""
+WITH {TYPED_OBSERVATIONS},
+l AS (
+  SELECT arg_max(city_of, k) AS city, CAST(floor((epoch_us(max(time)) - epoch_us(min(time))) / 86400e6) AS INTEGER) AS day,
+    max(time) <= TIMESTAMP '2024-06-01 00:00:00' - INTERVAL 72 HOUR AS gone
+  FROM (
+    SELECT link, time, {{'city': city}} AS city_of, -row_number() OVER (PARTITION BY link ORDER BY time DESC, _id) AS k
+    FROM valid WHERE link IS NOT NULL
+  ) GROUP BY link
+),
+d AS (SELECT city, day, count(*) AS departed FROM l WHERE gone GROUP BY city, day),
+r AS (
+  SELECT d.city, d.day, d.departed, (SELECT count(*) FROM l WHERE l.city IS NOT DISTINCT FROM d.city AND l.day >= d.day) AS at_risk
+  FROM d
+)
+SELECT a.city.city AS city, a.day, a.at_risk, a.departed, (
+    SELECT product(1 - b.departed / b.at_risk) FROM r b WHERE b.city IS NOT DISTINCT FROM a.city AND b.day <= a.day
+  ) AS still_listed
+FROM r a
+"""
+
+FIRST_PRICE_VS_ESTATE_HISTORY_SQL = rf"""
+WITH {TYPED_OBSERVATIONS},
+f AS (
+  SELECT *, CASE WHEN area_m2 <> 0 THEN CAST(price_dec AS DOUBLE) * 10000 / CAST(area_m2 AS DOUBLE) END AS unit_price
+  FROM valid WHERE link IS NOT NULL QUALIFY row_number() OVER (PARTITION BY link ORDER BY time, _id) = 1
+),
+pts AS (
+  SELECT _id, estateName, p.date AS date, p.price AS price, pos FROM (
+    SELECT _id, estateName, unnest(trends) AS p, generate_subscripts(trends, 1) AS pos FROM estate_trend
+  )
+  WHERE p.price IS NOT NULL AND regexp_full_match(p.date, '\d{{4}}-\d{{2}}-\d{{2}}')
+    AND try_strptime(p.date, '%Y-%m-%d') IS NOT NULL
+),
+j AS (
+  SELECT f.link, f.estateName, f.time, f.unit_price, CAST(p.date AS DATE) AS level_date, p.price AS level
+  FROM f LEFT JOIN pts p ON f.estateName = p.estateName AND CAST(p.date AS DATE) <= CAST(f.time AS DATE)
+  QUALIFY row_number() OVER (PARTITION BY f.link ORDER BY p.date DESC NULLS LAST, p._id, p.pos) = 1
+)
+SELECT link, estateName, time AS first_seen, unit_price, level_date, level,
+  (unit_price / nullif(level, 0) - 1) * 100 AS premium_pct
+FROM j
+"""
+
+LATEST_OF_WEEK = """
+latest AS (
+  SELECT *, CAST(date_trunc('week', time) AS DATE) AS week FROM valid WHERE link IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY link, date_trunc('week', time) ORDER BY time DESC, _id) = 1
+)
+"""
+
+MATCHED_PRICE_INDEX_SQL = f"""
+WITH {TYPED_OBSERVATIONS.replace("price_dec IS NOT NULL)", "price_dec > 0)")}, {LATEST_OF_WEEK},
+weeks AS (
+  SELECT city, week, lag(week) OVER (PARTITION BY city ORDER BY week) AS before FROM (SELECT DISTINCT city, week FROM latest)
+),
+steps AS (
+  SELECT w.city, w.week, count(b.link) AS matched, coalesce(avg(ln(a.price_dec::DOUBLE / b.price_dec::DOUBLE)), 0) AS step
+  FROM weeks w JOIN latest a ON a.city IS NOT DISTINCT FROM w.city AND a.week = w.week
+  LEFT JOIN latest b ON b.link = a.link AND b.city IS NOT DISTINCT FROM w.city AND b.week = w.before
+  GROUP BY w.city, w.week
+)
+SELECT city, week, matched, 100 * exp(sum(step) OVER (PARTITION BY city ORDER BY week)) AS price_index FROM steps
+"""
+
+WEEKLY_MARKET_REPORT_SQL = f"""
+WITH {TYPED_OBSERVATIONS}, {CHANGE_POINTS}, {LATEST_OF_WEEK},
+life AS (SELECT link, min(week) AS first, max(week) AS last FROM latest GROUP BY link),
+cuts AS (
+  SELECT DISTINCT link, CAST(date_trunc('week', time) AS DATE) AS week FROM kept WHERE price_dec > 0 AND price_dec < prev_price
+)
+SELECT l.week, l.city, count(*) AS active, count(*) FILTER (WHERE f.first = l.week) AS appeared,
+  count(*) FILTER (WHERE f.last = l.week) AS departed, count(c.link) AS cuts, {UNIT_PRICE} AS price
+FROM latest l JOIN life f ON l.link = f.link LEFT JOIN cuts c ON c.link = l.link AND c.week = l.week
+WHERE l.week BETWEEN DATE '2024-03-04' AND DATE '2024-05-20'
+GROUP BY l.week, l.city
+"""

@@ -80,3 +80,18 @@ def test_refresh_warns_when_documents_share_a_name(spark, tmp_path, caplog):
     with caplog.at_level(logging.WARNING):
         jobs.run_estate_trend_refresh(spark, current, str(tmp_path))
     assert "1 estate names are shared" in caplog.text
+
+
+def test_weekly_report_appends_new_weeks_only(spark, tmp_path):
+    # Monday 2024-03-04 starts the first week, 2024-03-11 the second.
+    first = observations(spark, [(1, "a", "2024-03-05 10:00:00", "100")])
+    both = first.union(observations(spark, [(2, "a", "2024-03-12 10:00:00", "90"), (3, "b", "2024-03-06 10:00:00", "70")]))
+    location = str(tmp_path / "report")
+
+    def report(raw):
+        out = jobs.run_weekly_report(spark, raw, location)
+        return sorted((str(r["week"]), r["active"], r["appeared"], r["cuts"]) for r in out.collect())
+
+    week_one = ("2024-03-04", 1, 1, 0)
+    assert report(first) == report(first) == [week_one]
+    assert report(both) == report(both) == [week_one, ("2024-03-11", 1, 0, 1)]

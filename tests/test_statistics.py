@@ -136,27 +136,35 @@ def test_similar_listings_against_exact_neighbours(spark, odd_dir):
     rows = cleaning.with_area(current.where(F.col("link").isNotNull())).select(
         "link", matching.listing_fingerprint(current).alias("t")
     ).collect()
-    tokens = {r["link"]: set(r["t"]) for r in rows}
-    by_print = {}
-    for link, t in tokens.items():
-        by_print.setdefault(frozenset(t), []).append(link)
-    reps = {min(v): k for k, v in by_print.items()}
+    tokens = {r["link"]: frozenset(r["t"]) for r in rows}
 
     def sim(a, b):
         return len(a & b) / len(a | b)
 
-    # Every reported similarity is exact.
+    # Every listing is there, and every reported similarity is exact.
+    assert {r["link"] for r in got} == set(tokens)
     for r in got:
+        assert r["link"] != r["similar_link"]
         assert abs(sim(tokens[r["link"]], tokens[r["similar_link"]]) - r["similarity"]) < 1e-9
-    # Most listings find their exact nearest other fingerprint (when it is within range).
-    found = {(r["link"], r["rank"]): r["similarity"] for r in got}
-    hits = total = 0
+    # Copies come first, and most listings find their exact nearest neighbour.
+    nearest = {r["link"]: r["similarity"] for r in got if r["rank"] == 1}
+    hits = 0
     for link, t in tokens.items():
-        best = max((sim(t, p) for rep, p in reps.items() if p != frozenset(t)), default=0.0)
-        if best >= 0.4:
-            total += 1
-            hits += abs(found.get((link, 1), -1.0) - best) < 1e-9
-    assert total and hits / total >= 0.9
+        best = max(sim(t, other) for name, other in tokens.items() if name != link)
+        assert best < 1 or nearest[link] == 1
+        hits += abs(nearest[link] - best) < 1e-9
+    assert hits / len(tokens) >= 0.9
+
+
+def test_similar_listings_compares_pairs_in_line_with_listings(spark):
+    """Made-up listings of one estate that share most of their words."""
+    from estatelens.operators import matching
+
+    def pairs(n):
+        rows = [(f"l{i:05d}", ["bright", "estate:E", f"area:{i % 50}", f"view{i}"]) for i in range(n)]
+        return matching._neighbours_in_order(spark.createDataFrame(rows, "rep string, tokens array<string>"), 4, 2, 3).count()
+
+    assert 0 < pairs(3000) < 11 * pairs(300)
 
 
 def test_exact_quantiles_with_a_dominant_group_and_repeated_values(spark):
