@@ -75,12 +75,13 @@ def normalize_listings(raw: DataFrame) -> DataFrame:
     return distinct_documents(typed_listings(raw))
 
 
-def listing_rejects(raw: DataFrame) -> DataFrame:
-    """Every ``_id`` that cannot be typed, with the first reason and the raw value.
+def with_reject_reasons(raw: DataFrame) -> DataFrame:
+    """Typed fields plus ``reason``: why a row cannot be typed, null when it can."""
+    return with_typed_fields(raw).withColumn("reason", reject_reason())
 
-    Together with :func:`normalize_listings` it splits the distinct ids exactly.
-    """
-    typed = with_typed_fields(raw).withColumn("reason", reject_reason())
+
+def rejected_documents(typed: DataFrame) -> DataFrame:
+    """The rejects among rows of :func:`with_reject_reasons`, one per ``_id``."""
     value = (
         F.when(F.col("reason") == "bad_price", F.col("price_text"))
         .when(F.col("reason") == "bad_time", F.col("gmtCreated"))
@@ -90,6 +91,14 @@ def listing_rejects(raw: DataFrame) -> DataFrame:
     )
 
 
+def listing_rejects(raw: DataFrame) -> DataFrame:
+    """Every ``_id`` that cannot be typed, with the first reason and the raw value.
+
+    Together with :func:`normalize_listings` it splits the distinct ids exactly.
+    """
+    return rejected_documents(with_reject_reasons(raw))
+
+
 def normalize_crawl_times(raw: DataFrame) -> DataFrame:
     """Crawl times stored as text or as native dates, as one timestamp column."""
     return distinct_documents(

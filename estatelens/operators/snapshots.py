@@ -70,7 +70,12 @@ def current_listings(raw: DataFrame, as_of: str = DEFAULT_AS_OF, hours: int = RE
 
 def count_recent(raw: DataFrame, as_of: str = DEFAULT_AS_OF, hours: int = RECENT_HOURS) -> DataFrame:
     """Number of distinct valid, titled recent observations, before one per link is kept."""
-    return recent_titled(raw, as_of, hours).agg(F.count_distinct("_id").alias("n"))
+    return count_documents(recent_titled(raw, as_of, hours))
+
+
+def count_documents(listings: DataFrame) -> DataFrame:
+    """Number of distinct observations."""
+    return listings.agg(F.count_distinct("_id").alias("n"))
 
 
 def latest_observation_per_listing(listings: DataFrame) -> DataFrame:

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from estatelens import schemas
 from estatelens.operators import backfill, estates, snapshots, trends, weekly
-from estatelens.operators.cleaning import listing_rejects, typed_listings
+from estatelens.operators.cleaning import export_listings, rejected_documents, typed_listings, with_reject_reasons
+from estatelens.session import cut_lineage
 from estatelens.sources import export
 from estatelens.sources.storage import VersionedParts, VersionedTable, append_rows, join_path, path_exists, write_snapshot
 
@@ -57,21 +58,25 @@ def run_current_listings(
     (``recent_count``) and the current listings themselves (``current``, a new
     complete version tagged with the run time).  With ``reuse_completed`` a
     version already completed for the same run time is kept, which is how a
-    restarted schedule skips a finished step.
+    restarted schedule skips a finished step.  The observations are read and
+    parsed once: what all three need, rejects and recent rows, is kept aside.
     """
     tag = run_tag(as_of)
     current = VersionedTable(spark, join_path(location, "current"))
     done = current.find(tag) if reuse_completed else None
     counts = VersionedTable(spark, join_path(location, "recent_count"))
     if done is None:
-        VersionedTable(spark, join_path(location, "rejects")).write(listing_rejects(raw), tag)
-        count_df = snapshots.count_recent(raw, as_of)
-        counts.write(count_df, tag)
-        done = current.write(snapshots.current_listings(raw, as_of), tag)
+        rejected = F.col("reason").isNotNull()
+        wanted = rejected | (F.col("title").isNotNull() & snapshots.recent_window(as_of))
+        parsed = cut_lineage(with_reject_reasons(raw).where(wanted))
+        recent = parsed.where(~rejected)
+        VersionedTable(spark, join_path(location, "rejects")).write(rejected_documents(parsed), tag)
+        counts.write(snapshots.count_documents(recent), tag)
+        done = current.write(export_listings(snapshots.latest_per_listing(recent)), tag)
     n = counts.find(tag)
-    recent = counts.read_version(n).first()["n"] if n else 0
-    log.info("current listings %s: %d recent titled observations", as_of, recent)
-    return CurrentListingsResult(current, done.name, recent)
+    recent_count = counts.read_version(n).first()["n"] if n else 0
+    log.info("current listings %s: %d recent titled observations", as_of, recent_count)
+    return CurrentListingsResult(current, done.name, recent_count)
 
 
 def run_estate_trend_refresh(
