@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from estatelens import schemas
 from estatelens.functions import parsing as P
-from estatelens.operators import analytics, cleaning, estates, market, matching, models, quality, snapshots, trends, weekly
+from estatelens.operators import analytics, cleaning, estates, market, matching, models, quality, snapshots, trends, versions, weekly
 from estatelens.plans import jobs
 from estatelens.session import cut_lineage, work_location
 from estatelens.sources.storage import VersionedTable
@@ -193,6 +193,10 @@ def title_changes(spark: SparkSession, folder: str) -> DataFrame:
     return trends.title_changes(house_detail(spark, folder))
 
 
+def listing_versions(spark: SparkSession, folder: str) -> DataFrame:
+    return versions.listing_versions(cleaning.typed_listings(house_detail(spark, folder)))
+
+
 # ---------------------------------------------------------------- reports
 
 

@@ -948,3 +948,31 @@ FROM latest l JOIN life f ON l.link = f.link LEFT JOIN cuts c ON c.link = l.link
 WHERE l.week BETWEEN DATE '2024-03-04' AND DATE '2024-05-20'
 GROUP BY l.week, l.city
 """
+
+LISTING_VERSIONS_SQL = rf"""
+WITH {TYPED_OBSERVATIONS},
+t AS (
+  SELECT link, time, _id, price_dec AS price, CASE WHEN area IS NOT NULL THEN area_m2 END AS area_m2,
+    nullif(regexp_replace(title, '^[\s\x{{3000}}]+|[\s\x{{3000}}]+$', '', 'g'), '') AS title,
+    nullif(regexp_replace(estateName, '^[\s\x{{3000}}]+|[\s\x{{3000}}]+$', '', 'g'), '') AS estateName,
+    nullif(regexp_replace(houseType, '^[\s\x{{3000}}]+|[\s\x{{3000}}]+$', '', 'g'), '') AS houseType,
+    nullif(regexp_replace(floor, '^[\s\x{{3000}}]+|[\s\x{{3000}}]+$', '', 'g'), '') AS floor
+  FROM valid WHERE link IS NOT NULL
+),
+s AS (
+  SELECT link, time, _id, {{
+    'title': last_value(title IGNORE NULLS) OVER w, 'estateName': last_value(estateName IGNORE NULLS) OVER w,
+    'houseType': last_value(houseType IGNORE NULLS) OVER w, 'floor': last_value(floor IGNORE NULLS) OVER w,
+    'area_m2': last_value(area_m2 IGNORE NULLS) OVER w, 'price': price
+  }} AS state
+  FROM t WINDOW w AS (PARTITION BY link ORDER BY time, _id ROWS UNBOUNDED PRECEDING)
+),
+v AS (
+  SELECT * FROM s
+  QUALIFY row_number() OVER (PARTITION BY link ORDER BY time, _id) = 1
+    OR state IS DISTINCT FROM lag(state) OVER (PARTITION BY link ORDER BY time, _id)
+)
+SELECT link, CAST(row_number() OVER w AS INTEGER) AS version, time AS valid_from, lead(time) OVER w AS valid_to,
+  state.title, state.estateName, state.houseType, state.floor, state.area_m2, state.price
+FROM v WINDOW w AS (PARTITION BY link ORDER BY time, _id)
+"""
