@@ -240,9 +240,9 @@ def read_snapshots(spark: SparkSession, location: str, schema: T.StructType, fmt
     return df.withColumn("run_date", F.col("run_date").cast("date"))
 
 
-def append_rows(df: DataFrame, location: str, fmt: str = "parquet") -> None:
+def append_rows(df: DataFrame, location: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
     """Insert rows into a collection without touching what it holds."""
-    df.write.mode("append").format(fmt).save(location)
+    df.write.mode("append").format(fmt).partitionBy(*partition_by or []).save(location)
 
 
 def unique_name(prefix: str) -> str:
