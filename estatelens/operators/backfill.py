@@ -1,15 +1,15 @@
 """Replaying past daily runs in one pass instead of one job per day.
 
 A daily run at ``d 00:00:00`` sees the observations inserted before that
-instant (an id's first 8 hex digits are its insertion second).  Rather than
-re-reading the observations for every run, each observation is copied to
-exactly the run days that can use it, and all runs are computed together,
-keyed by their run day.
+instant (an id's first 8 hex digits are its insertion second).  Estate points
+copy each observation to the few run days that can use it.  Listing trends are
+computed once and cut for every run day; only listings whose observations
+arrived out of order are replayed day by day.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatelens.functions import parsing as P
@@ -17,7 +17,7 @@ from estatelens.functions.aggregates import unit_price_of_sums
 from estatelens.operators.cleaning import typed_listings, with_area
 from estatelens.operators.estates import estate_snapshot_label
 from estatelens.operators.snapshots import RECENT_HOURS
-from estatelens.operators.trends import flag_price_changes, price_points, summarize_price_changes
+from estatelens.operators.trends import ORDER, flag_price_changes, price_points
 
 
 def first_visible_run(_id: str = "_id") -> F.Column:
@@ -62,15 +62,60 @@ def daily_estate_points(raw: DataFrame, first_run: str, last_run: str, hours: in
     )
 
 
+def listings_with_late_rows(points: DataFrame) -> DataFrame:
+    """Links with an observation that became visible after one that follows it in time order.
+
+    ``points`` carry ``visible``, the run day that first sees them.  Each listing
+    is reduced to its first and last observation per such day before the days
+    are compared, so a listing with very many observations is no task's burden.
+    """
+    place = F.struct(*ORDER)
+    days = points.groupBy("link", "visible").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    earlier = Window.partitionBy("link").orderBy("visible").rowsBetween(Window.unboundedPreceding, -1)
+    return days.withColumn("before", F.max("last").over(earlier)).where("first < before").select("link").distinct()
+
+
 def listing_trend_snapshots(raw: DataFrame, run_days: list[str]) -> DataFrame:
     """Listing trends as each run day in ``run_days`` would have computed them.
 
-    Every observation is copied to the listed run days after its insertion,
-    and the change detection runs keyed by (run day, listing).
+    Where observations became visible in time order, a run day's trend is the
+    beginning of the last day's trend, so the change detection runs once
+    (``replay`` null).  Late observations can change what follows them; their
+    listings are replayed for every run day.
     """
-    days = F.array(*[F.lit(d).cast("date") for d in run_days])
-    pts = price_points(raw).withColumn(
-        "run_date", F.explode(F.filter(days, lambda d: d >= first_visible_run()))
+    days = F.array(*[F.lit(d).cast("date") for d in sorted(run_days)])
+    # The first listed run day that sees the observation.
+    visible = F.get(F.filter(days, lambda d: d >= first_visible_run()), 0)
+    points = price_points(raw).withColumn("visible", visible).where(F.col("visible").isNotNull())
+    late = listings_with_late_rows(points).select(F.col("link").alias("_link"), F.lit(True).alias("_late"))
+    once = F.array(F.lit(None).cast("date"))
+    replays = F.when(F.col("_late"), F.filter(days, lambda d: d >= F.col("visible"))).otherwise(once)
+    keyed = (
+        points.join(late, F.col("link").eqNullSafe(F.col("_link")), "left")
+        .withColumn("replay", F.explode(replays))
+        .drop("_link", "_late")
+    )
+    change = F.when(F.col("keep"), F.struct("time", "_id", "price_text", "visible"))
+    histories = (
+        flag_price_changes(keyed, ["replay", "link"])
+        .groupBy("replay", "link")
+        .agg(
+            F.min_by("title", F.struct(*ORDER)).alias("title"),
+            F.min("visible").alias("first"),
+            F.sort_array(F.collect_list(change)).alias("changes"),
+        )
+    )
+    seen_by = F.when(F.col("replay").isNull(), F.filter(days, lambda d: d >= F.col("first"))).otherwise(F.array("replay"))
+    return (
+        histories.withColumn("run_date", F.explode(seen_by))
+        .withColumn("changes", F.filter("changes", lambda c: c["visible"] <= F.col("run_date")))
+        .select(
+            "run_date",
+            "title",
+            F.col("link").alias("houseLink"),
+            F.size("changes").cast("int").alias("trendSize"),
+            F.transform("changes", lambda c: F.struct(c["time"].alias("date"), c["price_text"].alias("price"))).alias(
+                "trend"
+            ),
+        )
     )
-    keys = ["run_date", "link"]
-    return summarize_price_changes(flag_price_changes(pts, keys), keys)

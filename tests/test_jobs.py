@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -107,6 +108,17 @@ def test_listing_backfill_equals_daily_runs(spark, small_dir):
         assert have == want, d
 
 
+def test_only_listings_with_late_rows_are_replayed(spark):
+    def seen(*rows):
+        columns = "link string, time timestamp, _id string, visible int"
+        return backfill.listings_with_late_rows(spark.createDataFrame([*rows], columns))
+
+    one, two = dt.datetime(2024, 5, 1), dt.datetime(2024, 5, 2)
+    in_order = [("a", None, "1", 1), ("a", one, "2", 1), ("a", one, "2", 1), ("a", two, "3", 2)]
+    late = [("b", two, "4", 1), ("b", one, "5", 2), (None, one, "7", 1), (None, one, "6", 3)]
+    assert {r["link"] for r in seen(*in_order, *late).collect()} == {"b", None}
+
+
 def test_listing_backfill_resumes_with_missing_days(spark, small_dir):
     raw = q.house_detail(spark, small_dir)
     loc = join_path(_scratch(), "listing_backfill")
