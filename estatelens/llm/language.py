@@ -18,10 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from estatelens.llm.tables import bounded_sample, free_name, in_pieces, read_corpus, stored
+from estatelens.llm.tables import free_name, in_pieces, read_corpus, stored
 
-#: Documents with a declared language that the trigram model is fitted on, about.
-TRAINING_ROWS = 20_000
 #: Slots that byte trigrams are hashed into.
 TRIGRAM_SLOTS = 1 << 14
 #: How often a declared language is right.
@@ -35,6 +33,8 @@ OTHER_PRIOR = 0.01
 MIN_PROBABILITY = 0.5
 
 _CHUNK = 1 << 19
+#: Languages that a task counts at a time; what it has is passed on when more turn up.
+_COUNTED_LANGUAGES = 256
 _FOLD = np.arange(256, dtype=np.uint32)
 _FOLD[65:91] += 32
 _FOLD[[b for b in range(128) if not chr(b).isalpha()]] = 32
@@ -68,24 +68,32 @@ def _trigrams(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.nda
 
 def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: dict[str, np.ndarray] = {}
-    for batch in batches:
+
+    def counted() -> Iterator[pa.RecordBatch]:
+        for language, found in counts.items():
+            seen = np.nonzero(found[:TRIGRAM_SLOTS])[0]
+            yield pa.RecordBatch.from_pydict(
+                {"language": pa.array([language] * len(seen), pa.string()), "slot": pa.array(seen, pa.int64()), "n": pa.array(found[seen], pa.int64())}
+            )
+        counts.clear()
+
+    for batch in in_pieces(batches):
         languages = batch.column("language").to_pylist()
         for slots, rows, starts in _trigrams(batch.column("text")):
             for row, low, high in zip(rows, starts, [*starts[1:], len(slots)], strict=True):
                 found = np.bincount(slots[low:high], minlength=TRIGRAM_SLOTS + 1)
                 counts[languages[row]] = counts.get(languages[row], 0) + found
-    for language, found in counts.items():
-        seen = np.nonzero(found[:TRIGRAM_SLOTS])[0]
-        yield pa.RecordBatch.from_pydict(
-            {"language": pa.array([language] * len(seen), pa.string()), "slot": pa.array(seen, pa.int64()), "n": pa.array(found[seen], pa.int64())}
-        )
+        if len(counts) > _COUNTED_LANGUAGES:
+            yield from counted()
+    yield from counted()
 
 
 def fit_trigrams(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     """Languages and the log probability of every trigram slot in each, from ``labelled(language, text)``.
 
-    What reaches the driver is a table of slots by languages, however many
-    documents there are.  The last slot stands for no trigram.
+    All documents are counted, so that a rare language is learned too.  What
+    reaches the driver is a table of slots by languages, however many documents
+    there are.  The last slot stands for no trigram.
     """
     counted = labelled.mapInArrow(_count_trigrams, "language string, slot long, n long")
     table = counted.groupBy("language", "slot").agg(F.sum("n").alias("n")).toPandas()
@@ -138,7 +146,6 @@ def identify_languages(
     declared: str | None = None,
     host: str | None = None,
     suffix: str | None = None,
-    training_rows: int = TRAINING_ROWS,
     keep_text: bool = True,
 ) -> DataFrame:
     """``docs`` with ``language`` and ``language_probability`` (names lengthened if taken).
@@ -158,7 +165,7 @@ def identify_languages(
     }
     facts = docs.select(F.col(text).alias("text"), *[c.alias(k) for k, c in evidence.items()])
     known = facts.where("declared is not null").select(F.col("declared").alias("language"), "text")
-    languages, scores = fit_trigrams(bounded_sample(known, ["language", "text"], training_rows))
+    languages, scores = fit_trigrams(known)
     if not languages:
         kept = docs if keep_text else docs.drop(text)
         return kept.withColumn(name, absent).withColumn(probability, F.lit(None).cast("double"))

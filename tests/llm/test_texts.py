@@ -127,6 +127,18 @@ def test_languages_follow_text_and_declaration(spark, docs, nothing):
     assert language.identify_languages(nothing, declared="lang").count() == 0
 
 
+def test_a_rare_language_is_learned_among_many_documents(spark):
+    # Made-up words of two languages, the second in 1 of 2,000 documents.
+    rows = spark.range(60_000).selectExpr(
+        "id as doc_id",
+        "if(id % 2000 = 7, 'les eaux étaient très élevées là où ', 'the thing with that other there ') as text",
+        "if(id % 2000 = 7, 'fr', 'en') as lang",
+    )
+    found = language.identify_languages(rows.withColumn("text", F.repeat("text", F.lit(9))), declared="lang")
+    got = {(r["lang"], r["language"]): r["count"] for r in found.groupBy("lang", "language").count().collect()}
+    assert got == {("en", "en"): 59_970, ("fr", "fr"): 30}
+
+
 def test_quality_scores_tell_held_out_noise_from_prose(spark, docs):
     def noise(i):
         # Made-up prose with symbols behind every word.
