@@ -7,8 +7,8 @@ phase moves these probabilities through the null space of two constraints, the
 expected number of documents and the expected number of words, so both totals
 stay exactly where they are while one probability after another reaches 0 or
 1.  Groups of documents fly on their own; the two undecided documents that
-each group leaves fly together in the next pass, until a landing problem of at
-most two documents per source remains.
+each group leaves fly together in the next pass.  A source whose documents fit
+one group lands: its last two documents are decided at once.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ WEIGHTS = (3, 1, 2)
 #: Size of the mix over the size of all sources, and the most a source may be repeated.
 MIX_RATIO = 1.5
 MAX_REPEATS = 2.0
-#: Documents that fly together in one task.
+#: Documents of a source that fly together in one task, about.
 FLIGHT_ROWS = 50_000
 _EPSILON = 1e-9
 
@@ -109,14 +109,15 @@ def _landing(share: list[float], size: list[int]) -> list[float]:
     return out
 
 
-def _fly(last: bool, seed: int):
+def _fly(seed: int):
     def run(group: pd.DataFrame) -> pd.DataFrame:
+        last = group["parts"].iloc[0] == 1
         # Large documents first, so that those left undecided are small.
         group = group.sort_values(["size", "order", "row"], ascending=[False, True, True], kind="stable")
         sizes = group["size"].tolist()
         draw = random.Random(f"{seed} {sizes[0]} {len(sizes)} {group['order'].iloc[0]}")
         share = _flight(group["share"].tolist(), sizes, draw)
-        return group.assign(share=_landing(share, sizes) if last else share)
+        return group.assign(share=_landing(share, sizes) if last else share).drop(columns="parts")
 
     return run
 
@@ -125,22 +126,26 @@ def draw_copies(rows: DataFrame, seed: int = 0, flight_rows: int = FLIGHT_ROWS)
     """Decide ``rows(row, order, source, size, share)``: the same columns with every share at 0 or 1.
 
     ``order`` spreads the rows over groups and fixes their order, so the
-    result does not depend on how the table is partitioned.
+    result does not depend on how the table is partitioned.  Groups have about
+    ``flight_rows`` rows, four at least: each leaves up to two undecided, so
+    with smaller ones a source might never come to an end.
     """
+    flight_rows = max(4, flight_rows)
     rows = rows.select("row", "order", "source", "size", "share")
     decided, undecided = None, stored(rows, "mix")
     while True:
-        n = undecided.count()
-        groups = -(-n // flight_rows)
+        # Sources that need several groups: one for every ``flight_rows`` rows at most, however many sources there are.
+        sizes = undecided.groupBy(F.col("source").alias("large_source")).agg(F.count(F.lit(1)).alias("n"))
+        large = stored(sizes.where(F.col("n") > flight_rows), "large_sources")
+        grouped = undecided.join(F.broadcast(large), F.expr("source <=> large_source"), "left").select(
+            *undecided.columns, F.coalesce(F.ceil(F.col("n") / flight_rows), F.lit(1)).alias("parts")
+        )
         flown = stored(
-            undecided.groupBy("source", F.pmod("order", F.lit(max(1, groups))).alias("part")).applyInPandas(
-                _fly(groups <= 1, seed), undecided.schema
-            ),
-            "mix",
+            grouped.groupBy("source", F.pmod("order", "parts").alias("part")).applyInPandas(_fly(seed), undecided.schema), "mix"
         )
         done = flown.where("share in (0, 1)")
         decided = done if decided is None else decided.unionByName(done)
-        if groups <= 1:
+        if large.isEmpty():
             return decided
         undecided = flown.where("share not in (0, 1)")
 

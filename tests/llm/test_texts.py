@@ -42,6 +42,18 @@ def test_mix_reaches_targets_and_repeats_no_document_more_than_twice(docs, nothi
     assert mixed.select(F.sum(F.size(F.regexp_extract_all("text", F.lit(WORD.pattern), F.lit(0))))).first()[0] == sum(r["taken"] for r in got)
 
 
+def test_mix_decides_every_document_of_many_sources(spark):
+    rows = spark.range(1500).selectExpr(
+        "id as row", "xxhash64(id) as order", "if(id < 300, null, id % 40) as source", "id % 50 + 1 as size", "0.3D as share"
+    )
+    rows = rows.withColumn("source", F.col("source").cast("string"))
+    # Far more sources than rows in a group, and one source of many groups.
+    got = mixing.draw_copies(rows, flight_rows=7).toPandas()
+    assert sorted(got["row"]) == list(range(1500)) and set(got["share"]) == {0.0, 1.0}
+    words = got.assign(taken=got["share"] * got["size"]).groupby("source", dropna=False)[["taken", "size"]].sum()
+    assert ((words["taken"] - 0.3 * words["size"]).abs() <= 50).all()
+
+
 def test_targets_stop_at_the_cap_and_share_the_excess_by_weight(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 100), ("c", 100), (None, 100)], "source string, size long")
     got = {r["source"]: r["target"] for r in mixing.source_targets(sizes).collect()}
