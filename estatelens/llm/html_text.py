@@ -6,11 +6,14 @@ with a Gaussian and clustered at their standard deviation.  Lines belong to
 regions (the article element, or the nearest container), and the regions that
 hold dense text are the article, short lines included.  What a page marks as
 menu, header, footer, sidebar, notice, advert, form or comments never counts.
+Ids that are made from heading text mark nothing: "related-work" is a section
+of the article.
 """
 
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -34,6 +37,7 @@ BLOCKS = frozenset(
     "html body article main section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead tbody tfoot tr td th "
     "blockquote pre figure figcaption address details summary hr header hgroup fieldset center".split()
 ) | SKIPPED
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTAINERS = frozenset("body article main section div td".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Words in an element's class, id or role that mark it as something beside the article.
@@ -46,6 +50,27 @@ ASIDE_WORDS = frozenset(
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+def _has_aside_word(names: str) -> bool:
+    for name in names.split():
+        parts = [p.lower() for p in _NAME_PARTS.findall(name)]
+        if parts and parts[0] not in ("has", "with", "no", "without") and ASIDE_WORDS.intersection(parts):
+            return True
+    return False
+
+
+def _letters(text: str) -> str:
+    """What a heading and an id made from it have in common."""
+    return "".join(c for c in unicodedata.normalize("NFKD", text).casefold() if c.isalpha())
+
+
+class _Section:
+    """A section of an article that only its id marks as something else: it counts if the id repeats its first heading."""
+
+    def __init__(self, name: str) -> None:
+        self.name = _letters(name)
+        self.counts: bool | None = None
+
+
 def _is_aside(tag: str, attributes: list[tuple[str, str | None]], in_article: bool) -> bool:
     if tag in SKIPPED or (tag == "header" and not in_article):
         return True
@@ -54,11 +79,8 @@ def _is_aside(tag: str, attributes: list[tuple[str, str | None]], in_article: bo
     values = dict(attributes)
     if "hidden" in values or "display:none" in (values.get("style") or "").replace(" ", "").lower():
         return True
-    for name in " ".join(values.get(k) or "" for k in ("class", "id", "role")).split():
-        parts = [p.lower() for p in _NAME_PARTS.findall(name)]
-        if parts and parts[0] not in ("has", "with", "no", "without") and ASIDE_WORDS.intersection(parts):
-            return True
-    return False
+    names = ("class", "role") if in_article else ("class", "id", "role")
+    return _has_aside_word(" ".join(values.get(k) or "" for k in names))
 
 
 class _Lines(HTMLParser):
@@ -67,20 +89,29 @@ class _Lines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, tuple[int, bool]]] = []
-        self._open: list[tuple[str, bool, tuple[int, bool]]] = []
+        self._open: list[tuple[str, bool, tuple[int, bool], tuple[_Section, ...]]] = []
+        self._found: list[tuple[tuple[str, int, tuple[int, bool]], tuple[_Section, ...]]] = []
         self._text: list[str] = []
         self._tags = 0
         self._regions = 0
 
     @property
-    def _state(self) -> tuple[bool, tuple[int, bool]]:
-        """Whether the place is skipped, and its region: a number and whether it is an article."""
-        return self._open[-1][1:] if self._open else (False, (0, False))
+    def _state(self) -> tuple[bool, tuple[int, bool], tuple[_Section, ...]]:
+        """Whether the place is skipped, its region (a number and whether it is an article), and the sections in doubt around it."""
+        return self._open[-1][1:] if self._open else (False, (0, False), ())
+
+    def _in_heading(self) -> bool:
+        return next((tag for tag, *_ in reversed(self._open) if tag != "span"), "") in HEADINGS
 
     def _end_line(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            self.lines.append((text, max(1, self._tags), self._state[1]))
+            _, region, sections = self._state
+            if sections and self._in_heading():
+                for section in sections:
+                    if section.counts is None:
+                        section.counts = section.name == _letters(text)
+            self._found.append(((text, max(1, self._tags), region), sections))
         self._text, self._tags = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -94,12 +125,20 @@ class _Lines(HTMLParser):
         if tag == "p":
             # A paragraph ends the one before it.
             self._close("p", until=CONTAINERS | SKIPPED)
-        skipped, region = self._state
+        skipped, region, sections = self._state
         in_article = region[1]
         if not in_article and tag in CONTAINERS:
             self._regions += 1
             region = (self._regions, tag in ("article", "main"))
-        self._open.append((tag, skipped or _is_aside(tag, attrs, in_article), region))
+        skipped = skipped or _is_aside(tag, attrs, in_article)
+        values = dict(attrs)
+        name = values.get("id") or ""
+        if in_article and not skipped and tag not in HEADINGS | {"main", "article"} and _has_aside_word(name) and not self._in_heading():
+            if tag == "section" or "section" in (values.get("class") or "").split():
+                sections = (*sections, _Section(name))
+            else:
+                skipped = True
+        self._open.append((tag, skipped, region, sections))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -133,6 +172,7 @@ class _Lines(HTMLParser):
     def finish(self) -> None:
         self.close()
         self._end_line()
+        self.lines = [line for line, sections in self._found if all(section.counts for section in sections)]
 
 
 def _smooth(ratios: np.ndarray, sigma: float) -> np.ndarray:

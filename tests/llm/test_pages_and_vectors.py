@@ -28,6 +28,17 @@ def test_article_text_without_what_surrounds_it():
     assert [html_text.main_text(x) for x in (None, "", "<p>", "<![if x]>a", "just text")] == ["", "", "", "a", "just text"]
 
 
+def test_ids_made_from_headings_hide_no_article_text():
+    page = """<article><h1>Trees</h1><p>Intro.</p><h2 id="search-algorithms">Search algorithms</h2><p>Depth first.</p>
+    <section id="related-work"><h2>2. Related <i>work</i><a href="#related-work">¶</a></h2><p>Others.</p>
+    <section id="share-of-nodes"><h3>Share of nodes</h3><p>Half.</p></section></section>
+    <div class="section" id="navigation"><h2><span id="Navigation">Navigation</span></h2><p>Up and down.</p></div>
+    <section id="related"><h2>More to read</h2><p>Teaser.</p></section><section id="notice" class="popup"><h2>Notice</h2></section>
+    <div id="comments"><h2>Comments</h2><p>First!</p></div><div role="search"><p>Find</p></div></article>"""
+    want = "Trees Intro. Search algorithms Depth first. 2. Related work¶ Others. Share of nodes Half. Navigation Up and down."
+    assert html_text.main_text(page) == want
+
+
 def test_pages_keep_their_other_columns(spark):
     pages = spark.createDataFrame([(1, PAGE, "x"), (1, None, "y")], "page_id long, html string, main_text string")
     got = html_text.extract_main_text(pages)
