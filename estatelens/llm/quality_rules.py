@@ -24,8 +24,6 @@ SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 _WHITE = " \t\n\x0b\f\r"
-#: Bits of a packed window that hold its position; the others hold its hash.
-_PLACE_BITS = 24
 _ROUNDS = 50
 #: Beliefs about the rules before any document is seen: bad votes are rare among
 #: good documents, while a bad document usually breaks one or two rules only.
@@ -47,31 +45,27 @@ def _without(text: Column, characters: str) -> Column:
 def _repeat_words(words: Column) -> Column:
     """Number of words inside three-word windows that the text has more than once.
 
-    Windows are sorted as one long each, hash in front and position behind, so
-    equal windows become neighbours; their words are then compared.
+    Windows are sorted by their hash, then position, so equal windows become
+    neighbours; their words are then compared.
     """
-    place = F.lit((1 << _PLACE_BITS) - 1).cast("long")
 
     def window(i: Column) -> Column:
         digest = F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))
-        return F.shiftleft(digest, _PLACE_BITS).bitwiseOR(i.cast("long"))
-
-    def at(x: Column) -> Column:
-        return x.bitwiseAND(place).cast("int")
+        return F.struct(digest.alias("digest"), i.alias("place"))
 
     def same(x: Column, y: Column) -> Column:
-        equal = F.shiftright(x, _PLACE_BITS) == F.shiftright(y, _PLACE_BITS)
+        equal = x["digest"] == y["digest"]
         for k in range(3):
-            equal = equal & (F.get(words, at(x) + k) == F.get(words, at(y) + k))
+            equal = equal & (F.get(words, x["place"] + k) == F.get(words, y["place"] + k))
         return F.coalesce(equal, F.lit(False))
 
     def covered(places: Column) -> Column:
         spans = F.transform(places, lambda p, i: F.least(F.lit(3), F.coalesce(F.get(places, i + 1) - p, F.lit(3))))
         return F.aggregate(spans, F.lit(0), lambda a, n: a + n)
 
-    def repeated(packed: Column) -> Column:
-        twice = F.filter(packed, lambda x, i: same(x, F.get(packed, i - 1)) | same(x, F.get(packed, i + 1)))
-        return _let(F.sort_array(F.transform(twice, at)), covered)
+    def repeated(windows: Column) -> Column:
+        twice = F.filter(windows, lambda x, i: same(x, F.get(windows, i - 1)) | same(x, F.get(windows, i + 1)))
+        return _let(F.sort_array(F.transform(twice, lambda x: x["place"])), covered)
 
     found = _let(F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), window)), repeated)
     return F.when(F.size(words) > 3, found).otherwise(0).cast("long")

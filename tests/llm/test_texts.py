@@ -77,6 +77,13 @@ def test_measures_of_quality_rules(docs, nothing):
     assert quality_rules.judge_quality(nothing).count() == 0
 
 
+def test_repeats_are_found_around_a_window_with_a_similar_hash(spark):
+    # Made-up words: the hashes of both windows end in the same 40 bits.
+    text = "w1364725 and so w2038906 and so w1364725 and so"
+    got = quality_rules.text_measures(spark.createDataFrame([(1, text)], "doc_id long, text string"))
+    assert got.first()["n_repeat_words"] == 6
+
+
 def test_simhash_groups_are_the_components_of_close_fingerprints(docs, nothing):
     rows = rows_of(docs)
     prints = [simhash.fingerprint(t) for _, t in rows]
