@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelens.llm.tables import read_corpus
+from estatelens.llm.tables import give_back_memory, read_corpus
 
 #: Split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -48,8 +48,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordB
     task = TaskContext.get().partitionId()
     for k, batch in enumerate(batches):
         yield (task << 32) | k, batch, batch.column("words").flatten().dictionary_encode()
-    # Workers are reused: give back what Arrow holds on to.
-    pa.default_memory_pool().release_unused()
+    give_back_memory()
 
 
 def _dictionaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,6 +100,7 @@ def _encode_words(ranks: dict[bytes, int], pattern: str):
             yield pa.RecordBatch.from_arrays(
                 [batch.column("block"), batch.column("slot"), pa.array(ids, pa.binary())], names=["block", "slot", "ids"]
             )
+        give_back_memory()
 
     return encode
 
@@ -200,6 +200,7 @@ def decode(encoded: DataFrame, ranks_path: str, ids: str = "ids", decoded: str =
                 offsets = pa.py_buffer(sizes[ends].astype(np.int32))
                 joined = pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, offsets, tokens.buffers()[2]])
                 yield pa.RecordBatch.from_arrays([*batch.columns, joined], names=names)
+        give_back_memory()
 
     return encoded.mapInArrow(look_up, schema)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -47,12 +48,20 @@ def bounded_sample(df: DataFrame, keys: list[str], rows: int) -> DataFrame:
     return df.where(F.pmod(F.xxhash64(*keys), F.lit(share)) == 0) if share > 1 else df
 
 
-def in_pieces(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
-    """Arrow batches in pieces of a few hundred rows, so that what is made from each stays small.
+def give_back_memory() -> None:
+    """Return freed memory to the system, as Python workers live on between tasks.
 
-    Memory that Arrow holds on to is given back at the end, as workers are reused.
+    Both Arrow's pool and the C library keep what was freed for later use.
     """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
+def in_pieces(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """Arrow batches in pieces of a few hundred rows, so that what is made from each stays small."""
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
-    pa.default_memory_pool().release_unused()
+    give_back_memory()
