@@ -19,6 +19,7 @@ from estatelens.functions.quantiles import exact_lower_quantiles
 from estatelens.functions.parsing import PRICE_UNIT_YUAN, as_timestamp
 from estatelens.operators.cleaning import with_area
 from estatelens.operators.estates import newest_listing_order
+from estatelens.operators.market import newest_crawl
 from estatelens.session import cut_lineage
 
 # Headline tokens are separated by runs of ASCII white space or the full-width space.
@@ -230,6 +231,34 @@ def estate_unit_price_by_district(current: DataFrame, estates: DataFrame) -> Dat
     )
 
 
+CUBE = ["city", "district", "houseType", "month"]
+
+
+def market_cube(listings: DataFrame, estates: DataFrame) -> DataFrame:
+    """Homes and yuan per m² by city, district, house type and month, with every subtotal.
+
+    A home counts once a month, by its latest crawl.  ``level`` names the columns
+    that a row is a total for, so a missing city differs from all cities.
+    Where months are summed up a home still counts once, while each month's
+    price and area enter the sums.
+    """
+    district = estates.groupBy(F.col("estateExtId").alias("_ext")).agg(F.min("district").alias("district"))
+    newest = F.min_by(F.struct("city", "estateExtId", "houseType", "price", "area"), newest_crawl())
+    homes = (
+        listings.where(F.col("link").isNotNull())
+        .groupBy("link", F.to_date(F.date_trunc("month", "time")).alias("month"))
+        .agg(newest.alias("r"))
+        .select("link", "month", "r.*")
+    )
+    rows = with_area(homes.join(district, F.col("estateExtId") == F.col("_ext"), "left"))
+    level = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE])
+    return (
+        rows.cube(*CUBE)
+        .agg(level.alias("level"), F.count_distinct("link").alias("listings"), unit_price_of_sums().alias("price"))
+        .select("level", *CUBE, "listings", "price")
+    )
+
+
 def estate_crawl_freshness(listings: DataFrame, as_of: str, hours: int = 72) -> DataFrame:
     """How long ago each estate was last crawled, and its recently seen listings."""
     as_of_ts = as_timestamp(as_of)

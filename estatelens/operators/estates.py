@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from estatelens import schemas
 from estatelens.functions.aggregates import unit_price_of_sums
+from estatelens.functions.parsing import strip_space
 from estatelens.operators.cleaning import with_area
 
 DAY_FORMAT = "yyyy-MM-dd"
@@ -381,3 +382,56 @@ def estate_history_coverage(current: DataFrame, history: DataFrame, run_day: str
         F.coalesce("documents", F.lit(0)).alias("documents"),
         F.datediff(F.lit(run_day).cast("date"), F.to_date("last_date")).alias("days_behind"),
     )
+
+
+# ---------------------------------------------------------------- history by estate id
+
+
+def identified_points(history: DataFrame, directory: DataFrame) -> DataFrame:
+    """Every stored point with the estate id of its document, and why it can't be kept.
+
+    A document without an id gets the only one that the directory has for its
+    name, surrounding white space aside.  ``reason`` is null for the points that
+    make up the estate's series: priced, on a real day, and the first stored of
+    their day by document and position.  A document without points has one row
+    with a null ``pos``.
+    """
+    ids = directory.groupBy(strip_space("name").alias("_name")).agg(
+        F.count_distinct("estateExtId").alias("_ids"), F.min("estateExtId").alias("_only")
+    )
+    known = history.join(ids.where("_ids = 1"), strip_space("estateName") == F.col("_name"), "left")
+    points = known.select(
+        "_id", "estateName", F.coalesce("estateExtId", "_only").alias("estateExtId"), F.posexplode_outer("trends").alias("pos", "point")
+    ).select("_id", "estateName", "estateExtId", "pos", "point.*")
+    # Documents without an id stand for themselves.
+    own = F.when(F.col("estateExtId").isNull(), F.col("_id"))
+    reason = (
+        F.when(F.col("pos").isNull(), F.lit(None))
+        .when(F.col("price").isNull(), F.lit("null_price"))
+        .when(F.col("date").isNull() | ~_valid_day(F.col("date")), F.lit("bad_date"))
+    )
+    points = points.withColumn("own", own).withColumn("reason", reason)
+    same_day = Window.partitionBy("estateExtId", "own", "date", F.col("reason").isNull()).orderBy("_id", "pos")
+    repeated = F.col("pos").isNotNull() & F.col("reason").isNull() & (F.row_number().over(same_day) > 1)
+    return points.withColumn("reason", F.when(repeated, F.lit("repeated_date")).otherwise(F.col("reason")))
+
+
+def history_by_estate_id(points: DataFrame) -> DataFrame:
+    """One history document per estate id from :func:`identified_points`, its days in ascending order.
+
+    The document with the lowest ``_id`` gives its id and name to the estate.
+    """
+    kept = F.when(F.col("pos").isNotNull() & F.col("reason").isNull(), F.struct("date", "price"))
+    return (
+        points.groupBy("estateExtId", "own")
+        .agg(F.min(F.struct("_id", "estateName")).alias("first"), F.sort_array(F.collect_list(kept)).alias("trends"))
+        .select("first._id", "first.estateName", "estateExtId", F.col("trends").cast(schemas.ESTATE_TREND["trends"].dataType).alias("trends"))
+    )
+
+
+def names_of_several_estates(history: DataFrame, directory: DataFrame) -> DataFrame:
+    """Estate names, without surrounding white space, that several estate ids go by."""
+    named = history.select(strip_space("estateName").alias("estateName"), "estateExtId").union(
+        directory.select(strip_space("name"), "estateExtId")
+    )
+    return named.groupBy("estateName").agg(F.sort_array(F.collect_set("estateExtId")).alias("estateExtIds")).where(F.size("estateExtIds") > 1)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens import schemas
-from estatelens.operators import backfill, estates, snapshots, trends, weekly
+from estatelens.operators import backfill, differences, estates, snapshots, trends, weekly
 from estatelens.operators.cleaning import export_listings, rejected_documents, typed_listings, with_reject_reasons
 from estatelens.session import cut_lineage
 from estatelens.sources import export
@@ -120,6 +120,72 @@ def run_listing_price_trends(
     return spark.read.schema(schemas.LISTING_TRENDS).parquet(target)
 
 
+def published_days(spark: SparkSession, location: str) -> dict[str, str]:
+    """Run days that readers of the published trends can see, and the path of each day's snapshot."""
+    pointer = VersionedTable(spark, join_path(location, "published"))
+    rows = pointer.read_latest(schemas.PUBLISHED_DAYS).collect()  # two at most
+    return {r["run_date"]: r["path"] for r in sorted(rows)}
+
+
+def read_published_trends(spark: SparkSession, location: str) -> DataFrame:
+    """The newest published snapshot of the listing trends; empty before the first one."""
+    days = published_days(spark, location)
+    reader = spark.read.schema(schemas.LISTING_TRENDS)
+    return reader.parquet(days[max(days)]) if days else spark.createDataFrame([], schemas.LISTING_TRENDS)
+
+
+def run_trend_snapshot_publish(
+    spark: SparkSession, raw: DataFrame, location: str, run_date: str = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Publish the ``run_date`` snapshot of the listing trends and report what changed since the day before.
+
+    A day's snapshot holds what was stored before that day.  Readers follow a
+    pointer, a small table naming the published days.  It moves only once the
+    snapshot is complete, so a run that stops halfway leaves readers where they
+    were, and a rerun replaces the same day's snapshot.  The pointer keeps its
+    newest day and the day before it; older snapshots leave the list, and
+    clearing their files is left to the storage's own expiry rules.
+    """
+    day_before = (dt.date.fromisoformat(run_date) - dt.timedelta(days=1)).isoformat()
+    days = published_days(spark, location)
+    due = [run_date] if day_before in days else [day_before, run_date]
+    snapshots_ = backfill.listing_trend_snapshots(raw, due)
+    if len(due) > 1:
+        snapshots_ = cut_lineage(snapshots_)
+    store = VersionedParts(spark, join_path(location, "snapshots"), "run_date")
+    for day in due:
+        own = snapshots_.where(F.col("run_date") == F.lit(day).cast("date")).select(*schemas.LISTING_TRENDS.names)
+        days[day] = store.write(own, day)
+    newest = max(days)
+    oldest = (dt.date.fromisoformat(newest) - dt.timedelta(days=1)).isoformat()
+    entries = [(day, path) for day, path in days.items() if day >= oldest]
+    VersionedTable(spark, join_path(location, "published")).write(spark.createDataFrame(entries, schemas.PUBLISHED_DAYS).repartition(1))
+    newer, older = (spark.read.schema(schemas.LISTING_TRENDS).parquet(days[d]) for d in (run_date, day_before))
+    return differences.snapshot_changes(newer, older)
+
+
+def run_trend_history_migration(
+    spark: SparkSession, history_location: str, directory: DataFrame, report_location: str
+) -> DataFrame:
+    """Rewrite the stored estate history by estate id instead of by name.
+
+    The result is the next complete version of the history.  ``report_location``
+    gets the points that had to be left out (``quarantine``) and the names that
+    several estates share (``shared_names``), with a warning for each such name.
+    Migrating a migrated history changes nothing.
+    """
+    store = VersionedTable(spark, history_location)
+    history = store.read_latest(schemas.ESTATE_TREND)
+    points = cut_lineage(estates.identified_points(history, directory))
+    dropped = points.where(F.col("reason").isNotNull()).select("_id", F.col("pos").alias("position"), "reason", "date", "price")
+    VersionedTable(spark, join_path(report_location, "quarantine")).write(dropped)
+    names = VersionedTable(spark, join_path(report_location, "shared_names"))
+    version = names.write(estates.names_of_several_estates(points.select("estateName", "estateExtId"), directory))
+    for row in names.read_version(version).toLocalIterator():
+        log.warning("estate name %s is shared by the estates %s", row["estateName"], ", ".join(row["estateExtIds"]))
+    return store.read_version(store.write(estates.history_by_estate_id(points), "by-estate-id"), schemas.ESTATE_TREND)
+
+
 def run_daily_refresh(
     spark: SparkSession,
     raw: DataFrame,
@@ -222,11 +288,16 @@ def run_weekly_report(
     """Append the weeks that the stored market report lacks and return the whole report.
 
     Weeks already stored stay as they are, so a repeated run adds nothing.  A
-    report has one row per week and city; each run appends its rows as one
-    file, which is there as a whole or not at all.
+    week is held back until crawls reach 72 hours past its end: only then has a
+    home that wasn't seen again departed.  A report has one row per week and
+    city; each run appends its rows as one file, which is there as a whole or
+    not at all.
     """
     listings = typed_listings(raw)
     report = weekly.weekly_market_report(listings, trends.price_change_points(raw), first_week, last_week)
+    crawled_until = listings.agg(F.max("time")).first()[0]
+    settled = F.date_add("week", 7).cast("timestamp") + F.make_dt_interval(hours=F.lit(snapshots.RECENT_HOURS))
+    report = report.where(settled <= F.lit(crawled_until).cast("timestamp"))
     if path_exists(spark, location):
         stored = spark.read.schema(report.schema).parquet(location).select("week").distinct()
         report = report.join(stored, "week", "left_anti")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from estatelens import schemas
 from estatelens.functions import parsing as P
-from estatelens.operators import analytics, cleaning, estates, market, matching, models, quality, snapshots, trends, versions, weekly
+from estatelens.operators import analytics, cleaning, differences, estates, hedonic, interest, market, matching, models, quality, snapshots, trends, versions, weekly
 from estatelens.plans import jobs
 from estatelens.session import cut_lineage, work_location
 from estatelens.sources.storage import VersionedTable
@@ -24,10 +24,13 @@ from estatelens.sources.tables import (
     read_estate_detail,
     read_estate_trend,
     read_house_detail,
+    read_listing_interest,
     table_location,
 )
 
 AS_OF = snapshots.DEFAULT_AS_OF
+#: Run time after the landed crawl export.
+EXPORT_AS_OF = "2024-06-01 06:00:00"
 
 
 def house_detail(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,6 +49,10 @@ def detail_export(spark: SparkSession, folder: str) -> DataFrame:
     return read_detail_export(spark, table_location(folder, "detail_export"))
 
 
+def listing_interest(spark: SparkSession, folder: str) -> DataFrame:
+    return read_listing_interest(spark, table_location(folder, "listing_interest"))
+
+
 def current(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
     """Typed current listings at ``as_of``."""
     return snapshots.current_rows(house_detail(spark, folder), as_of)
@@ -166,6 +173,13 @@ def estate_trend_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.run_estate_trend_refresh(spark, cur.read(), seeded_history(spark, folder), AS_OF)
 
 
+def trend_history_by_estate_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Migrate a copy of the stored history from estate names to estate ids."""
+    return jobs.run_trend_history_migration(
+        spark, seeded_history(spark, folder), estate_detail(spark, folder), work_location(spark, "trend_migration")
+    )
+
+
 def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The scheduled run: current listings, then the estate history, restartable."""
     return jobs.run_daily_refresh(
@@ -181,6 +195,11 @@ def listing_price_trends(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.run_listing_price_trends(spark, house_detail(spark, folder), work_location(spark, "house_result"))
 
 
+def trend_snapshot_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the run day's listing trends and return what changed since the day before."""
+    return jobs.run_trend_snapshot_publish(spark, house_detail(spark, folder), work_location(spark, "published_trends"))
+
+
 def price_change_points(spark: SparkSession, folder: str) -> DataFrame:
     return trends.price_change_points(house_detail(spark, folder))
 
@@ -197,9 +216,17 @@ def listing_versions(spark: SparkSession, folder: str) -> DataFrame:
     return versions.listing_versions(cleaning.typed_listings(house_detail(spark, folder)))
 
 
+def interest_by_listing_version(spark: SparkSession, folder: str) -> DataFrame:
+    return interest.interest_by_version(listing_versions(spark, folder), listing_interest(spark, folder))
+
+
 # ---------------------------------------------------------------- reports
 
 
+def market_cube(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.market_cube(cleaning.typed_listings(house_detail(spark, folder)), estate_detail(spark, folder))
+
+
 def city_unit_price(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.city_unit_price(current(spark, folder))
 
@@ -344,6 +371,10 @@ def matched_price_index(spark: SparkSession, folder: str) -> DataFrame:
     return weekly.matched_price_index(cleaning.typed_listings(house_detail(spark, folder)))
 
 
+def hedonic_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    return hedonic.hedonic_price_index(cleaning.typed_listings(house_detail(spark, folder)))
+
+
 def weekly_market_report(spark: SparkSession, folder: str) -> DataFrame:
     """The weekly report, appended to a new stored report and read back."""
     return jobs.run_weekly_report(spark, house_detail(spark, folder), work_location(spark, "weekly_report"))
@@ -363,6 +394,11 @@ def upsert_detail_export(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def export_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """What the landed export would change among the published listings."""
+    return differences.export_differences(house_detail(spark, folder), detail_export(spark, folder), EXPORT_AS_OF)
+
+
 def listing_trend_table_merge(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.run_listing_trend_table_merge(
         spark, house_detail(spark, folder), detail_export(spark, folder), work_location(spark, "trend_table"), "export"

@@ -976,3 +976,87 @@ SELECT link, CAST(row_number() OVER w AS INTEGER) AS version, time AS valid_from
   state.title, state.estateName, state.houseType, state.floor, state.area_m2, state.price
 FROM v WINDOW w AS (PARTITION BY link ORDER BY time, _id)
 """
+
+TREND_SNAPSHOT_PUBLISH_SQL = f"""
+WITH snapshots AS ({LISTING_TREND_BACKFILL_SQL}),
+new AS (SELECT * FROM snapshots WHERE run_date = DATE '2024-06-01'),
+old AS (SELECT *, true AS there FROM snapshots WHERE run_date = DATE '2024-05-31')
+SELECT n.houseLink, CASE WHEN o.there THEN 'changed' ELSE 'added' END AS change, n.title, n.trendSize, o.trendSize AS old_trendSize
+FROM new n LEFT JOIN old o ON n.houseLink IS NOT DISTINCT FROM o.houseLink
+WHERE o.there IS NULL OR n.title IS DISTINCT FROM o.title OR n.trendSize <> o.trendSize OR n.trend IS DISTINCT FROM o.trend
+"""
+
+TREND_HISTORY_BY_ESTATE_ID_SQL = r"""
+WITH names AS (
+  SELECT regexp_replace(name, '^[\s\x{3000}]+|[\s\x{3000}]+$', '', 'g') AS name, min(estateExtId) AS id
+  FROM estate_detail GROUP BY 1 HAVING count(DISTINCT estateExtId) = 1
+),
+docs AS (
+  SELECT t._id, t.estateName, coalesce(t.estateExtId, n.id) AS id, trends
+  FROM estate_trend t LEFT JOIN names n ON regexp_replace(t.estateName, '^[\s\x{3000}]+|[\s\x{3000}]+$', '', 'g') = n.name
+),
+grouped AS (SELECT *, CASE WHEN id IS NULL THEN _id END AS own FROM docs),
+points AS (
+  SELECT id, own, _id, unnest(trends).date AS date, unnest(trends).price AS price, generate_subscripts(trends, 1) AS pos FROM grouped
+),
+kept AS (
+  SELECT * FROM points
+  WHERE price IS NOT NULL AND regexp_full_match(date, '\d{4}-\d{2}-\d{2}') AND try_strptime(date, '%Y-%m-%d') IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id, own, date ORDER BY _id, pos) = 1
+),
+series AS (SELECT id, own, list({'date': date, 'price': price} ORDER BY date) AS trends FROM kept GROUP BY id, own),
+firsts AS (SELECT * FROM grouped QUALIFY row_number() OVER (PARTITION BY id, own ORDER BY _id) = 1)
+SELECT f._id, f.estateName, f.id AS estateExtId, coalesce(s.trends, []) AS trends
+FROM firsts f LEFT JOIN series s ON f.id IS NOT DISTINCT FROM s.id AND f.own IS NOT DISTINCT FROM s.own
+"""
+
+INTEREST_BY_LISTING_VERSION_SQL = f"""
+WITH versions AS ({LISTING_VERSIONS_SQL}),
+weeks AS (SELECT DISTINCT * FROM listing_interest),
+pairs AS (
+  SELECT w.*, v.version, v.valid_from, v.price,
+    epoch_us(least(coalesce(v.valid_to, TIMESTAMP '9999-01-01'), w.weekStart + INTERVAL 7 DAY)) - epoch_us(greatest(v.valid_from, w.weekStart)) AS valid
+  FROM weeks w LEFT JOIN versions v
+    ON v.link = w.link AND v.valid_from < w.weekStart + INTERVAL 7 DAY AND coalesce(v.valid_to, TIMESTAMP '9999-01-01') > w.weekStart
+    AND v.valid_from IS DISTINCT FROM v.valid_to
+),
+shares AS (SELECT *, coalesce(valid / sum(valid) OVER (PARTITION BY link, weekStart), 1.0) AS share FROM pairs)
+SELECT link, version, valid_from, price, sum(coalesce(views, 0) * share) AS views, sum(coalesce(saves, 0) * share) AS saves,
+  sum(coalesce(viewings, 0) * share) AS viewings
+FROM shares GROUP BY link, version, valid_from, price
+"""
+
+MARKET_CUBE_SQL = f"""
+WITH {TYPED_OBSERVATIONS},
+latest AS (
+  SELECT *, CAST(date_trunc('month', time) AS DATE) AS month FROM valid WHERE link IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY link, date_trunc('month', time) ORDER BY time DESC, _id) = 1
+),
+d AS (SELECT estateExtId, min(district) AS district FROM estate_detail GROUP BY estateExtId),
+homes AS (SELECT l.*, d.district FROM latest l LEFT JOIN d ON l.estateExtId = d.estateExtId)
+SELECT concat_ws(',', CASE WHEN grouping(city) = 0 THEN 'city' END, CASE WHEN grouping(district) = 0 THEN 'district' END,
+    CASE WHEN grouping(houseType) = 0 THEN 'houseType' END, CASE WHEN grouping(month) = 0 THEN 'month' END) AS level,
+  city, district, houseType, month, count(DISTINCT link) AS listings, {UNIT_PRICE} AS price
+FROM homes GROUP BY CUBE (city, district, houseType, month)
+"""
+
+# Current listings before and after the export is loaded, six hours into the run day.
+_PUBLISHED = f"""
+WITH {TYPED_OBSERVATIONS}, {CURRENT_ROWS.replace("2024-06-01 00:00:00", "2024-06-01 06:00:00")}
+SELECT link, true AS there, price_dec, CAST(CAST(price_dec AS DOUBLE) AS VARCHAR) AS price,
+  title, estateExtId, estateName, city, houseType, area, floor FROM cur
+"""
+_DIFFERING = ["area", "city", "estateExtId", "estateName", "floor", "houseType", "price", "title"]
+EXPORT_DIFFERENCES_SQL = f"""
+WITH merged_obs AS ({UPSERT_DETAIL_EXPORT_SQL}), before AS ({_PUBLISHED}),
+after AS ({_PUBLISHED.replace("SELECT DISTINCT * FROM house_detail", "SELECT DISTINCT * FROM merged_obs")}),
+pairs AS (
+  SELECT coalesce(b.link, a.link) AS link, b.there AS old, a.there AS new, b.price_dec AS old_price, a.price_dec AS new_price,
+    CASE WHEN b.there AND a.there THEN list_filter([{", ".join(f"CASE WHEN a.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c in _DIFFERING)}],
+      lambda x: x IS NOT NULL) ELSE [] END AS changed_columns
+  FROM before b FULL JOIN after a ON a.link IS NOT DISTINCT FROM b.link
+)
+SELECT link, CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'dropped' ELSE 'changed' END AS change,
+  changed_columns, old_price, new_price
+FROM pairs WHERE old IS NULL OR new IS NULL OR len(changed_columns) > 0
+"""

@@ -76,3 +76,15 @@ LISTING_TRENDS = T.StructType(
         T.StructField("trend", T.ArrayType(LISTING_TREND_POINT)),
     ]
 )
+
+# What readers of the listing trends are pointed to: the published run days.
+PUBLISHED_DAYS = T.StructType([T.StructField("run_date", _S), T.StructField("path", _S)])
+
+# Weekly attention that listing pages drew.
+LISTING_INTEREST = T.StructType(
+    [
+        T.StructField("link", _S),
+        T.StructField("weekStart", T.DateType()),
+        *[T.StructField(c, T.LongType()) for c in ["views", "saves", "viewings"]],
+    ]
+)

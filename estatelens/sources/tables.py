@@ -31,3 +31,8 @@ def read_estate_trend(spark: SparkSession, location: str, fmt: str = "parquet",
 def read_detail_export(spark: SparkSession, location: str, fmt: str = "parquet", **options) -> DataFrame:
     """Landed JSON-lines crawl increment, one row per text line."""
     return read_table(spark, location, schemas.DETAIL_EXPORT, fmt, **options)
+
+
+def read_listing_interest(spark: SparkSession, location: str, fmt: str = "parquet", **options) -> DataFrame:
+    """Weekly page views, saves and viewings of each listing."""
+    return read_table(spark, location, schemas.LISTING_INTEREST, fmt, **options)

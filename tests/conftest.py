@@ -11,7 +11,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["house_detail", "estate_detail", "estate_trend", "detail_export"]
+TABLES = ["house_detail", "estate_detail", "estate_trend", "detail_export", "listing_interest", "partner_listings"]
 
 
 def data_root() -> str:

@@ -84,7 +84,8 @@ def test_refresh_warns_when_documents_share_a_name(spark, tmp_path, caplog):
 
 def test_weekly_report_appends_new_weeks_only(spark, tmp_path):
     # Monday 2024-03-04 starts the first week, 2024-03-11 the second.
-    first = observations(spark, [(1, "a", "2024-03-05 10:00:00", "100")])
+    # Each report sees a crawl of a third home well past the end of its last week.
+    first = observations(spark, [(1, "a", "2024-03-05 10:00:00", "100"), (4, "c", "2024-06-10 10:00:00", "50")])
     both = first.union(observations(spark, [(2, "a", "2024-03-12 10:00:00", "90"), (3, "b", "2024-03-06 10:00:00", "70")]))
     location = str(tmp_path / "report")
 
