@@ -37,3 +37,17 @@ def interest_by_version(versions: DataFrame, interest: DataFrame) -> DataFrame:
         .groupBy("link", "version", "valid_from", "price")
         .agg(*[F.sum(F.coalesce(c, F.lit(0)) * share).alias(c) for c in COUNTS])
     )
+
+
+def recent_interest(interest: DataFrame, weeks: int = 4) -> DataFrame:
+    """What was known of a listing's interest on each Monday: mean weekly counts of the ``weeks`` before it.
+
+    Weeks that are missing or null are left out of the mean.
+    """
+    later = F.explode(F.sequence(F.lit(1), F.lit(weeks)))
+    return (
+        interest.distinct()
+        .withColumn("later", later)
+        .groupBy("link", F.date_add("weekStart", F.col("later") * 7).alias("monday"))
+        .agg(*[F.avg(c).alias(c) for c in COUNTS])
+    )

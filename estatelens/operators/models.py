@@ -18,6 +18,10 @@ from estatelens.functions.parsing import PRICE_UNIT_YUAN
 from estatelens.functions.parsing import as_timestamp
 from estatelens.operators.cleaning import with_area
 from estatelens.operators.estates import valid_points_by_day
+from estatelens.operators.interest import recent_interest
+from estatelens.operators.market import listing_lifetimes
+from estatelens.operators.snapshots import RECENT_HOURS
+from estatelens.operators.weekly import week_of
 from estatelens.session import cut_lineage
 
 # Pseudo-count of listings that pulls a sparse group's estimate towards its parent.
@@ -97,17 +101,43 @@ def predict_prices(model: dict, listings: DataFrame) -> DataFrame:
     return df.withColumn("predicted", predicted).drop(*[c for c in df.columns if c not in listings.columns])
 
 
+def shrunk_ratios(examples: DataFrame, rows: DataFrame, levels: list[list[str]], prior: float) -> DataFrame:
+    """Add ``estimate`` to ``rows``: sum of ``part`` over sum of ``whole`` among examples of the same group.
+
+    ``levels`` name the columns of ever finer groups.  Each group's ratio is
+    shrunk towards that of the next coarser one, which counts as much as
+    ``prior`` of ``whole``.  One example more or less therefore never moves an
+    estimate by a jump, and a group without examples takes the coarser ratio.
+    """
+    total = examples.agg(F.sum("part").alias("part"), F.sum("whole").alias("whole")).first()
+    estimate = F.lit(float(total["part"]) / float(total["whole"]) if total["whole"] else 0.0)
+    columns = rows.columns
+    for i, keys in enumerate(levels):
+        sums = examples.groupBy(*[F.col(k).alias(f"_{i}_{k}") for k in keys]).agg(
+            F.sum("part").cast("double").alias(f"_{i}_part"), F.sum("whole").cast("double").alias(f"_{i}_whole")
+        )
+        same = F.lit(True)
+        for k in keys:
+            same = same & F.col(k).eqNullSafe(F.col(f"_{i}_{k}"))
+        rows = rows.join(sums, same, "left")
+        estimate = (F.coalesce(f"_{i}_part", F.lit(0.0)) + prior * estimate) / (F.coalesce(f"_{i}_whole", F.lit(0.0)) + prior)
+    return rows.select(*columns, estimate.alias("estimate"))
+
+
 # ---------------------------------------------------------------- estate forecast
 
+#: Steps between points that a slope must have behind it to count for half.
+SLOPE_PRIOR = 2.0
+
 
-def estate_price_forecast(history: DataFrame, weeks: int = 4, min_points: int = 3) -> DataFrame:
+def estate_price_forecast(history: DataFrame, weeks: int = 4) -> DataFrame:
     """Forecast each estate's yuan per m² for the ``weeks`` weeks after its last point.
 
     Each document's valid points (priced, real ``yyyy-MM-dd`` days, the first
     stored point per day) get a least-squares line of price against day
-    number, fitted with the ``regr_slope`` / ``regr_intercept`` aggregates.
-    With fewer than ``min_points`` points the forecast stays at the last
-    price.  One row per (document, week ahead).
+    number.  The forecast lies between the last price and that line, nearer to
+    the line the more points it has: a single point stays at its price.  One
+    row per (document, week ahead).
     """
     pts = history.select("_id", "estateName", F.explode(valid_points_by_day(F.col("trends"))).alias("p")).select(
         "_id", "estateName", F.col("p.date").alias("date"), F.col("p.price").alias("price")
@@ -122,15 +152,14 @@ def estate_price_forecast(history: DataFrame, weeks: int = 4, min_points: int =
     )
     ahead = fit.withColumn("week", F.explode(F.sequence(F.lit(1), F.lit(weeks))))
     x = F.col("last_x") + F.col("week") * F.lit(7.0)
-    trend = F.col("intercept") + F.col("slope") * x
+    line = F.coalesce(F.col("intercept") + F.col("slope") * x, F.col("last_price"))
+    trust = (F.col("points") - 1) / (F.col("points") - 1 + F.lit(SLOPE_PRIOR))
     return ahead.select(
         "_id",
         "estateName",
         F.col("week").cast("int").alias("week"),
         F.date_format(F.date_add(F.lit("1970-01-01").cast("date"), x.cast("int")), "yyyy-MM-dd").alias("date"),
-        F.when((F.col("points") >= min_points) & F.col("slope").isNotNull(), trend)
-        .otherwise(F.col("last_price"))
-        .alias("forecast"),
+        (F.col("last_price") + trust * (line - F.col("last_price"))).alias("forecast"),
         F.col("last_price"),
         F.col("points"),
     )
@@ -138,80 +167,68 @@ def estate_price_forecast(history: DataFrame, weeks: int = 4, min_points: int =
 
 # ---------------------------------------------------------------- time to delisting
 
+#: Departures that a coarser group's estimate counts for.
+DEPARTURE_PRIOR = 10.0
 
-def time_to_delist(
-    spans: DataFrame, current: DataFrame, places: DataFrame, as_of: str, min_spans: int = 5
-) -> DataFrame:
+
+def _viewing_level() -> F.Column:
+    """Mean weekly viewings in steps that double every other one; null where unknown."""
+    return F.round(2 * F.log2(1 + F.col("viewings"))).cast("int")
+
+
+def time_to_delist(listings: DataFrame, interest: DataFrame, current: DataFrame, as_of: str) -> DataFrame:
     """Expected remaining days on the market for each current listing.
 
-    Completed spans (ended 72 hours or more before ``as_of``) of past
-    listings give a histogram of on-market durations in whole days, per
-    estate and per city (``places`` gives each link's estate and city, from
-    its newest valid row) (a partial aggregate with at most one row per day of
-    history per group).  For a listing already on the market for ``age``
-    days, the estimate is the median duration among past spans that lasted
-    at least as long (a conditional median at day resolution, taken at the
-    middle of its day), minus ``age``; the estate's histogram is used when it
-    holds at least ``min_spans`` such spans, else the city's.
+    Homes that are viewed often go soon.  Every Monday of every listing's past
+    is an example: how often it was being viewed, and how long it then stayed.
+    Listings that are still on the market count too, with the time they have
+    stayed so far and no departure, so that slow sellers are not left out.  The
+    estimate is days stayed per departure among listings viewed as often, in
+    the same city, and in the same estate, each shrunk towards the one before.
+    Nothing after ``as_of`` is used.
     """
     t0 = as_timestamp(as_of)
-    done = spans.where(F.col("end_time") <= t0 - F.make_dt_interval(hours=F.lit(72)))
-    days = (F.unix_micros("end_time") - F.unix_micros("start_time")).cast("double") / F.lit(86400e6)
-    place = places.select(F.col("link").alias("_l"), "estateName", "city")
-    past = cut_lineage(
-        done.join(place, done["link"] == place["_l"], "left").select(
-            "estateName", "city", F.floor(days).cast("int").alias("bin")
-        )
+    lives = listing_lifetimes(listings.where(F.col("time") < t0)).select(
+        "link", "first_seen", "last_seen", "_last.estateName", "_last.city"
     )
-    open_spans = spans.groupBy("link").agg(F.max_by("start_time", "span_no").alias("span_start"))
-    cur = current.join(open_spans.withColumnRenamed("link", "_s"), F.col("link") == F.col("_s"), "left")
-    cur = cur.select(
-        "link",
-        "estateName",
-        "city",
-        ((F.unix_micros(t0) - F.unix_micros(F.coalesce("span_start", "time"))).cast("double") / F.lit(86400e6)).alias(
-            "days_on_market"
-        ),
+    known = recent_interest(interest.where(F.date_add("weekStart", 7) <= F.to_date(t0))).withColumn("viewed", _viewing_level())
+    gone = F.col("last_seen") <= t0 - F.make_dt_interval(hours=F.lit(RECENT_HOURS))
+    monday = F.col("monday").cast("timestamp")
+    stayed = (F.unix_micros(F.when(gone, F.col("last_seen")).otherwise(t0)) - F.unix_micros(monday)) / F.lit(86400e6)
+    examples = cut_lineage(
+        known.join(lives, "link")
+        .where((monday >= F.col("first_seen")) & (stayed > 0))
+        .select("viewed", "estateName", "city", stayed.alias("part"), gone.cast("int").alias("whole"))
     )
-
-    def conditional_median(level: str) -> DataFrame:
-        hist = past.groupBy(level, "bin").agg(F.count(F.lit(1)).alias("_k")).withColumnRenamed(level, "_g")
-        pairs = cur.select("link", level, "days_on_market").join(
-            hist, F.col(level).eqNullSafe(F.col("_g")) & (F.col("bin") >= F.floor("days_on_market"))
-        )
-        w = Window.partitionBy("link").orderBy("bin")
-        ranked = pairs.withColumn("_cum", F.sum("_k").over(w.rowsBetween(Window.unboundedPreceding, 0))).withColumn(
-            "_tot", F.sum("_k").over(Window.partitionBy("link"))
-        )
-        return (
-            ranked.where(F.col("_cum") >= F.ceil(F.col("_tot") / 2))
-            .groupBy("link")
-            .agg(F.min("bin").alias(f"{level}_bin"), F.first("_tot").alias(f"{level}_n"))
-            .withColumnRenamed("link", f"_{level}_link")
+    now = known.where(F.col("monday") == F.to_date(F.date_trunc("week", t0))).select(F.col("link").alias("_k"), "viewed")
+    born = lives.select(F.col("link").alias("_l"), "first_seen")
+    rows = (
+        current.select("link", "estateName", "city", "time")
+        .join(born, F.col("link") == F.col("_l"), "left")
+        .join(now, F.col("link") == F.col("_k"), "left")
+        .select(
+            "link",
+            "estateName",
+            "city",
+            ((F.unix_micros(t0) - F.unix_micros(F.coalesce("first_seen", "time"))) / F.lit(86400e6)).alias("days_on_market"),
+            "viewed",
         )
-
-    by_estate, by_city = conditional_median("estateName"), conditional_median("city")
-    joined = cur.join(by_estate, F.col("link") == F.col("_estateName_link"), "left").join(
-        by_city, F.col("link") == F.col("_city_link"), "left"
     )
-    use_estate = F.coalesce(F.col("estateName_n"), F.lit(0)) >= min_spans
-    total = F.when(use_estate, F.col("estateName_bin")).otherwise(F.col("city_bin")).cast("double") + F.lit(0.5)
-    return joined.select(
+    levels = [["viewed"], ["viewed", "city"], ["viewed", "city", "estateName"]]
+    return shrunk_ratios(examples, rows, levels, DEPARTURE_PRIOR).select(
         "link",
         "estateName",
         "city",
         "days_on_market",
-        total.alias("expected_total_days"),
-        F.greatest(total - F.col("days_on_market"), F.lit(0.0)).alias("expected_remaining_days"),
-        F.when(use_estate, F.col("estateName_n")).otherwise(F.coalesce(F.col("city_n"), F.lit(0))).alias(
-            "comparable_spans"
-        ),
+        (F.col("days_on_market") + F.col("estimate")).alias("expected_total_days"),
+        F.col("estimate").alias("expected_remaining_days"),
     )
 
 
 # ---------------------------------------------------------------- price cut classifier
 
 AGE_EDGES = [1, 2, 3, 5, 7, 10, 14, 21, 30, 45, 60]
+#: Listing-days that a coarser group's cut rate counts for.
 PRIOR_PSEUDO_COUNT = 20.0
 
 
@@ -227,24 +244,28 @@ def _cut_days(change_points: DataFrame) -> DataFrame:
     return cuts.groupBy("link", F.to_date("time").alias("day")).agg(F.count(F.lit(1)).alias("cuts"))
 
 
+def _save_level() -> F.Column:
+    """Visitors in a hundred who save the page, in steps of two; null where unknown."""
+    return F.floor(F.try_divide(F.col("saves") * 50, F.col("views"))).cast("int")
+
+
 def price_cut_classifier(
-    listings: DataFrame, change_points: DataFrame, current: DataFrame, as_of: str, horizon_days: int = 14
+    listings: DataFrame, change_points: DataFrame, interest: DataFrame, current: DataFrame, as_of: str, horizon_days: int = 14
 ) -> DataFrame:
     """Chance that each current listing's asking price is cut within ``horizon_days``.
 
     Training examples are (listing, crawl day) pairs whose label window ends
     before ``as_of``; the label says whether a price cut followed within the
-    horizon.  Features are the listing's age bucket, whether it was cut
-    before, and its estate.  The model is a table of smoothed cut rates:
-    (age, prior cut) rates are shrunk towards the overall rate and estate
-    rates towards those, by ``PRIOR_PSEUDO_COUNT`` examples.  Everything is
-    aggregates over one row per listing-day and small joins.
+    horizon.  Features are how many of its visitors saved the page in the
+    weeks before, the listing's age, whether it was cut before, and its estate.
+    The score is the cut rate of examples alike in ever more of these, each
+    shrunk towards the coarser one.
     """
     t0 = as_timestamp(as_of)
-    days = listings.where(F.col("link").isNotNull()).groupBy("link", F.to_date("time").alias("day")).agg(
+    days = listings.where(F.col("link").isNotNull() & (F.col("time") < t0)).groupBy("link", F.to_date("time").alias("day")).agg(
         F.max_by("estateName", "time").alias("estateName")
     )
-    cuts = _cut_days(change_points)
+    cuts = _cut_days(change_points.where(F.col("time") < t0))
     per_day = days.join(cuts.withColumnRenamed("link", "_l").withColumnRenamed("day", "_d"),
                         (F.col("link") == F.col("_l")) & (F.col("day") == F.col("_d")), "full_outer").select(
         F.coalesce("link", "_l").alias("link"),
@@ -261,38 +282,37 @@ def price_cut_classifier(
         F.sum("cuts").over(w.rangeBetween(Window.unboundedPreceding, 0)).alias("_prior"),
         F.min("day").over(w.rangeBetween(Window.unboundedPreceding, 0)).alias("_first"),
     )
-    feats = cut_lineage(feats)
-    last_labelled = F.date_sub(F.to_date(t0), horizon_days + 1)
-    train = feats.where(F.col("crawled") & (F.col("day") <= last_labelled)).select(
-        "estateName",
-        _age_bucket(F.datediff("day", "_first")).alias("age"),
-        (F.col("_prior") > 0).alias("cut_before"),
-        (F.coalesce("_future", F.lit(0)) > 0).cast("double").alias("label"),
+    saved = recent_interest(interest).select(F.col("link").alias("_s"), "monday", _save_level().alias("saved"))
+    feats = cut_lineage(
+        feats.where("crawled").join(saved, (F.col("link") == F.col("_s")) & (week_of("day") == F.col("monday")), "left").drop("_s", "monday")
     )
-    train = cut_lineage(train)
-    base = train.agg(F.avg("label")).first()[0] or 0.0
-    k = F.lit(PRIOR_PSEUDO_COUNT)
-    level1 = train.groupBy("age", "cut_before").agg(F.sum("label").alias("p1"), F.count(F.lit(1)).alias("n1"))
-    level1 = level1.withColumn("r1", (F.col("p1") + k * F.lit(base)) / (F.col("n1") + k))
-    level2 = train.groupBy("estateName", "age", "cut_before").agg(F.sum("label").alias("p2"), F.count(F.lit(1)).alias("n2"))
-
-    history = feats.where(F.col("crawled")).groupBy("link").agg(
-        F.min("day").alias("first_day"), F.sum("cuts").alias("prior_cuts")
+    last_labelled = F.date_sub(F.to_date(t0), horizon_days + 1)
+    train = cut_lineage(
+        feats.where(F.col("day") <= last_labelled).select(
+            "estateName",
+            "saved",
+            _age_bucket(F.datediff("day", "_first")).alias("age"),
+            (F.col("_prior") > 0).alias("cut_before"),
+            (F.coalesce("_future", F.lit(0)) > 0).cast("int").alias("part"),
+            F.lit(1).alias("whole"),
+        )
     )
-    cur = current.select("link", "estateName").join(history.withColumnRenamed("link", "_h"), F.col("link") == F.col("_h"), "left")
-    cur = cur.select(
-        "link",
-        "estateName",
-        F.datediff(F.to_date(t0), "first_day").alias("days_on_market"),
-        F.coalesce("prior_cuts", F.lit(0)).alias("prior_cuts"),
-    ).withColumn("age", _age_bucket(F.col("days_on_market"))).withColumn("cut_before", F.col("prior_cuts") > 0)
-    l1 = level1.select(F.col("age").alias("_a1"), F.col("cut_before").alias("_c1"), "r1")
-    l2 = level2.select(F.col("estateName").alias("_e2"), F.col("age").alias("_a2"), F.col("cut_before").alias("_c2"), "p2", "n2")
-    scored = cur.join(l1, (F.col("age") == F.col("_a1")) & (F.col("cut_before") == F.col("_c1")), "left").join(
-        l2,
-        F.col("estateName").eqNullSafe(F.col("_e2")) & (F.col("age") == F.col("_a2")) & (F.col("cut_before") == F.col("_c2")),
-        "left",
+    history = feats.groupBy(F.col("link").alias("_h")).agg(F.min("day").alias("first_day"), F.sum("cuts").alias("prior_cuts"))
+    now = saved.where(F.col("monday") == F.to_date(F.date_trunc("week", t0))).select("_s", "saved")
+    rows = (
+        current.select("link", "estateName")
+        .join(history, F.col("link") == F.col("_h"), "left")
+        .join(now, F.col("link") == F.col("_s"), "left")
+        .select(
+            "link",
+            "estateName",
+            "saved",
+            F.datediff(F.to_date(t0), "first_day").alias("days_on_market"),
+            F.coalesce("prior_cuts", F.lit(0)).alias("prior_cuts"),
+        )
+        .withColumn("age", _age_bucket(F.col("days_on_market")))
+        .withColumn("cut_before", F.col("prior_cuts") > 0)
     )
-    r1 = F.coalesce("r1", F.lit(base))
-    score = (F.coalesce("p2", F.lit(0.0)) + k * r1) / (F.coalesce("n2", F.lit(0)) + k)
-    return scored.select("link", "estateName", "days_on_market", "prior_cuts", score.alias("score"))
+    levels = [["saved"], ["saved", "age"], ["saved", "age", "cut_before"], ["saved", "age", "cut_before", "estateName"]]
+    scored = shrunk_ratios(train, rows, levels, PRIOR_PSEUDO_COUNT)
+    return scored.select("link", "estateName", "days_on_market", "prior_cuts", F.col("estimate").alias("score"))

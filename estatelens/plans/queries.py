@@ -441,10 +441,9 @@ def estate_price_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def time_to_delist_model(spark: SparkSession, folder: str) -> DataFrame:
     raw = house_detail(spark, folder)
-    typed = cleaning.typed_listings(raw)
-    spans = cut_lineage(market.listing_market_spans(typed))
-    places = market.listing_lifetimes(typed).select("link", "_last.estateName", "_last.city")
-    return models.time_to_delist(spans, cut_lineage(snapshots.current_rows(raw, AS_OF)), places, AS_OF)
+    return models.time_to_delist(
+        cleaning.typed_listings(raw), listing_interest(spark, folder), snapshots.current_rows(raw, AS_OF), AS_OF
+    )
 
 
 def duplicate_homes_across_links(spark: SparkSession, folder: str) -> DataFrame:
@@ -455,7 +454,11 @@ def duplicate_homes_across_links(spark: SparkSession, folder: str) -> DataFrame:
 def price_cut_classifier(spark: SparkSession, folder: str) -> DataFrame:
     raw = house_detail(spark, folder)
     return models.price_cut_classifier(
-        cleaning.typed_listings(raw), trends.kept_change_points(raw), snapshots.current_rows(raw, AS_OF), AS_OF
+        cleaning.typed_listings(raw),
+        trends.kept_change_points(raw),
+        listing_interest(spark, folder),
+        snapshots.current_rows(raw, AS_OF),
+        AS_OF,
     )
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from estatelens.operators import analytics, cleaning, market, models, quality, snapshots, trends
@@ -58,7 +60,11 @@ def test_price_cut_scores_rank_held_out_cuts(spark, odd_dir):
     as_of = "2024-05-10 00:00:00"
     visible = raw.where(cleaning.P.parse_crawl_time() < cleaning.P.as_timestamp(as_of))
     scores = models.price_cut_classifier(
-        cleaning.typed_listings(visible), trends.kept_change_points(visible), snapshots.current_rows(visible, as_of), as_of
+        cleaning.typed_listings(visible),
+        trends.kept_change_points(visible),
+        q.listing_interest(spark, odd_dir).where("weekStart < '2024-05-01'"),
+        snapshots.current_rows(visible, as_of),
+        as_of,
     )
     later = trends.kept_change_points(raw).where(
         (F.col("price") < F.col("prev_price"))
@@ -71,17 +77,20 @@ def test_price_cut_scores_rank_held_out_cuts(spark, odd_dir):
     neg = [s for s, c in rows if not c]
     assert pos and neg
     wins = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg)
-    assert wins / (len(pos) * len(neg)) > 0.5
+    assert wins / (len(pos) * len(neg)) > 0.65
 
 
-def test_forecast_extends_a_straight_line(spark):
+def test_forecast_trusts_a_line_the_more_points_it_has(spark):
     from estatelens import schemas
 
-    # A made-up estate whose price rises by 70 yuan per week.
-    pts = [(d, 10000.0 + 70.0 * i) for i, d in enumerate(["2024-04-01", "2024-04-08", "2024-04-15", "2024-04-22"])]
-    hist = spark.createDataFrame([("x", "E", "1", pts)], schemas.ESTATE_TREND)
-    got = {r["week"]: r["forecast"] for r in models.estate_price_forecast(hist).collect()}
-    assert [round(got[w], 6) for w in (1, 2)] == [10000.0 + 70.0 * 4, 10000.0 + 70.0 * 5]
+    # Made-up estates whose price rises by 70 yuan per week.
+    days = [(dt.date(2023, 9, 4) + dt.timedelta(weeks=i)).isoformat() for i in range(40)]
+    rows = [(f"{n:02d}", "E", "1", [(d, 10000.0 + 70.0 * i) for i, d in enumerate(days[:n])]) for n in range(1, 41)]
+    ahead = models.estate_price_forecast(spark.createDataFrame(rows, schemas.ESTATE_TREND)).where("week = 2").orderBy("_id").collect()
+    rises = [r["forecast"] - r["last_price"] for r in ahead]
+    assert rises[0] == 0 and rises[-1] > 0.95 * 140
+    steps = [b - a for a, b in zip(rises, rises[1:], strict=False)]
+    assert all(0 < b < a for a, b in zip(steps, steps[1:], strict=False)) and steps[0] < 50
 
 
 def test_duplicate_homes_group_every_matching_link(spark, small_dir):
@@ -194,43 +203,33 @@ def test_exact_quantiles_with_a_dominant_group_and_repeated_values(spark):
             assert got[g][name] == s[max(1, math.ceil(q_ * len(s))) - 1], (g, name)
 
 
-def test_time_to_delist_matches_a_direct_computation(spark, odd_dir):
-    import datetime as dt
-
-    raw = q.house_detail(spark, odd_dir)
-    as_of = snapshots.DEFAULT_AS_OF
-    typed = cleaning.typed_listings(raw)
-    spans = market.listing_market_spans(typed)
-    current = snapshots.current_rows(raw, as_of)
-    places = market.listing_lifetimes(typed).select("link", "_last.estateName", "_last.city")
-    got = {r["link"]: r for r in models.time_to_delist(spans, current, places, as_of).collect()}
-
-    t0 = dt.datetime(2024, 6, 1)
-    cur = {r["link"]: r for r in current.collect()}
-    # Each link's place: estate and city of its newest valid row (lowest _id on a tie).
-    newest = {}
-    for r in typed.where(F.col("link").isNotNull()).collect():
-        k = (-r["time"].timestamp(), r["_id"])
-        if r["link"] not in newest or k < newest[r["link"]][0]:
-            newest[r["link"]] = (k, r["estateName"], r["city"])
-    span_rows = spans.collect()
-    hist = {}
-    for s in span_rows:
-        if s["end_time"] <= t0 - dt.timedelta(hours=72):
-            key = newest[s["link"]][1:]
-            days = int((s["end_time"] - s["start_time"]).total_seconds() // 86400)
-            hist.setdefault(("e", key[0]), []).append(days)
-            hist.setdefault(("c", key[1]), []).append(days)
-    starts = {}
-    for s in span_rows:
-        if s["link"] not in starts or s["span_no"] > starts[s["link"]][0]:
-            starts[s["link"]] = (s["span_no"], s["start_time"])
-    for link, r in cur.items():
-        if link is None:
-            continue
-        age = (t0 - (starts.get(link, (0, r["time"]))[1])).total_seconds() / 86400
-        pools = [sorted(d for d in hist.get(("e", r["estateName"]), []) if d >= math.floor(age)),
-                 sorted(d for d in hist.get(("c", r["city"]), []) if d >= math.floor(age))]
-        pool = pools[0] if len(pools[0]) >= 5 else pools[1]
-        want = pool[math.ceil(len(pool) / 2) - 1] + 0.5 if pool else None
-        assert got[link]["expected_total_days"] == want, link
+def days_left_errors(spark, folder, as_of="2024-05-06 00:00:00", until="2024-05-29 00:00:00"):
+    """Mean error of the estimated days left on the market, and that of the best single guess; later days don't count."""
+    t0, end = dt.datetime.fromisoformat(as_of), dt.datetime.fromisoformat(until)
+    typed = cleaning.typed_listings(q.house_detail(spark, folder))
+    visible = typed.where(F.col("time") < F.lit(as_of).cast("timestamp"))
+    interest = q.listing_interest(spark, folder).where("weekStart < '2024-04-29'")
+    current = snapshots.latest_per_listing(visible.where(F.col("time") > F.lit(as_of).cast("timestamp") - F.expr("interval 72 hours")))
+    estimates = {r["link"]: r["expected_remaining_days"] for r in models.time_to_delist(visible, interest, current, as_of).collect()}
+    last = {r["link"]: r["last"] for r in typed.groupBy("link").agg(F.max("time").alias("last")).collect()}
+    horizon = (end - t0).days
+    pairs = [(min(e, horizon), min((last[k] - t0).total_seconds() / 86400, horizon)) for k, e in estimates.items() if k is not None]
+    actual = sorted(a for _, a in pairs)
+    guess = actual[len(actual) // 2]
+    return sum(abs(e - a) for e, a in pairs) / len(pairs), sum(abs(guess - a) for _, a in pairs) / len(pairs)
+
+
+def test_days_left_on_the_market_beat_a_constant_guess(spark, odd_dir):
+    error, constant = days_left_errors(spark, odd_dir)
+    assert error < 0.9 * constant
+
+
+def test_one_more_example_moves_an_estimate_little(spark):
+    def estimates(n):
+        examples = spark.createDataFrame([("a", 1.0, 1)] * n + [("b", 0.0, 1)] * 50, "g string, part double, whole int")
+        rows = spark.createDataFrame([("a",), ("new",)], "g string")
+        return {r["g"]: r["estimate"] for r in models.shrunk_ratios(examples, rows, [["g"]], 10.0).collect()}
+
+    found = [estimates(n) for n in range(7)]
+    assert found[0]["a"] == 0 and all(0 < b["a"] - a["a"] < 0.2 for a, b in zip(found, found[1:], strict=False))
+    assert found[6]["new"] == pytest.approx(6 / 56)
