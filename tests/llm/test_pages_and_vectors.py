@@ -5,6 +5,9 @@ from __future__ import annotations
 import gzip
 import hashlib
 import os
+import re
+import time
+from html import unescape
 
 import numpy as np
 import pytest
@@ -39,6 +42,47 @@ def test_ids_made_from_headings_hide_no_article_text():
     assert html_text.main_text(page) == want
 
 
+def test_names_that_only_sound_like_page_parts_hide_nothing():
+    long = "<p>" + "Some text here. " * 20 + "</p>"
+    page = f"<article>{long}<p class='share-price'>The price rose.</p><div class='social-history'>Old times.</div></article>"
+    assert html_text.main_text(page).endswith("here. The price rose. Old times.")
+    assert html_text.main_text("<div class='search-page'><article><h1>T</h1><p>Only text.</p></article></div>") == "T Only text."
+    teaser = "<article><h2>Teaser</h2><p>Read this too.</p></article>"
+    assert html_text.main_text(f"<article><h1>A</h1>{long}</article>{teaser}").endswith("Some text here.")
+
+
+def article_of(html):
+    """The article's text in pages whose only markup inside it are paragraphs, headings and emphasis."""
+    inside = re.search("<article>(.*)</article>", html or "", re.DOTALL)
+    broken = re.sub("<(?!/?(b|i|a|em|strong)[ >])[^>]*>", " ", inside[1] if inside else "")
+    return " ".join(unescape(re.sub("<[^>]*>", "", broken)).split())
+
+
+def test_text_density_alone_finds_the_article(spark):
+    pages = [r["html"] for r in spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "pages.parquet")).collect()]
+    want = [article_of(p) for p in pages]
+    assert [html_text.main_text(p) for p in pages] == want
+    alone = sum(html_text.main_text(p, hints=False) == w for p, w in zip(pages, want, strict=True))
+    assert alone >= 0.9 * len(pages)
+
+
+def test_deep_nesting_takes_time_in_proportion():
+    def seconds(depth):
+        start = time.process_time()
+        assert html_text.main_text("<div><span>" * depth + "text" + "</i></section>" * depth) == "text"
+        return time.process_time() - start
+
+    seconds(100)
+    assert seconds(40_000) < 20 * seconds(4_000) + 0.1
+
+
+def test_no_pages_give_no_texts_and_no_archives(spark, tmp_path):
+    none = spark.createDataFrame([], "page_id long, url string, html string")
+    assert html_text.extract_main_text(none).count() == 0
+    warc.write_archives(none, str(tmp_path / "none"))
+    assert warc.read_archives(spark, str(tmp_path / "none")).count() == 0
+
+
 def test_pages_keep_their_other_columns(spark):
     pages = spark.createDataFrame([(1, PAGE, "x"), (1, None, "y")], "page_id long, html string, main_text string")
     got = html_text.extract_main_text(pages)
