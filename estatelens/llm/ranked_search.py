@@ -224,7 +224,11 @@ def _search_pass(docs: DataFrame, queries: list[tuple[object, list[bytes]]], top
     vectors = counted.mapInArrow(_impact_vectors(weights), "doc_id long, norm double, terms array<int>, impacts array<int>").where("norm > 0")
     order, found = [F.desc("norm"), F.asc("doc_id")], "query int, doc_id long, score long"
     # One bucket of the longest vectors gives every query a score to beat, wherever its other documents are searched.
-    longest = vectors.orderBy(*order).limit(BUCKET_ROWS).mapInArrow(_search(coded, weights, [1] * len(coded), top), found)
+    # Which of the long vectors these are decides nothing but how soon searches end.
+    share = max(0.0, 1 - BUCKET_ROWS / weights.n_docs)
+    long = vectors.agg(F.percentile_approx("norm", share, 100_000)).first()[0] if share else 0.0
+    longest = vectors.where(F.col("norm") > (long or 0.0)).limit(BUCKET_ROWS).sortWithinPartitions(*order)
+    longest = longest.mapInArrow(_search(coded, weights, [1] * len(coded), top), found)
     least = [1] * len(coded)
     for row in longest.groupBy("query").agg(F.count("*").alias("n"), F.min("score").alias("least")).where(F.col("n") == top).collect():
         least[row["query"]] = row["least"]
