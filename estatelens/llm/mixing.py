@@ -8,12 +8,14 @@ expected number of documents and the expected number of words, so both totals
 stay exactly where they are while one probability after another reaches 0 or
 1.  Groups of documents fly on their own; the two undecided documents that
 each group leaves fly together in the next pass.  A source whose documents fit
-one group lands: its last two documents are decided at once.
+one group lands: its last two documents are decided at once, and what that
+costs in words is won back by exchanging a few decided documents.
 """
 
 from __future__ import annotations
 
 import random
+from bisect import bisect_left
 from itertools import product
 
 import pandas as pd
@@ -109,6 +111,31 @@ def _landing(share: list[float], size: list[int]) -> list[float]:
     return out
 
 
+def _exchange(share: list[float], size: list[int], want: float) -> list[float]:
+    """Exchange decided documents while that brings their words nearer to ``want``.
+
+    Each exchange takes one document out, one in, or both.  A large document
+    that was decided last would otherwise leave its source far off.
+    """
+    share = list(share)
+    missing = want - sum(p * n for p, n in zip(share, size, strict=True))
+    while True:
+        # No document at all is one of no size.
+        taken = [(0, -1)] + [(n, u) for u, (p, n) in enumerate(zip(share, size, strict=True)) if p]
+        free = sorted([(0, -1)] + [(n, u) for u, (p, n) in enumerate(zip(share, size, strict=True)) if not p])
+        best = (abs(missing), -1, -1)
+        for n, out in taken:
+            at = bisect_left(free, (n + missing, -1))
+            for m, in_ in free[max(0, at - 1) : at + 1]:
+                best = min(best, (abs(missing - m + n), out, in_))
+        if best[0] >= abs(missing) - _EPSILON:
+            return share
+        for unit, decided in ((best[1], 0.0), (best[2], 1.0)):
+            if unit >= 0:
+                missing += (share[unit] - decided) * size[unit]
+                share[unit] = decided
+
+
 def _fly(seed: int):
     def run(group: pd.DataFrame) -> pd.DataFrame:
         last = group["parts"].iloc[0] == 1
@@ -117,7 +144,9 @@ def _fly(seed: int):
         sizes = group["size"].tolist()
         draw = random.Random(f"{seed} {sizes[0]} {len(sizes)} {group['order'].iloc[0]}")
         share = _flight(group["share"].tolist(), sizes, draw)
-        return group.assign(share=_landing(share, sizes) if last else share).drop(columns="parts")
+        if last:
+            share = _exchange(_landing(share, sizes), sizes, float((group["share"] * group["size"]).sum()))
+        return group.assign(share=share).drop(columns="parts")
 
     return run
 

@@ -54,6 +54,16 @@ def test_mix_decides_every_document_of_many_sources(spark):
     assert ((words["taken"] - 0.3 * words["size"]).abs() <= 50).all()
 
 
+def test_every_source_comes_within_a_median_document_of_its_target(spark):
+    # Made-up sources with a few documents that are larger than all others together in places.
+    sizes = [[5000 // (k + 1) ** 2 + 30 + (k * 37 + s * 11) % 90 for k in range(20 + 15 * s)] for s in range(12)]
+    rows = [(f"s{s:02d}", "w " * n) for s, own in enumerate(sizes) for n in own]
+    docs = spark.createDataFrame([(i, s, t) for i, (s, t) in enumerate(rows)], "doc_id long, source string, text string")
+    mix = mixing.mix_sizes(docs).groupBy("source_size", "target").agg(F.sum("taken").alias("taken")).collect()
+    median = {sum(own): sorted(own)[len(own) // 2] for own in sizes}
+    assert len(mix) == 12 and all(abs(r["taken"] - r["target"]) <= median[r["source_size"]] for r in mix)
+
+
 def test_targets_stop_at_the_cap_and_share_the_excess_by_weight(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 100), ("c", 100), (None, 100)], "source string, size long")
     got = {r["source"]: r["target"] for r in mixing.source_targets(sizes).collect()}
