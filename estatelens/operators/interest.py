@@ -51,3 +51,23 @@ def recent_interest(interest: DataFrame, weeks: int = 4) -> DataFrame:
         .groupBy("link", F.date_add("weekStart", F.col("later") * 7).alias("monday"))
         .agg(*[F.avg(c).alias(c) for c in COUNTS])
     )
+
+
+def interest_around_cuts(cuts: DataFrame, interest: DataFrame) -> DataFrame:
+    """Each price cut with the views and saves of the week before its own week and of the week after.
+
+    Counts are null where the week's row is missing or holds null; rows that
+    repeat a week count once, and cuts without a link or time are left out.
+    Every week of interest is handed to the weeks on both sides of it, so one
+    join brings both.
+    """
+    sides = {"before": 7, "after": -7}
+    days = F.explode(F.array(*[F.lit(d) for d in sides.values()]))
+    around = interest.select(F.col("link").alias("_l"), "weekStart", "views", "saves", days.alias("days"))
+    counts = [F.max(F.when(F.col("days") == d, F.col(c))).alias(f"{c}_{side}") for c in ("views", "saves") for side, d in sides.items()]
+    around = around.groupBy("_l", F.date_add("weekStart", F.col("days")).alias("_week")).agg(*counts)
+    week = F.to_date(F.date_trunc("week", F.col("time")))
+    known = cuts.where(F.col("link").isNotNull() & F.col("time").isNotNull())
+    return known.join(around, (F.col("link") == F.col("_l")) & (week == F.col("_week")), "left").select(
+        "link", "time", "new_price", "drop_pct", "views_before", "views_after", "saves_before", "saves_after"
+    )

@@ -1060,3 +1060,13 @@ SELECT link, CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'dropped'
   changed_columns, old_price, new_price
 FROM pairs WHERE old IS NULL OR new IS NULL OR len(changed_columns) > 0
 """
+
+INTEREST_AFTER_CUTS_SQL = f"""
+WITH cuts AS ({PRICE_DROP_ALERTS_STREAM_SQL}),
+weeks AS (SELECT DISTINCT * FROM listing_interest)
+SELECT c.link, c.time, c.new_price, c.drop_pct, b.views AS views_before, a.views AS views_after, b.saves AS saves_before, a.saves AS saves_after
+FROM cuts c
+LEFT JOIN weeks b ON b.link = c.link AND b.weekStart = CAST(date_trunc('week', c.time) AS DATE) - 7
+LEFT JOIN weeks a ON a.link = c.link AND a.weekStart = CAST(date_trunc('week', c.time) AS DATE) + 7
+WHERE c.link IS NOT NULL AND c.time IS NOT NULL
+"""
