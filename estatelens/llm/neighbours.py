@@ -21,16 +21,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelens.llm.tables import bounded_sample, read_corpus, stored
+from estatelens.llm.tables import bounded_sample, in_pieces, read_corpus, stored
 
 NEIGHBOURS = 20
 #: Vectors that centroids and the share to visit are fitted on, about.
 TRAINING_ROWS = 20_000
 MAX_CENTROIDS = 64
 RECALL = 0.96
-#: Vectors of one shard, and queries of one block, that meet in a task.
+#: Vectors of one shard, which a task holds while queries pass by.
 SHARD_ROWS = 8192
-BLOCK_QUERIES = 4096
 _PROBES = 200
 _SEED = 11
 
@@ -123,29 +122,47 @@ def _matrix(column: pa.Array | pd.Series) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def _rank(key: tuple, shard: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The best entries of one shard for every query that visits it."""
-    out = []
-    if len(shard) and len(queries):
-        shard = shard.sort_values("vec_id", kind="stable")
-        x, ids, cells = _matrix(shard["embedding"]), shard["vec_id"].to_numpy(), shard["cell"].to_numpy()
-        for start in range(0, len(queries), 256):
-            part = queries.iloc[start : start + 256]
-            q = _matrix(part["embedding"])
-            rough = q @ x.T
-            for own, vector, visited, scores in zip(part["vec_id"], q, part["visited"], rough, strict=True):
-                bits = np.unpackbits(np.frombuffer(visited, np.uint8))
-                rows = np.nonzero((bits[cells] > 0) & (ids != own))[0]
-                if len(rows) > k:
-                    # Exact sums decide among all that may belong to the best.
-                    least = np.partition(scores[rows], -k)[-k]
-                    rows = rows[scores[rows] >= least - 1e-9 * max(1.0, abs(least))]
-                exact = (x[rows] * vector).sum(axis=1)
-                best = np.lexsort((ids[rows], -exact))[:k]
-                out.append(pd.DataFrame({"query_id": own, "vec_id": ids[rows[best]], "score": exact[best]}))
-    if not out:
-        return pd.DataFrame({"query_id": pd.Series(dtype="int64"), "vec_id": pd.Series(dtype="int64"), "score": pd.Series(dtype="float64")})
-    return pd.concat(out, ignore_index=True)
+def _best(k: int, x: np.ndarray, ids: np.ndarray, cells: np.ndarray, queries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The ``k`` best of a shard's entries for each of some queries, among the cells that the query visits."""
+    vectors = _matrix(queries.column("embedding"))
+    rough = vectors @ x.T
+    for own, vector, visited, scores in zip(queries.column("vec_id").to_pylist(), vectors, queries.column("visited").to_pylist(), rough, strict=True):
+        bits = np.unpackbits(np.frombuffer(visited, np.uint8))
+        rows = np.nonzero((bits[cells] > 0) & (ids != own))[0]
+        if len(rows) > k:
+            # Exact sums decide among all that may belong to the best.
+            least = np.partition(scores[rows], -k)[-k]
+            rows = rows[scores[rows] >= least - 1e-9 * max(1.0, abs(least))]
+        exact = (x[rows] * vector).sum(axis=1)
+        best = np.lexsort((ids[rows], -exact))[:k]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.full(len(best), own)), pa.array(ids[rows[best]]), pa.array(exact[best])], names=["query_id", "vec_id", "score"]
+        )
+
+
+def _rank_shards(k: int):
+    """Search shards as they come: first a shard's entries, which are held, then its queries, which pass by."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, parts, index = None, [], None
+        for batch in in_pieces(batches, 256):
+            key = batch.column("shard").to_numpy().astype(np.int64) * 2 + batch.column("visited").is_valid().to_numpy(zero_copy_only=False)
+            cuts = [0, *(np.nonzero(np.diff(key))[0] + 1).tolist(), len(key)]
+            for low, high in zip(cuts, cuts[1:], strict=False):
+                part = batch.slice(low, high - low)
+                if key[low] // 2 != shard:
+                    shard, parts, index = key[low] // 2, [], None
+                if key[low] % 2 == 0:
+                    parts.append(part)
+                    continue
+                if index is None and parts:
+                    columns = pa.Table.from_batches(parts)
+                    x = np.concatenate([_matrix(p.column("embedding")) for p in parts])
+                    index, parts = (x, columns["vec_id"].to_numpy(), columns["cell"].to_numpy()), []
+                if index is not None:
+                    yield from _best(k, *index, part)
+
+    return run
 
 
 def nearest_neighbours(
@@ -205,21 +222,15 @@ def nearest_neighbours(
                 names=["vec_id", "embedding", "shard", "visited"],
             )
 
-    chosen = usable.where(is_query)
-    blocks = max(1, -(-chosen.count() // BLOCK_QUERIES))
-    planned = chosen.mapInArrow(
-        plan, usable.withColumn("shard", F.lit(0)).withColumn("visited", F.lit(b"")).schema
-    ).withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
+    planned = usable.where(is_query).mapInArrow(plan, usable.withColumn("shard", F.lit(0)).withColumn("visited", F.lit(b"")).schema)
     starts = F.array(*[F.lit(s[0]) for s in shards_of])
     widths = F.array(*[F.lit(len(s)) for s in shards_of])
     spread = F.pmod(F.xxhash64("vec_id"), F.get(widths, F.col("cell"))).cast("int")
-    dealt = indexed.withColumn("shard", F.get(starts, F.col("cell")) + spread).withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    )
-    found = (
-        dealt.groupBy("shard", "block")
-        .cogroup(planned.groupBy("shard", "block"))
-        .applyInPandas(lambda key, a, b: _rank(key, a, b, k), "query_id long, vec_id long, score double")
+    # Queries travel to the shards that they visit; the index itself is dealt out once.
+    dealt = indexed.withColumn("shard", F.get(starts, F.col("cell")) + spread).withColumn("visited", F.lit(None).cast("binary"))
+    meeting = dealt.unionByName(planned, allowMissingColumns=True).repartition("shard")
+    found = meeting.sortWithinPartitions("shard", F.col("visited").isNotNull(), "vec_id").mapInArrow(
+        _rank_shards(k), "query_id long, vec_id long, score double"
     )
     best = F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("order"), "vec_id", "score")))
     return (
