@@ -152,3 +152,54 @@ def similar_listings(
             F.col("s.copies").alias("similar_count"),
         )
     )
+
+
+# ---------------------------------------------------------------- misspelt estate names
+
+
+def _shorter_by_one(name: F.Column) -> F.Column:
+    """``name`` without each of its characters in turn."""
+    rest = F.char_length(name)
+    return F.transform(
+        F.sequence(F.lit(1), F.greatest(rest, F.lit(1))), lambda i: F.concat(F.substring(name, F.lit(1), i - 1), F.substring(name, i + 1, rest))
+    )
+
+
+def _deletions(names: DataFrame, column: str, edits: int) -> DataFrame:
+    """Every form that a name takes when up to ``edits`` characters are left out."""
+    forms = [F.array(column)]
+    for _ in range(edits):
+        forms.append(F.flatten(F.transform(forms[-1], _shorter_by_one)))
+    return names.select(column, F.explode(F.array_distinct(F.concat(*forms))).alias("form"))
+
+
+def _closest(names: DataFrame, known: DataFrame, edits: int) -> DataFrame:
+    """Known names at distance ``edits`` of names that have none nearer: how many, and the lowest."""
+    pairs = _deletions(names, "estateName", edits).join(_deletions(known, "name", edits), "form").select("estateName", "name").distinct()
+    return (
+        pairs.where(F.levenshtein("estateName", "name") == edits)
+        .groupBy("estateName")
+        .agg(F.lit(edits).alias("distance"), F.count("*").alias("candidates"), F.min("name").alias("suggestion"))
+    )
+
+
+def estate_name_corrections(used: DataFrame, directory: DataFrame) -> DataFrame:
+    """The directory name that each unknown name in ``used(estateName)`` most likely means.
+
+    Two names within two edits of each other have a form in common once up to
+    two characters are left out of each, so an equi-join on these forms finds all
+    pairs worth comparing.  Names one edit away are looked for first; only what
+    is left is compared further.  A name has forms in the order of its squared
+    length.
+    """
+
+    def distinct(names: DataFrame, column: str, alias: str) -> DataFrame:
+        return names.select(strip_space(column).alias(alias)).where(F.col(alias) != "").distinct()
+
+    known = cut_lineage(distinct(directory, "name", "name"))
+    unknown = cut_lineage(distinct(used, "estateName", "estateName").join(known, F.col("estateName") == F.col("name"), "left_anti"))
+    near = cut_lineage(_closest(unknown, known, 1))
+    found = near.unionByName(_closest(unknown.join(near, "estateName", "left_anti"), known, 2))
+    return unknown.join(found, "estateName", "left").select(
+        "estateName", "distance", F.coalesce("candidates", F.lit(0)).cast("long").alias("candidates"), "suggestion"
+    )

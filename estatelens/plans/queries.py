@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from estatelens import schemas
 from estatelens.functions import parsing as P
-from estatelens.operators import analytics, cleaning, differences, estates, hedonic, interest, market, matching, models, quality, snapshots, trends, versions, weekly
+from estatelens.operators import analytics, cleaning, differences, estates, hedonic, interest, market, matching, models, quality, regimes, snapshots, trends, versions, weekly
 from estatelens.plans import jobs
 from estatelens.session import cut_lineage, work_location
 from estatelens.sources.storage import VersionedTable
@@ -25,6 +25,7 @@ from estatelens.sources.tables import (
     read_estate_trend,
     read_house_detail,
     read_listing_interest,
+    read_partner_listings,
     table_location,
 )
 
@@ -435,6 +436,16 @@ def estate_for_untagged_listings(spark: SparkSession, folder: str) -> DataFrame:
     return matching.estate_for_untagged_listings(house_detail(spark, folder))
 
 
+def estate_price_regimes(spark: SparkSession, folder: str) -> DataFrame:
+    return regimes.estate_price_regimes(estate_trend(spark, folder))
+
+
+def estate_name_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    partners = read_partner_listings(spark, table_location(folder, "partner_listings"))
+    used = house_detail(spark, folder).select("estateName").union(partners.select("estateName"))
+    return matching.estate_name_corrections(used, estate_detail(spark, folder))
+
+
 def estate_price_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return models.estate_price_forecast(estate_trend(spark, folder))
 

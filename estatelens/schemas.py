@@ -88,3 +88,8 @@ LISTING_INTEREST = T.StructType(
         *[T.StructField(c, T.LongType()) for c in ["views", "saves", "viewings"]],
     ]
 )
+
+# Homes advertised on a partner's site.
+PARTNER_LISTINGS = T.StructType(
+    [T.StructField(c, _S) for c in ["link", "title", "estateName", "city", "houseType", "area", "floor", "price"]]
+)

@@ -36,3 +36,8 @@ def read_detail_export(spark: SparkSession, location: str, fmt: str = "parquet",
 def read_listing_interest(spark: SparkSession, location: str, fmt: str = "parquet", **options) -> DataFrame:
     """Weekly page views, saves and viewings of each listing."""
     return read_table(spark, location, schemas.LISTING_INTEREST, fmt, **options)
+
+
+def read_partner_listings(spark: SparkSession, location: str, fmt: str = "parquet", **options) -> DataFrame:
+    """Homes as a partner's site advertises them."""
+    return read_table(spark, location, schemas.PARTNER_LISTINGS, fmt, **options)
