@@ -97,7 +97,7 @@ def write_archives(pages: DataFrame, location: str, min_revisit_bytes: int = MIN
     writer.option("lineSep", "\0").option("maxRecordsPerFile", RECORDS_PER_FILE).text(location)
 
 
-def _contents(archive: bytes) -> Iterator[bytes]:
+def _contents(archive: bytes | pa.Buffer) -> Iterator[bytes]:
     """Decompressed gzip members of an archive, fed to the decompressor in pieces."""
     view, at = memoryview(archive), 0
     while at < len(view):
@@ -121,7 +121,7 @@ def _checked(name: str, data: bytes, digest: str | None) -> None:
         raise ValueError(f"{name} digest does not match")
 
 
-def read_records(archive: bytes) -> Iterator[dict]:
+def read_records(archive: bytes | pa.Buffer) -> Iterator[dict]:
     """The records of one archive in order, each with its headers checked against its content."""
     for record in _contents(archive):
         if not record:
@@ -170,7 +170,7 @@ def read_archives(spark: SparkSession, location: str, with_payload: bool = True)
         for batch in batches:
             for content in batch.column("content"):
                 rows = []
-                for record in read_records(content.as_buffer().to_pybytes()):
+                for record in read_records(content.as_buffer()):
                     rows.append({k: record[k] for k in names})
                     if len(rows) == 1000:
                         yield pa.RecordBatch.from_pylist(rows, schema=out)
