@@ -228,21 +228,30 @@ def run_upsert_detail_export(
     return table.read_version(table.write(merged, tag), schemas.HOUSE_DETAIL)
 
 
-def merge_listing_trends(trend_table: DataFrame, stored: DataFrame, incoming: DataFrame) -> DataFrame:
+def merge_listing_trends(
+    trend_table: DataFrame, stored: DataFrame, incoming: DataFrame, earlier: DataFrame | None = None
+) -> DataFrame:
     """Upsert listing trends for the listings an observation batch touches.
 
-    ``incoming`` holds one row per document id.  The touched listings are the
-    incoming rows' links plus the stored links of the documents they replace;
-    only those listings are recomputed, from the merged observations, and
-    their rows replace the old ones.  Merging the same batch again recomputes
-    the same rows, so the table does not change.
+    ``incoming`` holds one row per document id, and so does ``earlier``, what
+    came since ``stored`` was written.  The touched listings are the incoming
+    rows' links plus the links that their documents had before.  Everything
+    else is left out before documents are replaced; the touched listings are
+    recomputed and their rows replace the old ones.  Merging the same batch
+    again recomputes the same rows, so the table does not change.
     """
-    merged = export.upsert_observations(stored, incoming)
-    inc_ids = incoming.select(F.col("_id").alias("_i"))
-    replaced = stored.join(inc_ids, stored["_id"] == inc_ids["_i"], "left_semi").select("link")
-    touched = incoming.select("link").unionByName(replaced).distinct().withColumnRenamed("link", "_t")
-    rows = merged.join(touched, merged["link"].eqNullSafe(touched["_t"]), "left_semi")
-    recomputed = trends.listing_price_trends(rows)
+    layers = [stored] if earlier is None else [stored, earlier]
+    before = [layer.join(incoming.select("_id"), "_id", "left_semi").select("link") for layer in layers]
+    touched = reduce(DataFrame.union, before, incoming.select("link")).distinct().withColumnRenamed("link", "_t")
+
+    def of_touched(rows: DataFrame) -> DataFrame:
+        return rows.join(touched, F.col("link").eqNullSafe(F.col("_t")), "left_semi")
+
+    rows = of_touched(stored)
+    if earlier is not None:
+        # A document may have moved to a listing that isn't touched, so replaced rows go first.
+        rows = of_touched(export.upsert_observations(rows, earlier))
+    recomputed = trends.listing_price_trends(export.upsert_observations(rows, incoming))
     untouched = trend_table.join(touched, trend_table["houseLink"].eqNullSafe(touched["_t"]), "left_anti")
     return untouched.unionByName(recomputed)
 
@@ -266,15 +275,14 @@ def run_listing_trend_table_merge(
     earlier = {name: path for name, path in sorted(batches.complete().items()) if name.partition("-")[2] != tag}
     own = next((name for name in batches.complete() if name.partition("-")[2] == tag), f"{len(earlier):08d}-{tag}")
     path = batches.write(export.latest_arrivals(export.ingest_detail_export(lines)), own)
-    observations = stored
+    newest = None
     if before := [p for name, p in earlier.items() if name < own]:
         # Later batches win: their number comes first in the order of arrivals.
         numbered = [spark.read.parquet(p).withColumn("batch", F.lit(i)) for i, p in enumerate(before)]
         arrived = reduce(DataFrame.unionByName, numbered)
         others = [c for c in arrived.columns if c != "_id"]
         newest = arrived.groupBy("_id").agg(F.max_by(F.struct(*others), "batch").alias("r")).select("_id", "r.*")
-        observations = export.upsert_observations(stored, newest)
-    merged = merge_listing_trends(current, observations, spark.read.parquet(path))
+    merged = merge_listing_trends(current, stored, spark.read.parquet(path), newest)
     return table.read_version(table.write(merged, tag), schemas.LISTING_TRENDS)
 
 
