@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens import schemas
-from estatelens.operators import backfill, differences, estates, snapshots, trends, weekly
+from estatelens.operators import backfill, differences, estates, profiles, snapshots, trends, weekly
 from estatelens.operators.cleaning import export_listings, rejected_documents, typed_listings, with_reject_reasons
 from estatelens.session import cut_lineage
 from estatelens.sources import export
@@ -228,6 +228,29 @@ def run_upsert_detail_export(
     return table.read_version(table.write(merged, tag), schemas.HOUSE_DETAIL)
 
 
+def run_listing_profiles(
+    spark: SparkSession,
+    stored: DataFrame,
+    lines: DataFrame,
+    directory: DataFrame,
+    interest: DataFrame,
+    location: str,
+    tag: str,
+    as_of: str,
+) -> DataFrame:
+    """Load an export into the stored observations, then publish one record per home on the market at ``as_of``.
+
+    The merged observations and the records are each written as a new complete
+    version under ``location``, so readers never see a mix of two runs, and a
+    repeated run publishes the same records.
+    """
+    merged = run_upsert_detail_export(spark, stored, lines, location, tag)
+    current = cut_lineage(snapshots.current_rows(merged, as_of))
+    records = profiles.listing_profiles(merged, current, directory, interest)
+    table = VersionedTable(spark, join_path(location, "profiles"))
+    return table.read_version(table.write(records, f"{tag}-{run_tag(as_of)}"), records.schema)
+
+
 def merge_listing_trends(
     trend_table: DataFrame, stored: DataFrame, incoming: DataFrame, earlier: DataFrame | None = None
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from estatelens import schemas
 from estatelens.functions import parsing as P
-from estatelens.operators import analytics, cleaning, differences, estates, hedonic, interest, market, matching, models, quality, regimes, snapshots, trends, versions, weekly
+from estatelens.operators import analytics, cleaning, cut_effect, differences, estates, hedonic, interest, market, matching, models, quality, regimes, snapshots, trends, versions, weekly
 from estatelens.plans import jobs
 from estatelens.session import cut_lineage, work_location
 from estatelens.sources.storage import VersionedTable
@@ -221,6 +221,13 @@ def interest_by_listing_version(spark: SparkSession, folder: str) -> DataFrame:
     return interest.interest_by_version(listing_versions(spark, folder), listing_interest(spark, folder))
 
 
+def price_cut_effect(spark: SparkSession, folder: str) -> DataFrame:
+    raw = house_detail(spark, folder)
+    return cut_effect.price_cut_effect(
+        cleaning.typed_listings(raw), trends.price_change_points(raw), listing_interest(spark, folder)
+    )
+
+
 # ---------------------------------------------------------------- reports
 
 
@@ -400,6 +407,20 @@ def export_differences(spark: SparkSession, folder: str) -> DataFrame:
     return differences.export_differences(house_detail(spark, folder), detail_export(spark, folder), EXPORT_AS_OF)
 
 
+def listing_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the landed export and publish a complete record of every home on the market."""
+    return jobs.run_listing_profiles(
+        spark,
+        house_detail(spark, folder),
+        detail_export(spark, folder),
+        estate_detail(spark, folder),
+        listing_interest(spark, folder),
+        work_location(spark, "profiles"),
+        "export",
+        EXPORT_AS_OF,
+    )
+
+
 def listing_trend_table_merge(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.run_listing_trend_table_merge(
         spark, house_detail(spark, folder), detail_export(spark, folder), work_location(spark, "trend_table"), "export"

@@ -1070,3 +1070,41 @@ LEFT JOIN weeks b ON b.link = c.link AND b.weekStart = CAST(date_trunc('week', c
 LEFT JOIN weeks a ON a.link = c.link AND a.weekStart = CAST(date_trunc('week', c.time) AS DATE) + 7
 WHERE c.link IS NOT NULL AND c.time IS NOT NULL
 """
+
+PRICE_CUT_EFFECT_SQL = f"""
+WITH {TYPED_OBSERVATIONS}, {CHANGE_POINTS}, {LATEST_OF_WEEK},
+rates AS (SELECT DISTINCT link, weekStart, CASE WHEN views <> 0 THEN saves / views END AS rate FROM listing_interest),
+cuts AS (
+  SELECT DISTINCT link, CAST(date_trunc('week', time) AS DATE) AS week FROM kept WHERE price_dec > 0 AND price_dec < prev_price
+),
+part AS (
+  SELECT l.link, l.week + 7 AS week, a.rate - b.rate AS change, l.city, l.houseType, l.price_dec AS price, l.area_m2
+  FROM latest l JOIN rates b ON b.link = l.link AND b.weekStart = l.week
+  JOIN rates a ON a.link = l.link AND a.weekStart = l.week + 14
+  WHERE a.rate IS NOT NULL AND b.rate IS NOT NULL
+),
+uncut AS (SELECT * FROM part p WHERE NOT EXISTS (SELECT 1 FROM cuts c WHERE c.link = p.link AND abs(c.week - p.week) <= 7))
+SELECT p.link, p.week, p.change, count(u.link) AS matches, p.change - avg(u.change) AS effect
+FROM part p JOIN cuts c ON c.link = p.link AND c.week = p.week
+LEFT JOIN uncut u ON u.week = p.week AND u.city = p.city AND u.houseType = p.houseType
+  AND u.price > 0 AND u.area_m2 > 0 AND abs(u.price - p.price) * 10 <= p.price AND abs(u.area_m2 - p.area_m2) * 10 <= p.area_m2
+GROUP BY p.link, p.week, p.change
+"""
+
+_MERGED_OBSERVATIONS = TYPED_OBSERVATIONS.replace("SELECT DISTINCT * FROM house_detail", "SELECT DISTINCT * FROM merged_obs")
+LISTING_PROFILES_SQL = f"""
+WITH merged_obs AS ({UPSERT_DETAIL_EXPORT_SQL}), {_MERGED_OBSERVATIONS}, {CHANGE_POINTS},
+{CURRENT_ROWS.replace("2024-06-01 00:00:00", "2024-06-01 06:00:00")},
+changes AS (
+  SELECT link, arg_min(price_dec, (coalesce(time, TIMESTAMP '0001-01-01'), _id)) AS first_price, CAST(count(*) - 1 AS INTEGER) AS price_changes
+  FROM kept GROUP BY link
+),
+seen AS (SELECT link, min(time) AS first_seen FROM valid GROUP BY link),
+d AS (SELECT estateExtId, min(district) AS district FROM estate_detail GROUP BY estateExtId),
+e AS (SELECT estateName, {UNIT_PRICE} AS estate_price FROM cur GROUP BY estateName),
+i AS (SELECT link, sum(views) AS views, sum(saves) AS saves FROM (SELECT DISTINCT * FROM listing_interest) GROUP BY link)
+SELECT c.link, c.title, c.estateName, c.city, d.district, c.houseType, c.price_dec AS price, h.first_price, h.price_changes, s.first_seen,
+  e.estate_price, CAST(coalesce(i.views, 0) AS BIGINT) AS views, CAST(coalesce(i.saves, 0) AS BIGINT) AS saves
+FROM cur c JOIN changes h ON h.link = c.link JOIN seen s ON s.link = c.link
+LEFT JOIN d ON d.estateExtId = c.estateExtId LEFT JOIN e ON e.estateName IS NOT DISTINCT FROM c.estateName LEFT JOIN i ON i.link = c.link
+"""
