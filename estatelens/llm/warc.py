@@ -25,7 +25,9 @@ from estatelens.session import work_location
 MIN_REVISIT_BYTES = 100
 #: Capture time of pages that come without one.
 CAPTURED_AT = "1970-01-01T00:00:00Z"
-RECORDS_PER_FILE = 50_000
+#: Size at which a new archive file begins; a reader holds one archive at a time.
+ARCHIVE_BYTES = 64 << 20
+_ROWS_PER_ARCHIVE = 16
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _ID = re.compile(r"<urn:page:(-?\d+)>")
 _PIECE = 1 << 16
@@ -57,27 +59,49 @@ def _record(page_id: int | None, url: str | None, html: str | None, digest: str,
     return b"WARC/1.1\r\n" + head.encode("utf-8") + b"\r\n" + block + b"\r\n\r\n"
 
 
-def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Gzip members without their last byte, which is a zero that the file writer adds as separator.
+def _member(record: bytes) -> bytes:
+    """A record as gzip member that ends with a zero byte.
 
     The last byte is the highest of the record's length; where it is not zero
     (16 MB and more), an empty member follows, which every reader skips.
     """
-    for batch in in_pieces(batches):
-        out = []
-        for row in batch.to_pylist():
-            packer = zlib.compressobj(6, wbits=31)
-            member = packer.compress(_record(**row)) + packer.flush()
-            out.append((member if member[-1] == 0 else member + _EMPTY_MEMBER)[:-1])
-        yield pa.RecordBatch.from_pydict({"member": pa.array(out, pa.binary())})
+    packer = zlib.compressobj(6, wbits=31)
+    member = packer.compress(record) + packer.flush()
+    return member if member[-1] == 0 else member + _EMPTY_MEMBER
+
+
+def _packed(batches: Iterator[pa.RecordBatch], row_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Records as gzip members, joined into rows of at most ``row_bytes`` unless a single one is longer.
 
+    A row lacks its last byte, the zero that the file writer adds as separator.
+    """
+
+    def row() -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"members": pa.array([b"".join(members)[:-1]], pa.binary())})
 
-def write_archives(pages: DataFrame, location: str, min_revisit_bytes: int = MIN_REVISIT_BYTES) -> None:
+    members, size = [], 0
+    for batch in in_pieces(batches):
+        for page in batch.to_pylist():
+            member = _member(_record(**page))
+            if members and size + len(member) > row_bytes:
+                yield row()
+                members, size = [], 0
+            members.append(member)
+            size += len(member)
+    if members:
+        yield row()
+
+
+def write_archives(
+    pages: DataFrame, location: str, min_revisit_bytes: int = MIN_REVISIT_BYTES, archive_bytes: int = ARCHIVE_BYTES
+) -> None:
     """Write one record per row of ``pages(page_id, url, html)`` into new archive files at ``location``.
 
     A null html is an empty payload.  Of equal payloads of at least
     ``min_revisit_bytes`` the one with the smallest page id is stored and the
-    others refer to it; rows that repeat this id are stored again.
+    others refer to it; rows that repeat this id are stored again.  An archive
+    holds up to ``archive_bytes``, more only where single records exceed a
+    sixteenth of that.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", "html", F.sha2(payload, 256).alias("digest"))
@@ -92,9 +116,9 @@ def write_archives(pages: DataFrame, location: str, min_revisit_bytes: int = MIN
     decided = rows.join(firsts, "digest", "left").select(
         "page_id", "url", "html", "digest", F.when(~F.col("page_id").eqNullSafe(F.col("first_id")), F.col("first_id")).alias("refers_to")
     )
-    members = decided.mapInArrow(_members, "member binary")
-    writer = members.select(F.col("member").cast("string").alias("value")).write
-    writer.option("lineSep", "\0").option("maxRecordsPerFile", RECORDS_PER_FILE).text(location)
+    packed = decided.mapInArrow(lambda batches: _packed(batches, archive_bytes // _ROWS_PER_ARCHIVE), "members binary")
+    writer = packed.select(F.col("members").cast("string").alias("value")).write
+    writer.option("lineSep", "\0").option("maxRecordsPerFile", _ROWS_PER_ARCHIVE).text(location)
 
 
 def _contents(archive: bytes | pa.Buffer) -> Iterator[bytes]:
@@ -156,7 +180,8 @@ def read_records(archive: bytes | pa.Buffer) -> Iterator[dict]:
 def read_archives(spark: SparkSession, location: str, with_payload: bool = True) -> DataFrame:
     """Every record of the archives at ``location``; revisit records have no payload of their own.
 
-    A damaged record raises an error.
+    A damaged record raises an error.  Spark hands over one archive at a time,
+    so archives from elsewhere must stay below its limit of 2 GB for a value.
     """
     schema = (
         "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long"

@@ -105,6 +105,16 @@ def test_archives_give_back_every_page(spark, tmp_path):
         assert row["payload"] == (None if first else data)
 
 
+def test_archives_stay_below_their_size(spark, tmp_path):
+    rows = [(i, "u", os.urandom(20 * (i % 40)).hex()) for i in range(600)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(1)
+    warc.write_archives(pages, str(tmp_path / "small"), archive_bytes=64_000)
+    sizes = [f.stat().st_size for f in (tmp_path / "small").glob("part-*")]
+    assert len(sizes) > 5 and max(sizes) <= 64_000
+    got = warc.read_archives(spark, str(tmp_path / "small")).collect()
+    assert sorted((r["page_id"], r["payload"].decode()) for r in got) == [(i, html) for i, _, html in rows]
+
+
 def test_damaged_archives_are_noticed():
     record = warc._record(1, "u", "text", hashlib.sha256(b"text").hexdigest(), None)
     assert next(warc.read_records(gzip.compress(record)))["payload"] == b"text"
