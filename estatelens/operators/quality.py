@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatelens.functions import parsing as P
 from estatelens.operators.analytics import title_tokens
-from estatelens.operators.cleaning import distinct_documents, with_area
+from estatelens.operators.cleaning import distinct_documents
+from estatelens.operators.market import newest_crawl
 
 # Two crawls are the same when these fields are all equal (nulls equal too).
 CRAWL_IDENTITY = ["link", "gmtCreated", "price", "title", "area", "estateName"]
 
+# What links to one home have in common.
+HOME = ["city", "estate", "houseType", "floor", "area_m2"]
+
 
 def duplicate_crawls(raw: DataFrame) -> DataFrame:
     """Groups of two or more document ids that store the same crawl.
@@ -105,38 +109,33 @@ def reject_summary_daily(rejects: DataFrame) -> DataFrame:
     return rejects.groupBy(P.insertion_day_utc("_id").alias("day"), "reason").agg(F.count(F.lit(1)).alias("n"))
 
 
-def duplicate_homes_across_links(latest: DataFrame) -> DataFrame:
-    """Homes advertised under several listing links.
+def duplicate_homes_across_links(listings: DataFrame) -> DataFrame:
+    """Listing links that advertise the same home, one row per link with the smallest link as ``home``.
 
-    ``latest`` holds each listing's newest typed observation.  Two links are
-    the same home when estate (without surrounding spaces), house type, floor
-    and area (to 0.01 m²) agree and the area is known; links are grouped on
-    that fingerprint, so no pairs are ever formed.  Headlines are compared
-    within a group as the share of tokens common to all its headlines.
+    Each link counts with the newest value that its crawls read of every field.
+    Links may share a home when city, estate (without surrounding spaces), house
+    type, floor and area (to 0.01 m²) are known and equal.  Flats of one building
+    often agree in all of these, so the headline decides: links are sorted by
+    their headlines' words, and a new home begins where fewer than half of the
+    words are shared with the headline before.  No pairs are formed and no
+    group is collected.  A link without a headline goes with the first home.
     """
-    rows = with_area(latest).where(F.col("link").isNotNull() & (F.col("area_m2") > 0))
-    key = [
-        P.strip_space("estateName").alias("estate"),
-        F.col("houseType"),
-        F.col("floor"),
-        F.col("area_m2").cast("decimal(18,2)").alias("area_m2"),
-    ]
-    groups = rows.groupBy(*key).agg(
-        F.sort_array(F.collect_set("link")).alias("links"),
-        F.collect_list(title_tokens(F.coalesce("title", F.lit("")))).alias("_tokens"),
-        F.min("price").alias("min_price"),
-        F.max("price").alias("max_price"),
+    area = F.when(P.parse_area("area") > 0, P.parse_area("area").cast("decimal(18,2)"))
+    fields = listings.where(F.col("link").isNotNull()).select(
+        "link", "time", "_id", "title", "price", "city", "houseType", "floor", P.strip_space("estateName").alias("estate"), area.alias("area_m2")
     )
-    common = F.aggregate("_tokens", F.col("_tokens")[0], lambda acc, t: F.array_intersect(acc, t))
-    union = F.array_distinct(F.flatten("_tokens"))
-    return groups.where(F.size("links") >= 2).select(
-        "estate",
-        "houseType",
-        "floor",
-        "area_m2",
-        F.size("links").alias("n_links"),
-        "links",
-        F.when(F.size(union) > 0, F.size(common).cast("double") / F.size(union)).alias("title_similarity"),
-        "min_price",
-        "max_price",
+    read = [c for c in fields.columns if c not in ("link", "time", "_id")]
+    latest = fields.groupBy("link").agg(*[F.min_by(c, F.when(F.col(c).isNotNull(), newest_crawl())).alias(c) for c in read])
+    words = F.array_sort(title_tokens(F.col("title")))
+    homes = latest.dropna(subset=HOME).withColumn("words", F.when(F.size(words) > 0, words))
+    sorted_ = Window.partitionBy(*HOME).orderBy("words", "link")
+    before = F.last("words", ignorenulls=True).over(sorted_.rowsBetween(Window.unboundedPreceding, -1))
+    differs = F.size(F.array_intersect("words", "before")) * 2 < F.size(F.array_union("words", "before"))
+    known = F.col("words").isNotNull() & F.col("before").isNotNull()
+    same = Window.partitionBy(*HOME, "number")
+    return (
+        homes.withColumn("before", before)
+        .withColumn("number", F.count_if(known & differs).over(sorted_))
+        .select(F.min("link").over(same).alias("home"), "link", F.count("*").over(same).alias("links"), *HOME, "title", "price")
+        .where("links > 1")
     )

@@ -479,8 +479,7 @@ def time_to_delist_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_homes_across_links(spark: SparkSession, folder: str) -> DataFrame:
-    latest = snapshots.latest_observation_per_listing(cleaning.typed_listings(house_detail(spark, folder)))
-    return quality.duplicate_homes_across_links(latest)
+    return quality.duplicate_homes_across_links(cleaning.typed_listings(house_detail(spark, folder)))
 
 
 def price_cut_classifier(spark: SparkSession, folder: str) -> DataFrame:

@@ -848,27 +848,26 @@ WHERE NOT EXISTS (SELECT 1 FROM estate_trend e WHERE e.estateName IS NOT DISTINC
 
 DUPLICATE_HOMES_ACROSS_LINKS_SQL = rf"""
 WITH {TYPED_OBSERVATIONS},
-latest AS (
-  SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY link ORDER BY time DESC, _id) AS rn FROM valid)
-  WHERE rn = 1
+filled AS (
+  SELECT link, {", ".join(f"first({e} ORDER BY time DESC, _id) FILTER ({e} IS NOT NULL) AS {c}" for c, e in {
+      "city": "city", "estate": r"regexp_replace(estateName, '^[\s\x{3000}]+|[\s\x{3000}]+$', '', 'g')", "houseType": "houseType", "floor": "floor",
+      "area_m2": "CASE WHEN area_m2 > 0 THEN CAST(area_m2 AS DECIMAL(18,2)) END", "title": "title", "price": "price_dec"}.items())}
+  FROM valid WHERE link IS NOT NULL GROUP BY link
 ),
-r AS (
-  SELECT regexp_replace(estateName, '^[\s\x{{3000}}]+|[\s\x{{3000}}]+$', '', 'g') AS estate, houseType, floor,
-    CAST(area_m2 AS DECIMAL(18,2)) AS area_m2, link, price_dec,
-    list_distinct(list_filter(regexp_split_to_array(lower(coalesce(title, '')), '[\s\x{{3000}}]+'), lambda t: t <> '')) AS tokens
-  FROM latest WHERE link IS NOT NULL AND area_m2 > 0
+worded AS (
+  SELECT *, list_sort(list_distinct(list_filter(regexp_split_to_array(lower(title), '[\s\x{{3000}}]+'), lambda t: t <> ''))) AS w FROM filled
+  WHERE city IS NOT NULL AND estate IS NOT NULL AND houseType IS NOT NULL AND floor IS NOT NULL AND area_m2 IS NOT NULL
 ),
-g AS (
-  SELECT estate, houseType, floor, area_m2, list_sort(list(DISTINCT link)) AS links,
-    list_reduce(list(tokens), lambda a, b: list_intersect(a, b)) AS common,
-    list_distinct(flatten(list(tokens))) AS all_tokens,
-    min(price_dec) AS min_price, max(price_dec) AS max_price
-  FROM r GROUP BY estate, houseType, floor, area_m2
+follows AS (
+  SELECT *, CASE WHEN len(w) > 0 THEN w END AS words, lag(CASE WHEN len(w) > 0 THEN w END) OVER home AS before FROM worded
+  WINDOW home AS (PARTITION BY city, estate, houseType, floor, area_m2 ORDER BY CASE WHEN len(w) > 0 THEN w END NULLS FIRST, link)
+),
+numbered AS (
+  SELECT *, count(*) FILTER (2 * len(list_intersect(words, before)) < len(list_distinct(words || before))) OVER (
+    PARTITION BY city, estate, houseType, floor, area_m2 ORDER BY words NULLS FIRST, link) AS number FROM follows
 )
-SELECT estate, houseType, floor, area_m2, len(links) AS n_links, links,
-  CASE WHEN len(all_tokens) > 0 THEN CAST(len(list_distinct(common)) AS DOUBLE) / len(all_tokens) END AS title_similarity,
-  min_price, max_price
-FROM g WHERE len(links) >= 2
+SELECT min(link) OVER same AS home, link, count(*) OVER same AS links, city, estate, houseType, floor, area_m2, title, price FROM numbered
+WINDOW same AS (PARTITION BY city, estate, houseType, floor, area_m2, number) QUALIFY links > 1
 """
 
 TIME_ON_MARKET_CURVE_SQL = f"""

@@ -93,16 +93,28 @@ def test_forecast_trusts_a_line_the_more_points_it_has(spark):
     assert all(0 < b < a for a, b in zip(steps, steps[1:], strict=False)) and steps[0] < 50
 
 
-def test_duplicate_homes_group_every_matching_link(spark, small_dir):
-    latest = snapshots.latest_observation_per_listing(cleaning.typed_listings(q.house_detail(spark, small_dir)))
-    groups = quality.duplicate_homes_across_links(latest).collect()
-    rows = cleaning.with_area(latest).where(F.col("link").isNotNull() & (F.col("area_m2") > 0)).collect()
-    by_key = {}
-    for r in rows:
-        key = ((r["estateName"] or "").strip() if r["estateName"] is not None else None, r["houseType"], r["floor"], round(float(r["area_m2"]), 2))
-        by_key.setdefault(key, set()).add(r["link"])
-    want = sorted(sorted(v) for v in by_key.values() if len(v) >= 2)
-    assert sorted(list(g["links"]) for g in groups) == want
+def test_links_to_one_home_agree_in_place_size_and_headline(spark):
+    # Made-up links: a and b advertise one flat, c another one of the same building; nothing tells g and h apart.
+    rows = [
+        ("a", "sunny E lift", "C", "E", "50平"), ("b", "E  Lift quiet sunny", "C", " E", "50.00"), ("c", "E garden terrace new", "C", "E", "50平"),
+        ("d", "sunny E lift", "D", "E", "50平"), ("e", "sunny E lift", "C", "E", "51平"), ("f", "sunny E lift", None, "E", "50平"), ("g", "", "G", "E", "50平"), ("h", "sunny", "G", "E", "50平"),
+    ]
+    times = ["2024-05-01 10:00:00", "2024-05-02 10:00:00"]
+    # The second crawl of b read neither its headline nor its city.
+    crawls = [(f"{i:024x}", *r, times[0]) for i, r in enumerate(rows)] + [("f" * 24, "b", None, None, "E", "50平", times[1])]
+    raw = spark.createDataFrame(crawls, "_id string, link string, title string, city string, estateName string, area string, gmtCreated string")
+    raw = raw.select("*", *[F.lit(v).alias(c) for c, v in {"price": "100", "houseType": "2室", "floor": "low", "estateExtId": "1"}.items()])
+    found = quality.duplicate_homes_across_links(cleaning.typed_listings(raw)).collect()
+    assert sorted((r["link"], r["home"], r["links"]) for r in found) == [("a", "a", 2), ("b", "a", 2), ("g", "g", 2), ("h", "g", 2)]
+
+
+def test_links_that_only_differ_in_their_tail_are_one_home(spark, small_dir):
+    listings = cleaning.typed_listings(q.house_detail(spark, small_dir))
+    tails = {r["link"] for r in listings.where("link LIKE '%?from=list'").select("link").distinct().collect()}
+    known = {r["link"] for r in listings.select("link").distinct().collect()}
+    homes = {r["link"]: r["home"] for r in quality.duplicate_homes_across_links(listings).collect()}
+    pairs = [(t, t.removesuffix("?from=list")) for t in tails if t.removesuffix("?from=list") in known]
+    assert pairs and sum(t in homes and homes[t] == homes.get(own) for t, own in pairs) >= 0.8 * len(pairs)
 
 
 def test_spans_cover_each_listing_exactly_once(spark, small_dir):
