@@ -24,6 +24,8 @@ from estatelens.llm.tables import free_name, in_pieces, read_corpus, stored
 TRIGRAM_SLOTS = 1 << 14
 #: How often a declared language is right.
 DECLARED_RELIABILITY = 0.9
+#: Two or three letters name the language; a script or region may follow.
+LANGUAGE_CODE = r"^([a-z]{2,3})([-_][a-z0-9]+)*$"
 #: Trigrams overlap, so each counts for a part of an independent observation.
 TRIGRAM_WEIGHT = 0.3
 #: Documents' worth of trust in the wider group's prior.
@@ -119,24 +121,24 @@ def _text_scores(column: pa.Array, scores: np.ndarray) -> np.ndarray:
 
 def _host_priors(docs: DataFrame, languages: list[str]) -> DataFrame:
     """``(suffix, host, prior)`` with a probability for each language, from declared languages."""
-    counts = F.array(*[F.sum((F.col("declared") == name).cast("double")) for name in languages])
-    zeros = F.array(*[F.lit(0.0)] * len(languages))
+
+    def counted(rows: DataFrame, *keys: str) -> DataFrame:
+        """One row per group of ``keys`` with its number of documents in every language."""
+        entry = F.when(F.col("declared").isNotNull(), F.struct("declared", F.col("n").cast("double")))
+        found = rows.groupBy(*keys, "declared").agg(F.sum("n").alias("n")).groupBy(*keys).agg(F.map_from_entries(F.collect_list(entry)).alias("found"))
+        return found.select(*keys, F.transform(F.lit(languages), lambda c: F.coalesce(F.try_element_at("found", c), F.lit(0.0))).alias(f"{keys[-1]}_n"))
 
     def smoothed(own: Column, wider: Column) -> Column:
-        total = F.aggregate(own, F.lit(0.0), lambda a, x: a + F.coalesce(x, F.lit(0.0)))
-        return F.zip_with(
-            own, wider, lambda n, p: (F.coalesce(n, F.lit(0.0)) + p * PRIOR_STRENGTH) / (total + PRIOR_STRENGTH)
-        )
-
-    hosts = stored(docs.groupBy("suffix", "host").agg(F.coalesce(counts, zeros).alias("n")), "hosts")
-    each = [F.sum(F.coalesce(F.col("n")[i], F.lit(0.0))) for i in range(len(languages))]
-    suffixes = hosts.groupBy("suffix").agg(F.array(*each).alias("suffix_n"))
-    everywhere = hosts.agg(F.array(*each).alias("all_n")).first()["all_n"]
-    total = sum(x or 0.0 for x in everywhere) + len(languages)
-    corpus = F.array(*[F.lit(((x or 0.0) + 1) / total) for x in everywhere])
-    suffixes = suffixes.select(F.col("suffix").alias("own_suffix"), smoothed(F.col("suffix_n"), corpus).alias("wider"))
-    return hosts.join(suffixes, F.expr("suffix <=> own_suffix")).select(
-        "suffix", "host", smoothed(F.col("n"), F.col("wider")).alias("prior")
+        total = F.aggregate(own, F.lit(0.0), lambda a, x: a + x)
+        return F.zip_with(own, wider, lambda n, p: (n + p * PRIOR_STRENGTH) / (total + PRIOR_STRENGTH))
+
+    long = stored(docs.groupBy("suffix", "host", "declared").agg(F.count("*").alias("n")), "hosts")
+    everywhere = {r["declared"]: r["n"] for r in long.where("declared is not null").groupBy("declared").agg(F.sum("n").alias("n")).collect()}
+    total = sum(everywhere.values()) + len(languages)
+    corpus = F.lit([(everywhere.get(name, 0) + 1) / total for name in languages])
+    suffixes = counted(long, "suffix").select(F.col("suffix").alias("own_suffix"), smoothed(F.col("suffix_n"), corpus).alias("wider"))
+    return counted(long, "suffix", "host").join(suffixes, F.expr("suffix <=> own_suffix")).select(
+        "suffix", "host", smoothed(F.col("host_n"), F.col("wider")).alias("prior")
     )
 
 
@@ -150,14 +152,16 @@ def identify_languages(
 ) -> DataFrame:
     """``docs`` with ``language`` and ``language_probability`` (names lengthened if taken).
 
-    The language is null where none of those declared in the corpus fits.
+    The language is null where none of those declared in the corpus fits.  A
+    declaration counts by its language alone (``en-GB`` as ``en``), and one that
+    is no language code as none.  Repeated rows count, and are answered, each.
     Missing evidence (a null, or no such column) leaves the answer to the
     rest, so a text without letters follows its declaration and its host.  An
     empty table, or one without any declared language, gives null languages.
     """
     name, probability = free_name(docs, "language"), free_name(docs, "language_probability")
     absent = F.lit(None).cast("string")
-    code = F.lower(F.trim(F.col(declared))) if declared else absent
+    code = F.regexp_extract(F.lower(F.trim(F.col(declared))), LANGUAGE_CODE, 1) if declared else absent
     evidence = {
         "declared": F.when(code != "", code),
         "host": F.col(host).cast("string") if host else absent,
@@ -199,25 +203,26 @@ def identify_languages(
     prior = F.col(own["text"] + "_prior.prior")
     said = F.col(own["declared"])
     wrong = (1 - DECLARED_RELIABILITY) / max(1, len(languages))
-    logs = [
-        F.struct(
-            (
-                F.col(own["text"])[i]
-                + F.log(F.coalesce(prior[i], F.lit(1 / len(languages))) * (1 - OTHER_PRIOR))
-                + F.when(said == code_i, F.log(F.lit(DECLARED_RELIABILITY))).when(said.isNotNull(), F.log(F.lit(wrong))).otherwise(0.0)
-            ).alias("score"),
-            F.lit(code_i).alias("code"),
-        )
-        for i, code_i in enumerate(languages)
-    ]
+    codes = F.lit(languages)
+
+    def fused_score(likelihood: Column, i: Column) -> Column:
+        expected = F.log(F.coalesce(F.get(prior, i), F.lit(1 / len(languages))) * (1 - OTHER_PRIOR))
+        agrees = F.when(said == F.get(codes, i), F.log(F.lit(DECLARED_RELIABILITY))).when(said.isNotNull(), F.log(F.lit(wrong)))
+        return F.struct((likelihood + expected + F.coalesce(agrees, F.lit(0.0))).alias("score"), F.get(codes, i).alias("code"))
+
     other = F.struct(
         (F.log(F.lit(OTHER_PRIOR)) + F.when(said.isNotNull(), F.log(F.lit(wrong))).otherwise(0.0)).alias("score"), absent.alias("code")
     )
     fused = own["text"] + "_all"
     best = F.array_max(F.col(fused))
-    mass = F.aggregate(F.col(fused), F.lit(0.0), lambda a, x: a + F.exp(x["score"] - F.array_max(F.col(fused))["score"]))
+    mass = F.aggregate(
+        F.col(fused),
+        F.struct(best["score"].alias("top"), F.lit(0.0).alias("sum")),
+        lambda a, x: F.struct(a["top"].alias("top"), (a["sum"] + F.exp(x["score"] - a["top"])).alias("sum")),
+        lambda a: a["sum"],
+    )
     return (
-        joined.withColumn(fused, F.array(*logs, other))
+        joined.withColumn(fused, F.concat(F.transform(own["text"], fused_score), F.array(other)))
         .withColumn(name, best["code"])
         .withColumn(probability, 1 / mass)
         .select(*keep, name, probability)

@@ -156,6 +156,14 @@ def test_languages_follow_text_and_declaration(spark, docs, nothing):
     assert language.identify_languages(nothing, declared="lang").count() == 0
 
 
+def test_declarations_count_by_their_language_alone(spark):
+    # Made-up words of two languages, declared in many ways.
+    said = ["en-GB", "EN", "en_us", " en ", "de", "de-Latn-AT", "english (UK)", "", None]
+    rows = [(i, "wo ist das haus " * 9 if (c or "").startswith("de") else "where is the house " * 9, c) for i, c in enumerate(said)]
+    found = language.identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), declared="lang")
+    assert [r["language"] for r in found.orderBy("doc_id").collect()] == ["en"] * 4 + ["de"] * 2 + ["en"] * 3
+
+
 def test_a_rare_language_is_learned_among_many_documents(spark):
     # Made-up words of two languages, the second in 1 of 2,000 documents.
     rows = spark.range(60_000).selectExpr(
