@@ -52,9 +52,9 @@ def test_top_one_per_listing_limits_before_the_shuffle(spark, small_dir):
 
 def test_trend_summary_does_not_reshuffle_rows(spark, small_dir):
     plan = _plan(trends.listing_price_trends(q.house_detail(spark, small_dir)))
-    # Rows are shuffled once by (listing, day) and once as partial aggregates by
-    # listing; the per-day carry summary adds only aggregated shuffles.
-    assert plan.count("FileScan parquet") == 2
+    # Copies, previous prices and the summary share one shuffle by listing.
+    assert plan.count("FileScan parquet") == 1
+    assert plan.count("Exchange") == 1
     assert "partial_collect_list" in plan
 
 
