@@ -3,13 +3,13 @@
 A daily run at ``d 00:00:00`` sees the observations inserted before that
 instant (an id's first 8 hex digits are its insertion second).  Estate points
 copy each observation to the few run days that can use it.  Listing trends are
-computed once and cut for every run day; only listings whose observations
-arrived out of order are replayed day by day.
+computed once for all run days: each change point carries the days on which it
+is one, as an observation that arrives late may add or remove changes after it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatelens.functions import parsing as P
@@ -17,7 +17,7 @@ from estatelens.functions.aggregates import unit_price_of_sums
 from estatelens.operators.cleaning import typed_listings, with_area
 from estatelens.operators.estates import estate_snapshot_label
 from estatelens.operators.snapshots import RECENT_HOURS
-from estatelens.operators.trends import ORDER, flag_price_changes, price_points
+from estatelens.operators.trends import ORDER, in_order, price_points, without_copies
 
 
 def first_visible_run(_id: str = "_id") -> F.Column:
@@ -75,43 +75,86 @@ def listings_with_late_rows(points: DataFrame) -> DataFrame:
     return days.withColumn("before", F.max("last").over(earlier)).where("first < before").select("link").distinct()
 
 
-def listing_trend_snapshots(raw: DataFrame, run_days: list[str]) -> DataFrame:
-    """Listing trends as each run day in ``run_days`` would have computed them.
+def dated_listing_histories(raw: DataFrame, first_run: str, last_run: str) -> DataFrame:
+    """One row per listing with its price changes and titles of all runs from ``first_run`` to ``last_run``.
 
-    Where observations became visible in time order, a run day's trend is the
-    beginning of the last day's trend, so the change detection runs once
-    (``replay`` null).  Late observations can change what follows them; their
-    listings are replayed for every run day.
+    An entry of ``changes`` or ``titles`` holds for runs from ``since`` until
+    before ``until`` (null: all later ones).  An observation is compared with
+    the last priced one before it that the run sees.  That is always the last
+    *settled* one, which no later crawl preceded in arrival, or one of the few
+    between the two that arrived late; only these are looked through per run.
     """
-    days = F.array(*[F.lit(d).cast("date") for d in sorted(run_days)])
-    # The first listed run day that sees the observation.
-    visible = F.get(F.filter(days, lambda d: d >= first_visible_run()), 0)
-    points = price_points(raw).withColumn("visible", visible).where(F.col("visible").isNotNull())
-    late = listings_with_late_rows(points).select(F.col("link").alias("_link"), F.lit(True).alias("_late"))
-    once = F.array(F.lit(None).cast("date"))
-    replays = F.when(F.col("_late"), F.filter(days, lambda d: d >= F.col("visible"))).otherwise(once)
-    keyed = (
-        points.join(late, F.col("link").eqNullSafe(F.col("_link")), "left")
-        .withColumn("replay", F.explode(replays))
-        .drop("_link", "_late")
+    first = F.lit(first_run).cast("date")
+    points = (
+        price_points(raw)
+        .withColumn("visible", first_visible_run())
+        .where(F.col("visible") <= F.lit(last_run).cast("date"))
+        .withColumn("visible", F.greatest("visible", first))
     )
-    change = F.when(F.col("keep"), F.struct("time", "_id", "price_text", "visible"))
-    histories = (
-        flag_price_changes(keyed, ["replay", "link"])
-        .groupBy("replay", "link")
-        .agg(
-            F.min_by("title", F.struct(*ORDER)).alias("title"),
-            F.min("visible").alias("first"),
-            F.sort_array(F.collect_list(change)).alias("changes"),
-        )
+    earlier = in_order().rowsBetween(Window.unboundedPreceding, -1)
+    later = (
+        Window.partitionBy("link")
+        .orderBy(*[F.col(c).desc_nulls_last() for c in ORDER])
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    priced = F.col("price").isNotNull()
+    overtaken = F.coalesce(F.min(F.when(priced, F.col("visible"))).over(later) < F.col("visible"), F.lit(False))
+    rows = (
+        without_copies(points)
+        .withColumn("settled", priced & ~overtaken)
+        .withColumn("stretch", F.count(F.when(F.col("settled"), 1)).over(earlier))
+        .withColumn("settled_price", F.last(F.when(F.col("settled"), F.col("price")), ignorenulls=True).over(earlier))
+        .withColumn("titled_until", F.min("visible").over(earlier))
+    )
+    late = F.when(priced & ~F.col("settled"), F.struct("visible", "price"))
+    stretch = in_order(["link", "stretch"]).rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("late", F.collect_list(late).over(stretch))
+
+    def change_on(day: Column) -> Column:
+        seen = F.filter("late", lambda x: x["visible"] <= day)
+        before = F.coalesce(F.get(seen, F.size(seen) - 1)["price"], F.col("settled_price"))
+        return priced & (before.isNull() | (before == 0) | (before != F.col("price")))
+
+    arrivals = F.filter(F.transform("late", lambda x: x["visible"]), lambda d: d > F.col("visible"))
+    turns = F.array_sort(F.array_distinct(F.concat(F.array("visible"), arrivals)))
+    states = rows.withColumn("turns", turns).withColumn(
+        "changes",
+        F.filter(
+            F.transform(
+                "turns",
+                lambda day, i: F.when(
+                    change_on(day),
+                    F.struct("time", "_id", "price_text", day.alias("since"), F.get("turns", i + 1).alias("until")),
+                ),
+            ),
+            lambda c: c.isNotNull(),
+        ),
+    )
+    title = F.when(
+        F.col("titled_until").isNull() | (F.col("visible") < F.col("titled_until")),
+        F.struct(F.col("visible").alias("since"), F.col("titled_until").alias("until"), "title"),
+    )
+    return states.groupBy("link").agg(
+        F.collect_list(title).alias("titles"),
+        F.sort_array(F.flatten(F.collect_list(F.when(F.size("changes") > 0, F.col("changes"))))).alias("changes"),
     )
-    seen_by = F.when(F.col("replay").isNull(), F.filter(days, lambda d: d >= F.col("first"))).otherwise(F.array("replay"))
+
+
+def snapshots_of_days(histories: DataFrame, run_days: list[str]) -> DataFrame:
+    """The listing trends of each run day in ``run_days``, cut from dated histories that cover them."""
+    days = F.array(*[F.lit(d).cast("date") for d in sorted(run_days)])
+
+    def holds(entry: Column) -> Column:
+        return (entry["since"] <= F.col("run_date")) & (entry["until"].isNull() | (F.col("run_date") < entry["until"]))
+
     return (
-        histories.withColumn("run_date", F.explode(seen_by))
-        .withColumn("changes", F.filter("changes", lambda c: c["visible"] <= F.col("run_date")))
+        histories.withColumn("run_date", F.explode(days))
+        .withColumn("title", F.get(F.filter("titles", holds), F.lit(0)))
+        .where(F.col("title").isNotNull())
+        .withColumn("changes", F.filter("changes", holds))
         .select(
             "run_date",
-            "title",
+            "title.title",
             F.col("link").alias("houseLink"),
             F.size("changes").cast("int").alias("trendSize"),
             F.transform("changes", lambda c: F.struct(c["time"].alias("date"), c["price_text"].alias("price"))).alias(
@@ -119,3 +162,8 @@ def listing_trend_snapshots(raw: DataFrame, run_days: list[str]) -> DataFrame:
             ),
         )
     )
+
+
+def listing_trend_snapshots(raw: DataFrame, run_days: list[str]) -> DataFrame:
+    """Listing trends as each run day in ``run_days`` would have computed them."""
+    return snapshots_of_days(dated_listing_histories(raw, min(run_days), max(run_days)), run_days)

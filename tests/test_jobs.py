@@ -119,6 +119,26 @@ def test_only_listings_with_late_rows_are_replayed(spark):
     assert {r["link"] for r in seen(*in_order, *late).collect()} == {"b", None}
 
 
+def test_listing_backfill_reads_the_observations_once(spark, tmp_path, monkeypatch):
+    # Made-up crawls of two homes; about half of them are stored up to nine days late.
+    rows = []
+    for i in range(120):
+        crawled = dt.datetime(2024, 5, 1) + dt.timedelta(hours=3 * i)
+        stored = crawled + dt.timedelta(days=i * 7 % 10 if i % 2 else 0)
+        _id = f"{int(stored.replace(tzinfo=dt.timezone.utc).timestamp()):08x}{i:016x}"
+        price = None if i % 11 == 0 else str(100 + i * i % 3)
+        rows.append((_id, f"title {i}", "ab"[i % 5 == 0], crawled.isoformat(sep=" "), price))
+    columns = "_id string, title string, link string, gmtCreated string, price string"
+    raw = spark.createDataFrame(rows, columns).withColumn("estateName", F.lit("e"))
+    calls, read = [], backfill.price_points
+    monkeypatch.setattr(backfill, "price_points", lambda r: calls.append(1) or read(r))
+    got = jobs.run_listing_trend_backfill(spark, raw, str(tmp_path), "2024-05-02", "2024-05-20", chunk_days=5).cache()
+    assert len(calls) == 1
+    for d in jobs.run_days("2024-05-02", "2024-05-20"):
+        have = got.where(F.col("run_date") == F.lit(d).cast("date")).drop("run_date")
+        assert rows_of_spark(have) == rows_of_spark(trends.listing_price_trends(_visible(raw, d))), d
+
+
 def test_listing_backfill_resumes_with_missing_days(spark, small_dir):
     raw = q.house_detail(spark, small_dir)
     loc = join_path(_scratch(), "listing_backfill")
