@@ -64,3 +64,11 @@ def test_rejects_and_typed_split_exactly_on_odd_rows(spark, odd_dir):
     rejected = cleaning.listing_rejects(raw).select("_id")
     assert typed.intersect(rejected).count() == 0
     assert typed.union(rejected).count() == raw.select("_id").distinct().count()
+
+
+@pytest.mark.parametrize("name", ["active_inventory_daily", "market_cube"])
+def test_totals_keep_no_links_per_group(spark, small_dir, name):
+    plan = _plan(getattr(q, name)(spark, small_dir))
+    # Neither copies of the rows for every level nor a distinct count of links.
+    assert "Expand" not in plan
+    assert "count(distinct link" not in plan and "partial_count(link" not in plan
