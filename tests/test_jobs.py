@@ -98,6 +98,14 @@ def test_estate_backfill_equals_daily_replay(spark, small_dir):
     assert rows_of_spark(got) == rows_of_spark(replay)
 
 
+def test_estate_backfill_merges_once_for_all_days(spark, small_dir, tmp_path, monkeypatch):
+    calls, merge = [], estates.merged_sequences
+    monkeypatch.setattr(estates, "merged_sequences", lambda *a: calls.append(1) or merge(*a))
+    raw, history = q.house_detail(spark, small_dir), q.estate_trend(spark, small_dir)
+    jobs.run_estate_trend_backfill(spark, raw, history, str(tmp_path), "2024-05-20", "2024-05-23", chunk_days=2)
+    assert len(calls) == 1
+
+
 def test_listing_backfill_equals_daily_runs(spark, small_dir):
     raw = q.house_detail(spark, small_dir)
     days = ["2024-03-20", "2024-04-15", "2024-06-01"]
