@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,6 +56,8 @@ def estate_for_untagged_listings(raw: DataFrame) -> DataFrame:
 # Floor bands as the crawler writes them: low, middle and high floor.
 FLOOR_BAND = r"^(低楼层|中楼层|高楼层)"
 AREA_BIN_M2 = 10
+# Fingerprints that one task holds in sorted order; each meets about ten others.
+ORDERED_A_TASK = 25_000
 
 
 def listing_fingerprint(listings: DataFrame) -> F.Column:
@@ -72,12 +76,12 @@ def listing_fingerprint(listings: DataFrame) -> F.Column:
     return F.array_sort(F.array_distinct(F.concat(title_tokens(F.coalesce("title", F.lit(""))), attrs)))
 
 
-def _neighbours_in_order(prints: DataFrame, tables: int, hashes: int, reach: int) -> DataFrame:
+def _neighbours_in_order(prints: DataFrame, tables: int, hashes: int, reach: int, ranges: int) -> DataFrame:
     """Candidate pairs ``(a, b)`` of fingerprints that stand close together in some sorted order.
 
     Each of the ``tables`` orders sorts the fingerprints by ``hashes`` MinHash
     values, so those sharing many tokens share a long prefix and stand side by
-    side.  An order is cut into ranges of like size, whatever its values, and
+    side.  The orders are cut into ``ranges`` of like size, whatever their values, and
     every fingerprint meets the ``reach`` next ones: the number of pairs grows
     with the number of fingerprints, however many share a token.
     """
@@ -90,13 +94,13 @@ def _neighbours_in_order(prints: DataFrame, tables: int, hashes: int, reach: int
     keys = F.array(*[F.array(*[minhash(t, i) for i in range(hashes)]) for t in range(tables)])
     order = ["table", "key", "rep"]
     spread = (
-        prints.select("rep", "tokens", F.posexplode(keys).alias("table", "key"))
-        .repartitionByRange(*order)
+        prints.select("rep", "tokens", "copies", F.posexplode(keys).alias("table", "key"))
+        .repartitionByRange(ranges, *order)
         .withColumn("range", F.spark_partition_id())
     )
     following = Window.partitionBy("range", "table").orderBy("key", "rep").rowsBetween(1, reach)
-    met = spread.withColumn("met", F.collect_list(F.struct("rep", "tokens")).over(following))
-    pairs = met.select(F.struct("rep", "tokens").alias("a"), F.explode("met").alias("b"))
+    met = spread.withColumn("met", F.collect_list(F.struct("rep", "tokens", "copies")).over(following))
+    pairs = met.select(F.struct("rep", "tokens", "copies").alias("a"), F.explode("met").alias("b"))
     return pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
 
 
@@ -109,7 +113,7 @@ def similar_listings(
     their number (``similar_count``), so copies of one home never form pairs.
     A listing's own copies come first, then the fingerprints with the highest
     Jaccard similarity among those that stand close to it in some MinHash
-    order.  Every listing with a link has a row; where it is the only one, the
+    order.  More fingerprints are compared by more tasks, not by larger ones.  Every listing with a link has a row; where it is the only one, the
     similar link is null.
     """
     rows = cut_lineage(
@@ -122,13 +126,15 @@ def similar_listings(
     )
     shared = F.size(F.array_intersect("a.tokens", "b.tokens"))
     similarity = shared / (F.size("a.tokens") + F.size("b.tokens") - shared)
+    tasks = max(1, math.ceil(prints.count() * tables / ORDERED_A_TASK))
     scored = (
-        _neighbours_in_order(prints, tables, hashes, reach)
-        .groupBy(F.col("a.rep").alias("own"), F.col("b.rep").alias("rep"))
-        .agg(F.first(similarity).alias("similarity"))
+        _neighbours_in_order(prints, tables, hashes, reach, tasks)
+        .select(F.col("a.rep").alias("own"), F.col("b.rep").alias("rep"), F.col("b.copies").alias("copies"), similarity.alias("similarity"))
+        .repartition(tasks, "own")
+        .dropDuplicates(["own", "rep"])
     )
     rank = F.row_number().over(Window.partitionBy("own").orderBy(F.col("similarity").desc(), "rep"))
-    best = scored.withColumn("place", rank).where(F.col("place") <= k).join(prints.select("rep", "copies"), "rep")
+    best = scored.withColumn("place", rank).where(F.col("place") <= k)
     found = best.groupBy("own").agg(
         F.sort_array(F.collect_list(F.struct("place", F.col("rep").alias("link"), "similarity", "copies"))).alias("found")
     )
