@@ -76,13 +76,13 @@ def listing_fingerprint(listings: DataFrame) -> F.Column:
     return F.array_sort(F.array_distinct(F.concat(title_tokens(F.coalesce("title", F.lit(""))), attrs)))
 
 
-def _neighbours_in_order(prints: DataFrame, tables: int, hashes: int, reach: int, ranges: int) -> DataFrame:
+def _neighbours_in_order(prints: DataFrame, tables: int, hashes: int, reach: int, ranges: int | None = None) -> DataFrame:
     """Candidate pairs ``(a, b)`` of fingerprints that stand close together in some sorted order.
 
     Each of the ``tables`` orders sorts the fingerprints by ``hashes`` MinHash
     values, so those sharing many tokens share a long prefix and stand side by
-    side.  The orders are cut into ``ranges`` of like size, whatever their values, and
-    every fingerprint meets the ``reach`` next ones: the number of pairs grows
+    side.  The orders are cut into ``ranges`` of like size, whatever their values,
+    and every fingerprint meets the ``reach`` next ones: the number of pairs grows
     with the number of fingerprints, however many share a token.
     """
     # City, type, floor band and a missing estate are too common to sort by.
@@ -93,14 +93,15 @@ def _neighbours_in_order(prints: DataFrame, tables: int, hashes: int, reach: int
 
     keys = F.array(*[F.array(*[minhash(t, i) for i in range(hashes)]) for t in range(tables)])
     order = ["table", "key", "rep"]
+    item = F.struct(*prints.columns)
     spread = (
-        prints.select("rep", "tokens", "copies", F.posexplode(keys).alias("table", "key"))
-        .repartitionByRange(ranges, *order)
+        prints.select("*", F.posexplode(keys).alias("table", "key"))
+        .repartitionByRange(*([ranges] if ranges else []), *order)
         .withColumn("range", F.spark_partition_id())
     )
     following = Window.partitionBy("range", "table").orderBy("key", "rep").rowsBetween(1, reach)
-    met = spread.withColumn("met", F.collect_list(F.struct("rep", "tokens", "copies")).over(following))
-    pairs = met.select(F.struct("rep", "tokens", "copies").alias("a"), F.explode("met").alias("b"))
+    met = spread.withColumn("met", F.collect_list(item).over(following))
+    pairs = met.select(item.alias("a"), F.explode("met").alias("b"))
     return pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
 
 
@@ -113,8 +114,9 @@ def similar_listings(
     their number (``similar_count``), so copies of one home never form pairs.
     A listing's own copies come first, then the fingerprints with the highest
     Jaccard similarity among those that stand close to it in some MinHash
-    order.  More fingerprints are compared by more tasks, not by larger ones.  Every listing with a link has a row; where it is the only one, the
-    similar link is null.
+    order.  More fingerprints are compared by more tasks, not by larger ones.
+    Every listing with a link has a row; where it is the only one, the similar
+    link is null.
     """
     rows = cut_lineage(
         with_area(current.where(F.col("link").isNotNull())).select("link", listing_fingerprint(current).alias("tokens"))
@@ -128,8 +130,8 @@ def similar_listings(
     similarity = shared / (F.size("a.tokens") + F.size("b.tokens") - shared)
     tasks = max(1, math.ceil(prints.count() * tables / ORDERED_A_TASK))
     scored = (
-        _neighbours_in_order(prints, tables, hashes, reach, tasks)
-        .select(F.col("a.rep").alias("own"), F.col("b.rep").alias("rep"), F.col("b.copies").alias("copies"), similarity.alias("similarity"))
+        _neighbours_in_order(prints.select("rep", "tokens", "copies"), tables, hashes, reach, tasks)
+        .select(F.col("a.rep").alias("own"), "b.rep", "b.copies", similarity.alias("similarity"))
         .repartition(tasks, "own")
         .dropDuplicates(["own", "rep"])
     )

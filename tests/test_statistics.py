@@ -188,6 +188,24 @@ def test_similar_listings_compares_pairs_in_line_with_listings(spark):
     assert 0 < pairs(3000) < 11 * pairs(300)
 
 
+def test_similar_listings_spreads_more_listings_over_more_tasks(spark, odd_dir, monkeypatch):
+    from estatelens.operators import matching
+
+    current = snapshots.current_rows(q.house_detail(spark, odd_dir)).cache()
+    compared, ranges = matching._neighbours_in_order, []
+
+    def noted(prints, tables, hashes, reach, tasks):
+        ranges.append((prints.count() * tables, tasks))
+        return compared(prints, tables, hashes, reach, tasks)
+
+    monkeypatch.setattr(matching, "_neighbours_in_order", noted)
+    monkeypatch.setattr(matching, "ORDERED_A_TASK", 500)
+    for part in (current.where("hash(link) % 4 = 0"), current):
+        matching.similar_listings(part, tables=4)
+    assert ranges[0][1] < ranges[1][1]
+    assert all(500 * (tasks - 1) < n <= 500 * tasks for n, tasks in ranges)
+
+
 def test_exact_quantiles_with_a_dominant_group_and_repeated_values(spark):
     import random
 
