Interest by listing version (interest_by_listing_version): crawls are shuffled once, then only their changes

Symptom: the query shuffled far more than it read, most of it in telling the versions of listings.
Evidence: over 2.46 million crawls, one shuffle dealt out the crawls, a second their last values per day, and two more carried these between days and back to the crawls: 626 of 724 MB.
Fix: crawls are reduced to the changes within each listing's weeks, and only these changes are shuffled again by listing; nothing is joined back. Interest is dealt out for its join at once, so repeated rows need no shuffle of their own.
Effect: at 1 GB of input CPU 1387 -> 753 s, shuffle 8.15 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 0.89 GB, longest task 38 -> 27 s, peak JVM execution memory of a task 638 -> 688 MB; at 6 GB of input CPU 6686 -> 3502 s, shuffle 50.13 -> 22.54 GB, spill 0.07 -> 0.00 GB, read 10.28 -> 5.31 GB, longest task 41 -> 38 s, peak JVM execution memory of a task 1007 -> 973 MB; with hot keys, at 1 GB of input CPU 1376 -> 863 s, shuffle 8.92 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 0.88 GB, longest task 35 -> 29 s, peak JVM execution memory of a task 638 -> 856 MB.

@@ -30,7 +30,8 @@ def interest_by_version(versions: DataFrame, interest: DataFrame) -> DataFrame:
         .withColumn("share", F.col("valid") / F.sum("valid").over(Window.partitionBy("link", "week")))
         .drop("valid_to", "valid")
     )
-    weeks = interest.distinct().withColumnRenamed("weekStart", "week")
+    # Dealt out for the join at once, repeated rows meet without a shuffle of their own.
+    weeks = interest.repartition("link", "weekStart").distinct().withColumnRenamed("weekStart", "week")
     share = F.coalesce("share", F.lit(1.0))
     return (
         weeks.join(slices, ["link", "week"], "left")

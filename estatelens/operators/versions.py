@@ -6,52 +6,44 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatelens.functions.parsing import parse_area, strip_space
-from estatelens.operators.trends import ORDER, crawl_day
+from estatelens.operators.trends import ORDER
 
 TRACKED_TEXTS = ["title", "estateName", "houseType", "floor"]
 TRACKED = [*TRACKED_TEXTS, "area_m2", "price"]
 
 
+def _changes(rows: DataFrame, *keys: str) -> DataFrame:
+    """The first row of each key and those at which a tracked value changes, null values filled from earlier rows."""
+    order = Window.partitionBy(*keys).orderBy(*ORDER)
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = rows.withColumns({c: F.last(c, ignorenulls=True).over(so_far) for c in TRACKED})
+    state = F.struct(*TRACKED)
+    return (
+        filled.withColumns({"first": F.row_number().over(order) == 1, "same": state.eqNullSafe(F.lag(state).over(order))})
+        .where("first or not same")
+        .drop("first", "same")
+    )
+
+
 def listing_versions(listings: DataFrame) -> DataFrame:
     """One row per listing and version, valid from its first crawl to that of the next version.
 
     A value that a crawl did not read (null, empty or malformed) is that of the
-    crawl before it.  As in the price trends, the scan runs per listing and
-    day, and a row per listing-day carries the last values over, so a listing
-    crawled very often is spread over its days; only the crawls that start a
-    version meet in one window.
+    crawl before it.  Crawls are reduced to changes per listing and week first,
+    and what is left of all weeks per listing: few rows are shuffled twice, and
+    a listing crawled very often is spread over its weeks.
     """
     texts = [F.nullif(strip_space(c), F.lit("")).alias(c) for c in TRACKED_TEXTS]
     area = F.when(F.col("area").isNotNull(), parse_area("area"))
     rows = listings.where(F.col("link").isNotNull()).select(
-        "link", *ORDER, crawl_day().alias("day"), *texts, area.alias("area_m2"), "price"
-    )
-    days = Window.partitionBy("link").orderBy("day")
-    order = F.struct(*[F.col(c) for c in ORDER])
-    last_read = [F.max_by(c, F.when(F.col(c).isNotNull(), order)).alias(c) for c in TRACKED]
-    before_today = days.rowsBetween(Window.unboundedPreceding, -1)
-    carried = rows.groupBy("link", "day").agg(*last_read).select(
-        "link",
-        "day",
-        F.lag("day").over(days).isNull().alias("first_day"),
-        F.struct(*[F.last(c, ignorenulls=True).over(before_today).alias(c) for c in TRACKED]).alias("carried"),
-    )
-    today = Window.partitionBy("link", "day").orderBy(*ORDER)
-    so_far = today.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = [F.coalesce(F.last(c, ignorenulls=True).over(so_far), F.col("carried")[c]).alias(c) for c in TRACKED]
-    states = rows.join(carried, ["link", "day"]).select(
-        "link", "day", *ORDER, "first_day", "carried", F.struct(*filled).alias("state")
+        "link", *ORDER, F.date_trunc("week", "time").alias("week"), *texts, area.alias("area_m2"), "price"
     )
-    opens_day = F.row_number().over(today) == 1
-    previous = F.when(opens_day, F.col("carried")).otherwise(F.lag("state").over(today))
-    starts = states.withColumn(
-        "starts", (opens_day & F.col("first_day")) | ~F.col("state").eqNullSafe(previous)
-    ).where("starts")
+    starts = _changes(_changes(rows, "link", "week"), "link")
     history = Window.partitionBy("link").orderBy(*ORDER)
     return starts.select(
         "link",
         F.row_number().over(history).alias("version"),
         F.col("time").alias("valid_from"),
         F.lead("time").over(history).alias("valid_to"),
-        "state.*",
+        *TRACKED,
     )

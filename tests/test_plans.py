@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from estatelens.operators import cleaning, snapshots, trends
+from estatelens.operators import cleaning, snapshots, trends, versions
 from estatelens.plans import queries as q
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -58,6 +59,38 @@ def test_trend_summary_does_not_reshuffle_rows(spark, small_dir):
     assert "partial_collect_list" in plan
 
 
+def test_versions_shuffle_crawls_once_and_then_changes(spark, small_dir):
+    plan = _plan(q.listing_versions(spark, small_dir))
+    assert plan.count("FileScan parquet") == 1
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_versions_over_weeks_with_values_that_were_not_read(spark):
+    # Crawls made up for the test: (link, id, time, title, price); the fourth and the last come twice.
+    crawls = [
+        ("a", "1", "2024-05-01 08:00:00", "bright", 5),
+        ("a", "2", "2024-05-08 08:00:00", None, 5),
+        ("a", "3", "2024-05-09 08:00:00", " ", 6),
+        ("a", "4", "2024-05-15 08:00:00", "bright", 6),
+        ("a", "4", "2024-05-15 08:00:00", "bright", 6),
+        ("a", "5", "2024-05-23 08:00:00", "brighter", 6),
+        ("b", "6", "2024-05-01 08:00:00", None, 3),
+        ("b", "7", "2024-05-08 08:00:00", "first read", 3),
+        (None, "8", "2024-05-08 08:00:00", "no link", 3),
+        ("b", "7", "2024-05-08 08:00:00", "first read", 3),
+    ]
+    rows = spark.createDataFrame(crawls, "link string, _id string, time string, title string, price int")
+    rows = rows.withColumns({"time": F.to_timestamp("time"), **{c: F.lit(None).cast("string") for c in ("estateName", "houseType", "floor", "area")}})
+    found = versions.listing_versions(rows).orderBy("link", "version").collect()
+    assert [(r["link"], r["version"], r["valid_from"].day, r["valid_to"] and r["valid_to"].day, r["title"], r["price"]) for r in found] == [
+        ("a", 1, 1, 9, "bright", 5),
+        ("a", 2, 9, 23, "bright", 6),
+        ("a", 3, 23, None, "brighter", 6),
+        ("b", 1, 1, 8, None, 3),
+        ("b", 2, 8, None, "first read", 3),
+    ]
+
+
 def test_rejects_and_typed_split_exactly_on_odd_rows(spark, odd_dir):
     raw = q.house_detail(spark, odd_dir)
     typed = cleaning.normalize_listings(raw).select("_id")
